@@ -6,14 +6,17 @@ would put a whole file in one task, and one current log may hold a tenth of
 all lines, so the work is cut into blocks of ``block_lines`` consecutive line
 numbers:
 
-1. One hash exchange on (file_id, block). Copies of a line share the block,
-   so repeats are dropped inside each partition, and a window over the block
-   gives each continuation its owner when the owner lies in the same block.
-2. A per-block summary holds the block's last record. A window over the
-   summaries of a file, ordered by block, carries the last earlier record
-   into each block; it is small, one row per block.
+1. One hash exchange on (file_id, block) of narrow rows (record and
+   continuation lines only, no text). Copies of a line share the block, so
+   repeats are dropped inside each partition, and one window over the block
+   gives each continuation its owner when the owner lies in the same block,
+   and the block's last record.
+2. A window over the per-block last records of a file, ordered by block,
+   carries the last earlier record into each block; it is small, one row per
+   block.
 3. Continuations with no owner in their block take the carried record by an
-   equi-join on (file_id, block).
+   equi-join on (file_id, block); they are already partitioned that way, so
+   only the small carried table moves.
 """
 
 from __future__ import annotations
@@ -56,33 +59,35 @@ def attach_stack_traces(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES
             F.col("level").alias("level"),
         ),
     )
-    earlier = (
-        Window.partitionBy("file_id", "block")
-        .orderBy("line_no", "line_id")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    conts = distinct.withColumn("owner", F.last(record, ignorenulls=True).over(earlier)).where(
-        "is_cont"
+    in_block = Window.partitionBy("file_id", "block").orderBy("line_no", "line_id")
+    earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    windowed = distinct.select(
+        "file_id",
+        "block",
+        "is_cont",
+        F.last(record, ignorenulls=True).over(earlier).alias("owner"),
+        F.last(record, ignorenulls=True).over(whole).alias("block_last"),
     )
 
-    summary = distinct.groupBy("file_id", "block").agg(F.max(record).alias("last_record"))
+    summary = windowed.select("file_id", "block", "block_last").distinct()
     earlier_blocks = (
         Window.partitionBy("file_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     )
     carried = summary.select(
         "file_id",
         "block",
-        F.last("last_record", ignorenulls=True).over(earlier_blocks).alias("carried"),
-    )
+        F.last("block_last", ignorenulls=True).over(earlier_blocks).alias("carried"),
+    ).where(F.col("carried").isNotNull())
 
-    in_block = conts.where(F.col("owner").isNotNull()).select("file_id", "owner")
+    conts = windowed.where("is_cont")
+    owned_here = conts.where(F.col("owner").isNotNull()).select("file_id", "owner")
     orphans = (
         conts.where(F.col("owner").isNull())
-        .join(carried, ["file_id", "block"])
-        .where(F.col("carried").isNotNull())
+        .join(carried.hint("shuffle_hash"), ["file_id", "block"])
         .select("file_id", F.col("carried").alias("owner"))
     )
-    owned = in_block.unionByName(orphans)
+    owned = owned_here.unionByName(orphans)
     return owned.groupBy(
         F.col("owner.line_id").alias("line_id"),
         "file_id",
