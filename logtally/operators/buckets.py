@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions import clock
+from logtally.functions.evaluation import computed_once
 
 FAIL = "fail"
 SKIP = "skip"
@@ -18,7 +19,7 @@ SKIP = "skip"
 
 def with_time_of_day(records: DataFrame) -> DataFrame:
     """Adds ms_of_day from time_text (NULL when the time cannot be read)."""
-    return records.withColumn("ms_of_day", clock.ms_of_day(F.col("time_text")))
+    return records.withColumn("ms_of_day", computed_once(clock.ms_of_day(F.col("time_text"))))
 
 
 def with_bucket(records: DataFrame, interval_seconds: int, on_bad_time: str = SKIP) -> DataFrame:

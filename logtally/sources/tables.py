@@ -8,6 +8,9 @@ scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from logtally.functions.evaluation import computed_once
 
 LOG_LINES = "log_lines"
 LOG_FILES = "log_files"
@@ -21,9 +24,27 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over the cluster when its scan yields too few partitions.
+
+    Parsing log lines is CPU-bound regex work. A large table arrives in many
+    file splits and is left alone; a small one stored as a single Parquet
+    row group would be one task on one core, so its rows are dealt
+    round-robin to as many partitions as the cluster has cores.
+
+    The optimizer would push the parsing filters below the exchange, back
+    into the single scan task, so ``line`` is pinned after the exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    spread_out = df.repartition(cores)
+    return spread_out.withColumn("line", computed_once(F.col("line")))
+
+
 def log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """One row per text line read from a log file: line_id, file_id, line_no, line."""
-    return load(spark, folder, LOG_LINES)
+    return spread(load(spark, folder, LOG_LINES))
 
 
 def log_files(spark: SparkSession, folder: str) -> DataFrame:
