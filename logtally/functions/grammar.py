@@ -43,6 +43,8 @@ CONTINUATION_LINE = r"^[ \t]+at "
 # Continuations as the unparsed-line quarantine names them: also "Caused by".
 TRACE_OR_CAUSE_LINE = r"^[ \t]+(at |Caused by)"
 BLANK_LINE = r"^[ \t]*$"
+# Characters that end a line segment for Java's "." and "^" in multi-line mode.
+LINE_TERMINATOR = r"[\n\r\x{85}\x{2028}\x{2029}]"
 
 
 def group(line: Column, grammar: str, index: int) -> Column:

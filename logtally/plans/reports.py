@@ -56,6 +56,27 @@ def matching_error_records(lines: DataFrame, pattern: str = g.DEFAULT_PATTERN) -
     return grep_matching(parse.parse_error_logs(lines), pattern)
 
 
+def may_have_bad_time(line) -> F.Column:
+    """False for lines whose time is sure to be readable, cheaply.
+
+    The timed and error grammars start their match where a line segment
+    starts, and their time text runs up to a " [", so it holds any clock the
+    segment starts with. A line with no line terminator that starts with a
+    clock therefore always has a readable time; only the other lines need the
+    full grammar to find unreadable times.
+    """
+    starts_with_clock = line.rlike(clock.CLOCK)
+    has_terminator = line.rlike(g.LINE_TERMINATOR)
+    return ~starts_with_clock | has_terminator
+
+
+def bad_time_matches(lines: DataFrame, pattern: str = g.DEFAULT_PATTERN, errors_only: bool = False) -> DataFrame:
+    """Matching timed (or ERROR) records whose time cannot be read, for quarantine."""
+    candidates = lines.where(may_have_bad_time(F.col("line")))
+    parse_records = matching_error_records if errors_only else matching_timed_records
+    return buckets.bad_time_records(parse_records(candidates, pattern))
+
+
 # ---------------------------------------------------------------- stage one
 
 

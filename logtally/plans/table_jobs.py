@@ -99,7 +99,7 @@ def unparsed_lines(spark: SparkSession, folder: str) -> DataFrame:
 def bad_time_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine of matching timed records whose time cannot be read."""
     lines = _visible(spark, folder).select("line_id", "file_id", "line_no", "line")
-    bad = buckets.bad_time_records(reports.matching_timed_records(lines))
+    bad = reports.bad_time_matches(lines)
     quarantine = bad.select("line_id", "file_id", "line_no", "time_text", "line")
     return _write_and_read(spark, quarantine, "bad_time_lines")
 
@@ -130,7 +130,7 @@ def pattern_distribution_skip_bad_times(spark: SparkSession, folder: str) -> Dat
     """Matching messages per interval and level; unreadable times are quarantined."""
     run = workspace.run_folder(spark, "pattern_distribution_skip_bad_times")
     lines = _visible(spark, folder)
-    bad = buckets.bad_time_records(reports.matching_timed_records(lines))
+    bad = reports.bad_time_matches(lines)
     sinks.write_table(bad.select("line_id", "file_id", "line_no", "time_text", "line"), f"{run}/quarantine")
     return reports.run_pattern_distribution(
         spark, lines, f"{run}/temp", f"{run}/report", on_bad_time=buckets.SKIP
@@ -149,7 +149,7 @@ def error_intervals_skip_bad_times(spark: SparkSession, folder: str) -> DataFram
     """Intervals ranked by matching ERROR messages; unreadable times are quarantined."""
     run = workspace.run_folder(spark, "error_intervals_skip_bad_times")
     lines = _visible(spark, folder)
-    bad = buckets.bad_time_records(reports.matching_error_records(lines))
+    bad = reports.bad_time_matches(lines, errors_only=True)
     sinks.write_table(bad.select("line_id", "file_id", "line_no", "time_text", "line"), f"{run}/quarantine")
     return reports.run_error_intervals(
         spark, lines, f"{run}/temp", f"{run}/report", on_bad_time=buckets.SKIP
