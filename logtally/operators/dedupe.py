@@ -15,9 +15,9 @@ def deduplicate_lines(lines: DataFrame, columns: tuple[str, ...] = LINE_COLUMNS)
     """One row per line_id.
 
     Copies are identical in every column, so the rows are made distinct over
-    all ``columns``. One hash exchange on line_id brings copies together; the
-    distinct then runs inside each partition with no second exchange and no
-    map-side hash table, which would not shrink almost-unique keys.
+    all ``columns``: a hash aggregation with no aggregate functions. Its
+    partial step collapses copies inside each map task before the shuffle, so
+    even a line re-delivered into a large share of all rows sends at most one
+    row per task to the task that owns it.
     """
-    selected = lines.select(*columns)
-    return selected.repartition("line_id").dropDuplicates(list(columns))
+    return lines.select(*columns).distinct()

@@ -78,8 +78,8 @@ def level_readings(lines: DataFrame) -> DataFrame:
 def level_parser_disagreements(lines: DataFrame) -> DataFrame:
     """Distinct lines both grammars parse with different levels.
 
-    Columns: line_id, line, timed_level, first_level. The disagreeing lines are
-    few, so repeats are removed after the filter, shuffling little.
+    Columns: line_id, line, timed_level, first_level. Repeats are removed
+    after the filter, so only disagreeing lines are shuffled.
     """
     read = level_readings(lines.select("line_id", "line"))
     differ = read.where(
@@ -87,4 +87,4 @@ def level_parser_disagreements(lines: DataFrame) -> DataFrame:
         & F.col("timed_level").isNotNull()
         & (F.col("first_level") != F.col("timed_level"))
     )
-    return differ.select("line_id", "line", "timed_level", "first_level").dropDuplicates(["line_id"])
+    return differ.select("line_id", "line", "timed_level", "first_level").distinct()

@@ -6,17 +6,18 @@ would put a whole file in one task, and one current log may hold a tenth of
 all lines, so the work is cut into blocks of ``block_lines`` consecutive line
 numbers:
 
-1. One hash exchange on (file_id, block) of narrow rows (record and
-   continuation lines only, no text). Copies of a line share the block, so
-   repeats are dropped inside each partition, and one window over the block
-   gives each continuation its owner when the owner lies in the same block,
-   and the block's last record.
+1. Narrow rows (record and continuation lines only, no text) are made
+   distinct, copies collapsing before the shuffle, then hash-partitioned on
+   (file_id, block). One window over the block gives each continuation its
+   owner when the owner lies in the same block, and the block's last record.
 2. A window over the per-block last records of a file, ordered by block,
    carries the last earlier record into each block; it is small, one row per
    block.
 3. Continuations with no owner in their block take the carried record by an
    equi-join on (file_id, block); they are already partitioned that way, so
    only the small carried table moves.
+
+No step collects a file, a block or a record's trace lines into one row.
 """
 
 from __future__ import annotations
@@ -47,9 +48,9 @@ def attach_stack_traces(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES
         F.col("line").rlike(g.CONTINUATION_LINE).alias("is_cont"),
     ).where(F.col("level").isNotNull() | F.col("is_cont"))
     blocked = marked.withColumn("block", floor_div(F.col("line_no"), block_lines))
-    distinct = blocked.repartition("file_id", "block").dropDuplicates(
-        ["file_id", "block", "line_no", "line_id", "level", "is_cont"]
-    )
+    # Map-side de-duplication first, so a line copied many times cannot pile
+    # up in one block's partition; the window then shuffles on (file_id, block).
+    distinct = blocked.distinct()
 
     record = F.when(
         F.col("level").isNotNull(),

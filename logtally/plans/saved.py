@@ -7,7 +7,7 @@ listing is small and joins to the lines by broadcast after a size check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions import clock
@@ -18,9 +18,10 @@ from logtally.sources import sinks
 SUCCEEDED = "succeeded"
 
 
-def _parsed(count_lines: DataFrame, count_runs: DataFrame) -> DataFrame:
+def _parsed(count_lines: DataFrame, count_runs: DataFrame, how: str = "left") -> DataFrame:
+    """Count lines with their run's kind, interval and status, and the parsed line."""
     runs = count_runs.select("run_id", "kind", "interval_seconds", "status")
-    joined = join_small(count_lines, runs, "run_id", "left")
+    joined = join_small(count_lines, runs, "run_id", how)
     return joined.withColumn("c", saved.parse_count_line(F.col("line"), F.col("kind")))
 
 
@@ -43,10 +44,9 @@ def saved_count_rejects(count_lines: DataFrame, count_runs: DataFrame) -> DataFr
 
 
 def _finished(count_lines: DataFrame, count_runs: DataFrame, kind: str) -> DataFrame:
+    """Accepted lines of succeeded runs of one kind, with the run's interval."""
     runs = count_runs.where((F.col("kind") == kind) & (F.col("status") == SUCCEEDED))
-    return _parsed(count_lines, runs.select(*count_runs.columns)).where(
-        (F.col("kind") == kind) & (F.col("status") == SUCCEEDED) & F.col("c.accepted")
-    )
+    return _parsed(count_lines, runs, "inner").where("c.accepted")
 
 
 def pattern_distribution_from_saved_counts(count_lines: DataFrame, count_runs: DataFrame) -> DataFrame:
@@ -94,14 +94,6 @@ def write_error_intervals_per_run(report: DataFrame, path: str) -> None:
     sinks.write_reports_by(report, path, "run_id", ["match_count", "interval_start"], order)
 
 
-def with_run_rank(report: DataFrame) -> DataFrame:
-    """Adds the rank of each ERROR-count row within its run."""
-    order = Window.partitionBy("run_id").orderBy(
-        F.col("match_count").desc(), F.col("bucket").asc(), F.col("entry_id").asc()
-    )
-    return report.withColumn("rank", F.row_number().over(order).cast("long"))
-
-
 def stale_saved_outputs(count_lines: DataFrame, count_runs: DataFrame) -> DataFrame:
     """Saved count files of runs that did not succeed: run_id, status, part_file, line_count.
 

@@ -18,20 +18,6 @@ from logtally.functions.text import utf16_length
 from logtally.operators.dedupe import deduplicate_lines
 from logtally.operators.joins import join_small
 
-STRUCTURED_COLUMNS = (
-    "line_id",
-    "file_id",
-    "path",
-    "line_no",
-    "line",
-    "level",
-    "message",
-    "timed_level",
-    "ms_of_day",
-    "message_length",
-    "matches",
-)
-
 
 def structure_lines(lines: DataFrame, pattern: str = g.DEFAULT_PATTERN) -> DataFrame:
     """Parsed readings of each row of ``lines`` (which carry path); no de-duplication."""
