@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from logtally.functions import clock
 from logtally.functions import grammar as g
 from logtally.functions.text import utf16_length
-from logtally.operators import buckets, parse
+from logtally.operators import aggregate, buckets, parse
 from logtally.sources import saved_counts as saved
 from logtally.sources import sinks
 
@@ -38,7 +38,7 @@ DISTRIBUTION_ORDER = ["interval_start", "level", "bucket"]
 
 def error_order() -> list:
     """Rank order of the error report: match_count descending, then bucket."""
-    return [F.col("match_count").desc(), F.col("bucket").asc()]
+    return aggregate.count_order("match_count", ("bucket",))
 
 
 def grep_matching(records: DataFrame, pattern: str = g.DEFAULT_PATTERN) -> DataFrame:
@@ -90,7 +90,7 @@ def bucket_level_counts(
     keyed = buckets.with_bucket(
         matching_timed_records(lines, pattern).select("time_text", "level"), interval_seconds, on_bad_time
     )
-    counts = keyed.groupBy("bucket", "level").agg(F.count(F.lit(1)).alias("match_count"))
+    counts = aggregate.count_by_bucket_level(keyed)
     return counts.withColumn(
         "saved_line", saved.count_line_text(F.col("bucket"), F.col("match_count"), F.col("level"))
     )
@@ -106,7 +106,7 @@ def error_bucket_counts(
     keyed = buckets.with_bucket(
         matching_error_records(lines, pattern).select("time_text"), interval_seconds, on_bad_time
     )
-    counts = keyed.groupBy("bucket").agg(F.count(F.lit(1)).alias("match_count"))
+    counts = aggregate.count_by_bucket(keyed)
     return counts.withColumn("saved_line", saved.count_line_text(F.col("bucket"), F.col("match_count")))
 
 
@@ -161,15 +161,14 @@ def error_intervals(
 
 def level_counts(lines: DataFrame) -> DataFrame:
     """All messages per level, no pattern: level, message_count."""
-    records = parse.parse_level_logs(lines.select("line")).select("level")
-    return records.groupBy("level").agg(F.count(F.lit(1)).alias("message_count"))
+    return aggregate.count_by_level(parse.parse_level_logs(lines.select("line")).select("level"))
 
 
 def longest_match_by_level(lines: DataFrame, pattern: str = g.DEFAULT_PATTERN) -> DataFrame:
     """Longest matching message per level, whole message in UTF-16 units: level, max_length."""
     records = grep_matching(parse.parse_level_logs(lines.select("line")), pattern)
     measured = records.select("level", utf16_length(F.col("message")).alias("message_length"))
-    return measured.groupBy("level").agg(F.max("message_length").alias("max_length"))
+    return aggregate.max_length_by_level(measured)
 
 
 # ---------------------------------------------------------------- jobs that write
@@ -194,7 +193,7 @@ def run_pattern_distribution(
     counts = bucket_level_counts(lines, pattern, interval_seconds, on_bad_time)
     saved.save_counts(counts, temp_dir)
     report = label_bucket_levels(saved.read_counts(spark, temp_dir, saved.BY_LEVEL), interval_seconds)
-    sinks.write_report(report, report_dir, ["interval_start", "level", "match_count"], DISTRIBUTION_ORDER)
+    sinks.write_report(report, report_dir, ["interval_start", "level", "match_count"], aggregate.key_order(DISTRIBUTION_ORDER))
     return report
 
 
@@ -222,17 +221,17 @@ def run_error_intervals(
 
 def write_level_counts(counts: DataFrame, report_dir: str) -> None:
     """Replace ``report_dir`` with the level counts, one file in byte order of level."""
-    sinks.write_report(counts, report_dir, ["level", "message_count"], ["level"])
+    sinks.write_report(counts, report_dir, ["level", "message_count"], aggregate.key_order(["level"]))
 
 
 def write_longest_match(longest: DataFrame, report_dir: str) -> None:
     """Replace ``report_dir`` with the longest-match lengths, one file ordered by level."""
-    sinks.write_report(longest, report_dir, ["level", "max_length"], ["level"])
+    sinks.write_report(longest, report_dir, ["level", "max_length"], aggregate.key_order(["level"]))
 
 
 def write_distribution(report: DataFrame, report_dir: str) -> None:
     """Replace ``report_dir`` with a distribution report file."""
-    sinks.write_report(report, report_dir, ["interval_start", "level", "match_count"], DISTRIBUTION_ORDER)
+    sinks.write_report(report, report_dir, ["interval_start", "level", "match_count"], aggregate.key_order(DISTRIBUTION_ORDER))
 
 
 def write_error_intervals(report: DataFrame, report_dir: str) -> None:

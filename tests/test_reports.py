@@ -124,3 +124,13 @@ def test_two_stage_report_writes_ordered_file(spark, scratch):
         "46:56\tINFO\t1",
         "46:58\tWARN\t1",
     ]
+
+
+def test_sorts_follow_byte_order_and_rank_order(spark):
+    from logtally.operators import aggregate
+
+    distribution = reports.pattern_distribution(edge_frame(spark), on_bad_time=buckets.SKIP)
+    by_key = aggregate.sort_by_key(distribution, ["interval_start", "level", "bucket"]).collect()
+    assert [(r.interval_start, r.level) for r in by_key][:3] == [("01:00", "DEBUG"), ("46:52", "DEBUG"), ("46:52", "INFO")]
+    ranked = aggregate.sort_by_count_desc(reports.error_intervals(edge_frame(spark), on_bad_time=buckets.SKIP))
+    assert [r.bucket for r in ranked.collect()] == [19407, 19408, 21207]
