@@ -234,3 +234,57 @@ def top_interval_error_lines(lines: DataFrame, pattern: str = g.DEFAULT_PATTERN,
         buckets.SKIP,
     )
     return records.join(F.broadcast(top), "bucket").select("line_id", "file_id", "line_no", "bucket", "message")
+
+
+def pattern_distribution_by_host(
+    lines: DataFrame, files: DataFrame, pattern: str = g.DEFAULT_PATTERN, interval_seconds: int = 2
+) -> DataFrame:
+    """Matching messages per writing host, interval and level, bad times left out.
+
+    Shows which machines drive a burst. ``lines`` are the visible lines; the
+    host joins per file from the listing (broadcast after a size check), and
+    the counts aggregate with a partial step, so a busy host is no hotter
+    than any other. Columns: host, interval_start, level, match_count, bucket.
+    """
+    with_host = join_small(lines.select("file_id", "line"), files.select("file_id", "host"), "file_id")
+    records = reports.matching_timed_records(with_host, pattern).select("host", "time_text", "level")
+    keyed = buckets.with_bucket(records, interval_seconds, buckets.SKIP)
+    counts = keyed.groupBy("host", "bucket", "level").agg(_count().alias("match_count"))
+    return counts.select(
+        "host",
+        clock.interval_label(F.col("bucket"), interval_seconds).alias("interval_start"),
+        "level",
+        "match_count",
+        "bucket",
+    )
+
+
+def error_bursts(
+    lines: DataFrame, pattern: str = g.DEFAULT_PATTERN, interval_seconds: int = 2, min_count: int = 2
+) -> DataFrame:
+    """Runs of consecutive intervals with at least ``min_count`` matching ERROR messages.
+
+    Each run of adjacent busy intervals becomes one burst: first_bucket,
+    last_bucket, start and end labels, intervals, error_count and peak_count.
+    The runs are found on the per-interval counts (bounded by the intervals of
+    a day), as consecutive bucket numbers minus their rank.
+    """
+    counts = reports.error_intervals(lines, pattern, interval_seconds, buckets.SKIP)
+    busy = counts.where(F.col("match_count") >= min_count).select("bucket", "match_count")
+    run = busy.withColumn("run", F.col("bucket") - F.row_number().over(Window.orderBy("bucket")))
+    bursts = run.groupBy("run").agg(
+        F.min("bucket").alias("first_bucket"),
+        F.max("bucket").alias("last_bucket"),
+        _count().alias("intervals"),
+        F.sum("match_count").cast("long").alias("error_count"),
+        F.max("match_count").alias("peak_count"),
+    )
+    return bursts.select(
+        "first_bucket",
+        "last_bucket",
+        clock.interval_label(F.col("first_bucket"), interval_seconds).alias("start"),
+        clock.interval_label(F.col("last_bucket") + 1, interval_seconds).alias("end"),
+        "intervals",
+        "error_count",
+        "peak_count",
+    )

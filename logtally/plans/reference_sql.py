@@ -292,3 +292,22 @@ REPORT_BUNDLE = _with(
     f"UNION ALL SELECT 'longest_match_by_level', count(DISTINCT level) FROM lvl "
     f"WHERE regexp_matches(message, '{_PATTERN}')"
 )
+
+PATTERN_DISTRIBUTION_BY_HOST = _with(_VISIBLE, _TIMED_CTE, _MATCHED_TIMED) + (
+    f"SELECT f.host, {_label('ms // 2000', '2')} AS interval_start, mt.level, count(*) AS match_count, "
+    "ms // 2000 AS bucket FROM mt JOIN log_files f USING (file_id) WHERE ms IS NOT NULL "
+    "GROUP BY f.host, ms // 2000, mt.level"
+)
+
+ERROR_BURSTS = _with(
+    _VISIBLE,
+    _ERROR_CTE,
+    _MATCHED_ERRORS,
+    _ERROR_BUCKETS,
+    "b AS (SELECT bucket, match_count, bucket - row_number() OVER (ORDER BY bucket) AS run "
+    "FROM eb WHERE match_count >= 2)",
+) + (
+    f"SELECT min(bucket) AS first_bucket, max(bucket) AS last_bucket, {_label('min(bucket)', '2')} AS start, "
+    f"{_label('max(bucket) + 1', '2')} AS \"end\", count(*) AS intervals, sum(match_count) AS error_count, "
+    "max(match_count) AS peak_count FROM b GROUP BY run"
+)

@@ -339,3 +339,15 @@ def top_interval_error_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Matching ERROR records of the top-ranked interval."""
     return profiles.top_interval_error_lines(_visible(spark, folder))
 
+
+
+def pattern_distribution_by_host(spark: SparkSession, folder: str) -> DataFrame:
+    """Matching messages per writing host, interval and level."""
+    files = tables.log_files(spark, folder)
+    lines = scan.visible_lines(tables.log_lines(spark, folder), files)
+    return profiles.pattern_distribution_by_host(lines, scan.visible_files(files))
+
+
+def error_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive 2-second intervals with two or more matching ERROR messages."""
+    return profiles.error_bursts(_visible(spark, folder))
