@@ -157,19 +157,17 @@ def error_intervals_skip_bad_times(spark: SparkSession, folder: str) -> DataFram
 
 
 def level_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """All messages per level, written as the ordered report file."""
-    counts = reports.level_counts(_visible(spark, folder))
-    saved_rows = _write_and_read(spark, counts, "level_counts/rows")
-    reports.write_level_counts(saved_rows, workspace.run_folder(spark, "level_counts/report"))
-    return saved_rows
+    """All messages per level, written as the ordered report file and read back from it."""
+    path = workspace.run_folder(spark, "level_counts")
+    reports.write_level_counts(reports.level_counts(_visible(spark, folder)), path)
+    return sinks.read_report(spark, path, "level string, message_count bigint")
 
 
 def longest_match_by_level(spark: SparkSession, folder: str) -> DataFrame:
-    """Longest matching message length per level, written as the ordered report file."""
-    longest = reports.longest_match_by_level(_visible(spark, folder))
-    saved_rows = _write_and_read(spark, longest, "longest_match_by_level/rows")
-    reports.write_longest_match(saved_rows, workspace.run_folder(spark, "longest_match_by_level/report"))
-    return saved_rows
+    """Longest matching message length per level, written as the report file and read back from it."""
+    path = workspace.run_folder(spark, "longest_match_by_level")
+    reports.write_longest_match(reports.longest_match_by_level(_visible(spark, folder)), path)
+    return sinks.read_report(spark, path, "level string, max_length bigint")
 
 
 def level_counts_tsv(spark: SparkSession, folder: str) -> DataFrame:

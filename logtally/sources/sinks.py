@@ -48,6 +48,11 @@ def write_reports_by(
     )
 
 
+def read_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Typed rows of the report files under ``path`` (tab-separated, no header)."""
+    return spark.read.schema(schema).option("sep", "\t").option("quote", "").csv(path)
+
+
 def read_report_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the report files under ``path``: file, line_no (from 1), text.
 
