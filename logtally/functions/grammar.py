@@ -44,7 +44,7 @@ CONTINUATION_LINE = r"^[ \t]+at "
 TRACE_OR_CAUSE_LINE = r"^[ \t]+(at |Caused by)"
 BLANK_LINE = r"^[ \t]*$"
 # Characters that end a line segment for Java's "." and "^" in multi-line mode.
-LINE_TERMINATOR = r"[\n\r\x{85}\x{2028}\x{2029}]"
+LINE_TERMINATORS = ("\n", "\r", "\u0085", "\u2028", "\u2029")
 
 
 def group(line: Column, grammar: str, index: int) -> Column:
@@ -52,6 +52,27 @@ def group(line: Column, grammar: str, index: int) -> Column:
     return F.regexp_extract(line, grammar, index)
 
 
+def has_line_terminator(line: Column) -> Column:
+    """True when ``line`` holds a character that ends a line segment (byte search, no regex)."""
+    found = F.lit(False)
+    for terminator in LINE_TERMINATORS:
+        found = found | line.contains(terminator)
+    return found
+
+
+def message_group(line: Column, grammar: str, index: int) -> Column:
+    """The message group of ``grammar`` for a line the grammar parses.
+
+    Every grammar ends in ``.*- (.*)``: the greedy ``.*`` settles on the last
+    "- " of the line segment, and that one always follows the level word. On
+    a line without line terminators the message is therefore the text after
+    the line's last "- ", a byte search that needs no regex run; other lines
+    take the grammar's group.
+    """
+    after_last_dash = F.substring_index(line, "- ", -1)
+    return F.when(has_line_terminator(line), group(line, grammar, index)).otherwise(after_last_dash)
+
+
 def level_reading(line: Column) -> Column:
     """Level found by the level-only grammar, or NULL when it does not parse."""
     found = group(line, LEVEL_LINE, 1)

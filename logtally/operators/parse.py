@@ -14,12 +14,16 @@ from logtally.functions.evaluation import computed_once
 
 
 def _parse(lines: DataFrame, grammar: str, fields: dict[str, int], level_group: int) -> DataFrame:
-    level = g.group(F.col("line"), grammar, level_group)
+    line = F.col("line")
+    level = g.group(line, grammar, level_group)
     parsed = lines.withColumn("level", level).where(F.col("level") != "")
+    extracted = {
+        name: g.message_group(line, grammar, i) if name == "message" else g.group(line, grammar, i)
+        for name, i in fields.items()
+    }
     # Later filters on the message (the pattern) or the time (bad times) use
     # the extracted values instead of running the grammar again.
-    extracted = {name: computed_once(g.group(F.col("line"), grammar, i)) for name, i in fields.items()}
-    return parsed.withColumns(extracted)
+    return parsed.withColumns({name: computed_once(value) for name, value in extracted.items()})
 
 
 def parse_timed_logs(lines: DataFrame) -> DataFrame:

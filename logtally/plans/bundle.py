@@ -43,11 +43,11 @@ def bundle_rows(lines: DataFrame, pattern: str, interval_seconds: int) -> DataFr
     line = F.col("line")
     parsed = lines.select(
         g.group(line, g.LEVEL_LINE, 1).alias("lv"),
-        g.group(line, g.LEVEL_LINE, 2).alias("lv_msg"),
+        g.message_group(line, g.LEVEL_LINE, 2).alias("lv_msg"),
         g.group(line, g.TIMED_LINE, 2).alias("tm"),
-        g.group(line, g.TIMED_LINE, 3).alias("tm_msg"),
+        g.message_group(line, g.TIMED_LINE, 3).alias("tm_msg"),
         g.group(line, g.TIMED_LINE, 1).alias("tm_time"),
-        F.when(line.contains("ERROR"), g.group(line, g.ERROR_LINE, 3)).alias("er_msg"),
+        F.when(line.contains("ERROR"), g.message_group(line, g.ERROR_LINE, 3)).alias("er_msg"),
         F.when(line.contains("ERROR"), g.group(line, g.ERROR_LINE, 1)).alias("er_time"),
         F.when(line.contains("ERROR"), g.group(line, g.ERROR_LINE, 2)).alias("er"),
     ).where(F.col("lv") != "")

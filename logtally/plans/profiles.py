@@ -105,7 +105,7 @@ def log_volume_by_file(lines: DataFrame, files: DataFrame) -> DataFrame:
     path is joined to the per-file counts afterwards.
     """
     level = g.group(F.col("line"), g.LEVEL_LINE, 1)
-    message = g.group(F.col("line"), g.LEVEL_LINE, 2)
+    message = g.message_group(F.col("line"), g.LEVEL_LINE, 2)
     parsed = level != ""
     per_line = lines.select(
         "file_id",

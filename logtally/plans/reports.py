@@ -66,8 +66,7 @@ def may_have_bad_time(line) -> F.Column:
     full grammar to find unreadable times.
     """
     starts_with_clock = line.rlike(clock.CLOCK)
-    has_terminator = line.rlike(g.LINE_TERMINATOR)
-    return ~starts_with_clock | has_terminator
+    return ~starts_with_clock | g.has_line_terminator(line)
 
 
 def bad_time_matches(lines: DataFrame, pattern: str = g.DEFAULT_PATTERN, errors_only: bool = False) -> DataFrame:

@@ -26,7 +26,7 @@ def structure_lines(lines: DataFrame, pattern: str = g.DEFAULT_PATTERN) -> DataF
     parsed = level != ""
     timed_level = g.group(line, g.TIMED_LINE, 2)
     timed = timed_level != ""
-    message = F.when(parsed, g.group(line, g.LEVEL_LINE, 2))
+    message = F.when(parsed, g.message_group(line, g.LEVEL_LINE, 2))
     time_text = F.when(timed, g.group(line, g.TIMED_LINE, 1))
     return lines.select(
         "line_id",
