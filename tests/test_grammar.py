@@ -21,7 +21,7 @@ def _made_up_lines(count: int, seed: int) -> list[str]:
 
 
 def test_message_group_matches_grammar_group(spark):
-    lines = _made_up_lines(3000, 11) + ["a INFO b - c - d", "INFO a - b  - c", "10:00:00.000 [m] INFO a - "]
+    lines = _made_up_lines(3000, 11) + ["a\u2028INFO b - c - d", "INFO a - b\u2029 - c", "10:00:00.000 [m] INFO a - "]
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     line = F.col("line")
     for grammar, level_index, message_index in (
