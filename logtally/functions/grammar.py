@@ -42,7 +42,9 @@ LEVEL_LINE = r"(INFO|ERROR|WARN|DEBUG).*- (.*)"
 CONTINUATION_LINE = r"^[ \t]+at "
 # Continuations as the unparsed-line quarantine names them: also "Caused by".
 TRACE_OR_CAUSE_LINE = r"^[ \t]+(at |Caused by)"
-BLANK_LINE = r"^[ \t]*$"
+# Anchors use \z (the very end): Java's $ also matches before a trailing
+# line terminator, which would make " \u2028" look blank.
+BLANK_LINE = r"^[ \t]*\z"
 # Characters that end a line segment for Java's "." and "^" in multi-line mode.
 LINE_TERMINATORS = ("\n", "\r", "\u0085", "\u2028", "\u2029")
 

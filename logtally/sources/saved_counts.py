@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 BY_LEVEL = "by_level"
 ERRORS = "errors"
 
-_SIGNED_INTEGER = r"^[+-]?[0-9]+$"
+_SIGNED_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def _integer(field: Column, type_name: str) -> Column:
@@ -31,7 +31,7 @@ def parse_count_line(line: Column, kind: Column) -> Column:
     ``errors`` line exactly two (bucket, count). The bucket is a signed 64-bit
     integer, the count a signed 32-bit one; negative values are kept.
     """
-    fields = F.split(F.regexp_replace(line, r"^[ \t]+|[ \t]+$", ""), r"[ \t]+")
+    fields = F.split(F.regexp_replace(line, r"^[ \t]+|[ \t]+\z", ""), r"[ \t]+")
     size = F.size(fields)
     is_by_level = kind == F.lit(BY_LEVEL)
     is_errors = kind == F.lit(ERRORS)

@@ -29,9 +29,9 @@ def visible_path(path: Column, input_dir: str = DEFAULT_INPUT_DIR, recursive: bo
     prefix = input_dir.rstrip("/") + "/"
     rest = F.substring(path, len(prefix) + 1, 1 << 30)
     if recursive:
-        shape = rf"^{_VISIBLE_NAME}(/{_VISIBLE_NAME})*$"
+        shape = rf"^{_VISIBLE_NAME}(/{_VISIBLE_NAME})*\z"
     else:
-        shape = rf"^{_VISIBLE_NAME}$"
+        shape = rf"^{_VISIBLE_NAME}\z"
     return path.startswith(prefix) & rest.rlike(shape)
 
 

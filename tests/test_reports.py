@@ -134,3 +134,18 @@ def test_sorts_follow_byte_order_and_rank_order(spark):
     assert [(r.interval_start, r.level) for r in by_key][:3] == [("01:00", "DEBUG"), ("46:52", "DEBUG"), ("46:52", "INFO")]
     ranked = aggregate.sort_by_count_desc(reports.error_intervals(edge_frame(spark), on_bad_time=buckets.SKIP))
     assert [r.bucket for r in ranked.collect()] == [19407, 19408, 21207]
+
+
+def test_unparsed_reasons(spark):
+    rows = [
+        (1, ""),
+        (2, " \t "),
+        (3, " \u2028"),
+        (4, "\tat a.B.run(B.java:1)"),
+        (5, "  Caused by: x"),
+        (6, "10:00:00.000 [m] TRACE a - x"),
+        (7, "10:00:00.000 [m] INFO a - x"),
+    ]
+    df = spark.createDataFrame(rows, "line_id long, line string")
+    got = {r.line_id: r.reason for r in parse.unparsed_lines(df).collect()}
+    assert got == {1: "blank", 2: "blank", 3: "other", 4: "continuation", 5: "continuation", 6: "other"}
