@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -52,7 +52,8 @@ count_line = st.one_of(
 )
 
 
-@settings(max_examples=3, deadline=None)
+# Each example is one batch of rows checked in one Spark job, hence the large examples.
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.large_base_example])
 @given(st.lists(clock_text, min_size=200, max_size=200))
 def test_ms_of_day_matches_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
@@ -60,7 +61,8 @@ def test_ms_of_day_matches_python(spark, texts):
     assert got == [_python_ms(t) for t in texts]
 
 
-@settings(max_examples=3, deadline=None)
+# Each example is one batch of rows checked in one Spark job, hence the large examples.
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.large_base_example])
 @given(st.lists(st.tuples(count_line, st.sampled_from(["by_level", "errors"])), min_size=200, max_size=200))
 def test_count_lines_match_python(spark, rows):
     df = spark.createDataFrame(rows, "line string, kind string")
