@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import re
 
-from hypothesis import HealthCheck, given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from logtally.functions import clock
@@ -41,30 +40,53 @@ def _python_count_line(line: str, kind: str):
     return (bucket, fields[1] if kind == "by_level" else None, count)
 
 
-clock_text = st.one_of(
-    st.from_regex(r"[ \t]{0,2}[0-9]{1,10}:[0-9]{1,10}:[0-9]{1,10}\.[0-9]{1,10}[ a-z\[]{0,4}", fullmatch=True),
-    st.text(alphabet="0123456789:. \t-+x", max_size=16),
-)
+def _random_clock_texts(rng: random.Random, count: int) -> list[str]:
+    texts = []
+    for _ in range(count):
+        if rng.random() < 0.6:
+            fields = [str(rng.randint(0, 10 ** rng.randint(1, 10))) for _ in range(4)]
+            lead = rng.choice(["", " ", "\t", "  "])
+            tail = rng.choice(["", " [main]", "x", "5"])
+            texts.append(f"{lead}{fields[0]}:{fields[1]}:{fields[2]}.{fields[3]}{tail}")
+        else:
+            texts.append("".join(rng.choice("0123456789:. \t-+x") for _ in range(rng.randint(0, 16))))
+    return texts
 
-count_line = st.one_of(
-    st.from_regex(r"[ \t]{0,2}[+-]?[0-9]{1,20}[ \t]{1,2}(INFO[ \t]{1,2})?[+-]?[0-9]{1,11}[ \t]{0,2}", fullmatch=True),
-    st.text(alphabet="0123456789-+ \tINFOa/", max_size=20),
-)
 
+def _blank(rng: random.Random) -> str:
+    return rng.choice([" ", "\t", "  ", " \t"])
 
-# Each example is one batch of rows checked in one Spark job, hence the large examples.
-@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.large_base_example])
-@given(st.lists(clock_text, min_size=200, max_size=200))
-def test_ms_of_day_matches_python(spark, texts):
+
+def _number(rng: random.Random, digits: int) -> str:
+    return rng.choice(["", "+", "-"]) + str(rng.randint(0, 10**digits))
+
+
+def _random_count_lines(rng: random.Random, count: int) -> list[tuple[str, str]]:
+    # Made-up saved count lines, well-formed and malformed.
+    rows = []
+    for _ in range(count):
+        kind = rng.choice(["by_level", "errors"])
+        if rng.random() < 0.6:
+            parts = [_number(rng, rng.randint(1, 20))]
+            if rng.random() < 0.5:
+                parts.append(rng.choice(["INFO", "WARN", "x"]))
+            parts.append(_number(rng, rng.randint(1, 11)))
+            line = rng.choice(["", " ", "\t"]) + "".join(p + _blank(rng) for p in parts[:-1]) + parts[-1]
+            rows.append((line + rng.choice(["", " ", "\t "]), kind))
+        else:
+            rows.append(("".join(rng.choice("0123456789-+ \tINFOa/") for _ in range(rng.randint(0, 20))), kind))
+    return rows
+
+
+def test_ms_of_day_matches_python(spark):
+    texts = _random_clock_texts(random.Random(5), 2000)
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(clock.ms_of_day(F.col("t"))).collect()]
     assert got == [_python_ms(t) for t in texts]
 
 
-# Each example is one batch of rows checked in one Spark job, hence the large examples.
-@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.large_base_example])
-@given(st.lists(st.tuples(count_line, st.sampled_from(["by_level", "errors"])), min_size=200, max_size=200))
-def test_count_lines_match_python(spark, rows):
+def test_count_lines_match_python(spark):
+    rows = _random_count_lines(random.Random(6), 2000)
     df = spark.createDataFrame(rows, "line string, kind string")
     parsed = df.select(saved.parse_count_line(F.col("line"), F.col("kind")).alias("c")).collect()
     for (line, kind), row in zip(rows, parsed):
