@@ -149,3 +149,13 @@ def test_unparsed_reasons(spark):
     df = spark.createDataFrame(rows, "line_id long, line string")
     got = {r.line_id: r.reason for r in parse.unparsed_lines(df).collect()}
     assert got == {1: "blank", 2: "blank", 3: "other", 4: "continuation", 5: "continuation", 6: "other"}
+
+
+def test_report_file_round_trips_with_its_schema(spark, scratch):
+    from logtally.sources import sinks
+
+    report = reports.pattern_distribution(edge_frame(spark), on_bad_time=buckets.SKIP)
+    reports.write_distribution(report, f"{scratch}/r1")
+    back = sinks.read_report(spark, f"{scratch}/r1", "interval_start string, level string, match_count bigint")
+    want = report.select("interval_start", "level", "match_count")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, want.collect()))
