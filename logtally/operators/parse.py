@@ -44,6 +44,21 @@ def parse_error_logs(lines: DataFrame) -> DataFrame:
     return _parse(lines, g.ERROR_LINE, {"time_text": 1, "message": 3}, 2)
 
 
+def timed_messages(lines: DataFrame, grammar: str = g.TIMED_LINE) -> DataFrame:
+    """Level and message of the timed (or error) grammar, without the time text.
+
+    Reports that filter on the message take the time text afterwards with
+    ``with_time_text``, so the costliest group is extracted only for the
+    records that are kept.
+    """
+    return _parse(lines, grammar, {"message": 3}, 2)
+
+
+def with_time_text(records: DataFrame, grammar: str = g.TIMED_LINE) -> DataFrame:
+    """Adds time_text, group 1 of the timed (or error) grammar, to its records."""
+    return records.withColumn("time_text", computed_once(g.group(F.col("line"), grammar, 1)))
+
+
 def parse_level_logs(lines: DataFrame) -> DataFrame:
     """Level records: adds level, message (level-only grammar); drops other lines.
 

@@ -47,13 +47,18 @@ def grep_matching(records: DataFrame, pattern: str = g.DEFAULT_PATTERN) -> DataF
 
 
 def matching_timed_records(lines: DataFrame, pattern: str = g.DEFAULT_PATTERN) -> DataFrame:
-    """Timed-grammar records whose message contains the pattern."""
-    return grep_matching(parse.parse_timed_logs(lines), pattern)
+    """Timed-grammar records whose message contains the pattern, with their time text.
+
+    The pattern is tested first; the time text is extracted only for records
+    that match.
+    """
+    return parse.with_time_text(grep_matching(parse.timed_messages(lines), pattern))
 
 
 def matching_error_records(lines: DataFrame, pattern: str = g.DEFAULT_PATTERN) -> DataFrame:
-    """Error-grammar records whose message contains the pattern."""
-    return grep_matching(parse.parse_error_logs(lines), pattern)
+    """Error-grammar records whose message contains the pattern, with their time text."""
+    found = grep_matching(parse.timed_messages(lines, g.ERROR_LINE), pattern)
+    return parse.with_time_text(found, g.ERROR_LINE)
 
 
 def may_have_bad_time(line) -> F.Column:
