@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from logtally.functions import clock
 from logtally.functions import grammar as g
+from logtally.functions.evaluation import computed_once
 from logtally.functions.text import utf16_length
 from logtally.plans import reports
 from logtally.plans.params import ParamSet
@@ -41,34 +42,39 @@ def bundle_rows(lines: DataFrame, pattern: str, interval_seconds: int) -> DataFr
     """Rows of all four reports: report, bucket, level, match_count, max_length."""
     clock.check_interval(interval_seconds)
     line = F.col("line")
+    tm = g.group(line, g.TIMED_LINE, 2)
+    er = F.when(line.contains("ERROR"), g.group(line, g.ERROR_LINE, 2))
+    lv_msg = g.message_group(line, g.LEVEL_LINE, 2)
+    tm_match = (tm != "") & g.contains_pattern(g.message_group(line, g.TIMED_LINE, 3), pattern)
+    er_match = (er == "ERROR") & g.contains_pattern(g.message_group(line, g.ERROR_LINE, 3), pattern)
     parsed = lines.select(
+        "line",
         g.group(line, g.LEVEL_LINE, 1).alias("lv"),
-        g.message_group(line, g.LEVEL_LINE, 2).alias("lv_msg"),
-        g.group(line, g.TIMED_LINE, 2).alias("tm"),
-        g.message_group(line, g.TIMED_LINE, 3).alias("tm_msg"),
-        g.group(line, g.TIMED_LINE, 1).alias("tm_time"),
-        F.when(line.contains("ERROR"), g.message_group(line, g.ERROR_LINE, 3)).alias("er_msg"),
-        F.when(line.contains("ERROR"), g.group(line, g.ERROR_LINE, 1)).alias("er_time"),
-        F.when(line.contains("ERROR"), g.group(line, g.ERROR_LINE, 2)).alias("er"),
+        computed_once(lv_msg).alias("lv_msg"),
+        tm.alias("tm"),
+        computed_once(F.coalesce(tm_match, F.lit(False))).alias("tm_match"),
+        computed_once(F.coalesce(er_match, F.lit(False))).alias("er_match"),
     ).where(F.col("lv") != "")
     # Every line the timed or error grammar parses is parsed by the level-only
-    # grammar too, so the filter above loses no report row.
-    tm_bucket = clock.bucket_of(clock.ms_of_day(F.col("tm_time")), interval_seconds)
-    er_bucket = clock.bucket_of(clock.ms_of_day(F.col("er_time")), interval_seconds)
-    lv_match = g.contains_pattern(F.col("lv_msg"), pattern)
+    # grammar too, so the filter above loses no report row. Time texts, the
+    # costliest groups, are extracted only for records whose message matches.
+    tm_time = F.when(F.col("tm_match"), g.group(line, g.TIMED_LINE, 1))
+    er_time = F.when(F.col("er_match"), g.group(line, g.ERROR_LINE, 1))
+    tm_bucket = clock.bucket_of(clock.ms_of_day(tm_time), interval_seconds)
+    er_bucket = clock.bucket_of(clock.ms_of_day(er_time), interval_seconds)
+    timed = parsed.select(
+        "lv", "lv_msg", "tm", "tm_match", "er_match", tm_bucket.alias("tm_bucket"), er_bucket.alias("er_bucket")
+    )
     keys = F.array(
         _key(LEVELS, None, F.col("lv")),
-        F.when(lv_match, _key(LONGEST, None, F.col("lv"), utf16_length(F.col("lv_msg")))),
-        F.when(
-            (F.col("tm") != "") & g.contains_pattern(F.col("tm_msg"), pattern) & tm_bucket.isNotNull(),
-            _key(DISTRIBUTION, tm_bucket, F.col("tm")),
-        ),
         F.when(
-            (F.col("er") == "ERROR") & g.contains_pattern(F.col("er_msg"), pattern) & er_bucket.isNotNull(),
-            _key(ERRORS, er_bucket, None),
+            g.contains_pattern(F.col("lv_msg"), pattern),
+            _key(LONGEST, None, F.col("lv"), utf16_length(F.col("lv_msg"))),
         ),
+        F.when(F.col("tm_match") & F.col("tm_bucket").isNotNull(), _key(DISTRIBUTION, F.col("tm_bucket"), F.col("tm"))),
+        F.when(F.col("er_match") & F.col("er_bucket").isNotNull(), _key(ERRORS, F.col("er_bucket"), None)),
     )
-    exploded = parsed.select(F.explode(F.filter(keys, lambda k: k.isNotNull())).alias("k"))
+    exploded = timed.select(F.explode(F.filter(keys, lambda k: k.isNotNull())).alias("k"))
     return exploded.groupBy("k.report", "k.bucket", "k.level").agg(
         F.count(F.lit(1)).alias("match_count"), F.max("k.length").alias("max_length")
     )
