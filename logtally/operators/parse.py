@@ -13,9 +13,17 @@ from logtally.functions import grammar as g
 from logtally.functions.evaluation import computed_once
 
 
+# Literal text each grammar needs; a byte search rules lines out before the
+# regex runs (most lines hold no ERROR, blank and trace lines hold no "- ").
+_REQUIRED_TEXT = {g.TIMED_LINE: (" [", "- "), g.ERROR_LINE: ("ERROR", " [", "- "), g.LEVEL_LINE: ("- ",)}
+
+
 def _parse(lines: DataFrame, grammar: str, fields: dict[str, int], level_group: int) -> DataFrame:
     line = F.col("line")
-    level = g.group(line, grammar, level_group)
+    possible = F.lit(True)
+    for text in _REQUIRED_TEXT[grammar]:
+        possible = possible & line.contains(text)
+    level = F.when(possible, g.group(line, grammar, level_group)).otherwise(F.lit(""))
     parsed = lines.withColumn("level", level).where(F.col("level") != "")
     extracted = {
         name: g.message_group(line, grammar, i) if name == "message" else g.group(line, grammar, i)
