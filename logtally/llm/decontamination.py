@@ -114,6 +114,10 @@ def _covered(spans: Column) -> Column:
     )
 
 
+def _listed(ids: Column) -> Column:
+    return F.array_sort(F.array_compact(F.array_distinct(ids)))
+
+
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Per document the benchmark items it repeats.
 
@@ -137,13 +141,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
         let(F.col("words"), lambda w: _matches(w, F.col("candidates"), window)).alias("spans"),
         F.array_distinct(F.transform("candidates", lambda c: c["item_id"].cast("string"))).alias("met"),
     )
-    listed = lambda ids: F.array_sort(F.array_compact(F.array_distinct(ids)))
     hits = storage.saved(
         found.select(
             "row",
             _covered(F.col("spans")).alias("n_hit"),
-            listed(F.col("spans.item_id")).alias("items"),
-            listed(F.array_except("met", F.col("spans.item_id"))).alias("near_items"),
+            _listed(F.col("spans.item_id")).alias("items"),
+            _listed(F.array_except("met", F.col("spans.item_id"))).alias("near_items"),
         ),
         "benchmark_hits",
     )
@@ -155,3 +158,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
         F.coalesce("items", none).alias("items"),
         F.coalesce("near_items", none).alias("near_items"),
     )
+
+
+def clean_documents(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The documents without any word in a window of the benchmark, with all their columns."""
+    text = F.xxhash64("text")
+    found = contamination(docs.select(text.alias("doc_id"), "text"), benchmark, window)
+    hit = storage.saved(found.where("n_hit > 0").select(F.col("doc_id").alias("_text")).distinct(), "benchmark_texts")
+    return storage.joined(docs.withColumn("_text", text), hit, "_text", "left_anti").select(*docs.columns)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.llm import decontamination, licenses, mixing, repeated_spans, sharding, storage, url_rules
+from logtally.llm import decontamination, licenses, mixing, near_documents, products, quality, repeated_spans, sharding, storage, url_rules
 from logtally.llm.words import spaced_word_count
 
 SHARDS = 24
@@ -68,3 +68,25 @@ def repeated_span_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Per document the bytes lost to repeated strings of 200 bytes, and a checksum of the rest."""
     cut = repeated_spans.without_repeats(storage.documents(spark, folder))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document a quality score, by a model that learned from two thirds of the labels."""
+    docs = storage.documents(spark, folder)
+    model = quality.trained(docs, quality.quality_labels(storage.table(spark, folder, "labels")))
+    rows = docs.select("doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), "text")
+    return quality.scored(rows, "text", model).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth embedding the five others of highest inner product."""
+    table = storage.table(spark, folder, "embeddings")
+    vectors = storage.saved(
+        table.select("vec_id", products.whole_numbers(F.col("embedding")).alias("vector")), "whole_vectors"
+    )
+    return products.top_products(vectors, vectors.where(F.col("vec_id") % 50 == 0), 5)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document the group of near duplicates it belongs to, named by its least id."""
+    return near_documents.near_groups(storage.documents(spark, folder))
