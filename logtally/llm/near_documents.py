@@ -13,6 +13,7 @@ shingles. Only candidates which that leaves in different components are paired.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,6 +34,8 @@ PIVOTS = 4
 # Counters of how often shingles occur, over the whole corpus. Shingles that share one count together.
 _COUNTERS = 1 << 20
 _COUNTER_BLOCK = 1 << 14
+# Sets whose sizes differ by less than this factor are of one length class.
+_LENGTH_STEP = 1.01
 # Bytes kept of each shingle's hash in stored sets.
 _KEPT = 6
 
@@ -259,21 +262,30 @@ def near_groups(docs: DataFrame) -> DataFrame:
     roots = storage.saved(components(first), "first_components")
 
     placed = storage.saved(
-        storage.joined(postings, roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "placed_postings"
+        storage.joined(postings, roots, "node", "left")
+        .withColumn("root", F.coalesce("root", "node"))
+        .withColumn("length", F.floor(F.log("size") / math.log(_LENGTH_STEP))),
+        "placed_postings",
     )
-    # Shingles of one component only have nothing left to link.
-    mixed_ = placed.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    open_ = placed.join(mixed_.select("shingle"), "shingle")
-    one, other = open_.alias("one"), open_.alias("other")
+    hopeful = placed.join(storage.saved(_chances(placed), "chances"), "node")
+    one, other = hopeful.alias("one"), hopeful.alias("other")
     need = F.greatest("one.need", "other.need")
     left = (
-        one.join(other, "shingle")
+        one.join(
+            other,
+            (F.col("one.shingle") == F.col("other.shingle"))
+            & (F.col("one.length") == F.col("other.partner"))
+            & (F.col("one.partner") == F.col("other.length")),
+        )
         .where("one.root < other.root")
         .where(_lengths_fit(F.col("one.size"), F.col("other.size")))
         .where((F.col("one.serves") <= need) & (F.col("other.serves") <= need))
         .groupBy(F.col("one.node").alias("a"), F.col("other.node").alias("b"))
-        .agg(F.count("*").alias("shared"), F.max(need).alias("need"))
-        .where("shared >= need")
+        .agg(
+            F.count("*").alias("shared"),
+            F.first(_prefix_share(F.col("one.size"), F.col("other.size"), F.greatest("one.size", "other.size"), need)).alias("least"),
+        )
+        .where("shared >= least")
         .select("a", "b")
     )
     roots = storage.saved(components(first.union(_links(docs, nodes, left))), "document_components")
@@ -290,6 +302,40 @@ def near_groups(docs: DataFrame) -> DataFrame:
     )
 
 
+def _prefix_share(one: Column, other: Column, longer: Column, need: Column | int) -> Column:
+    """Shingles that the prefixes of two sets of these sizes share, if the sets are similar enough.
+
+    That is what the sets must share less what can lie behind the prefix, which
+    is longest for the ``longer`` set.
+    """
+    behind = F.greatest(F.lit(0), F.ceil(longer * PERCENT / 100) - need)
+    return F.greatest(F.lit(1), F.ceil((one + other) * PERCENT / (100 + PERCENT)) - behind)
+
+
+def _chances(placed: DataFrame) -> DataFrame:
+    """Which lengths a set could still find a partner of: node, partner (a class of lengths).
+
+    Counts the set's prefix shingles that sets of that length in other
+    components have at all. Where these are too few for the best case, no pair
+    has to be looked at; this spares the many edited copies that just miss the
+    threshold from being paired with their whole group.
+    """
+    present = placed.groupBy("shingle", F.col("length").alias("partner")).agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.min("size").alias("shortest"), F.max("size").alias("longest")
+    )
+    size = F.col("size")
+    fits = (100 * F.col("longest") >= PERCENT * size) & (100 * size >= PERCENT * F.col("shortest"))
+    most = _prefix_share(size, F.col("shortest"), F.greatest(size, F.col("longest")), MOST_NEEDED)
+    return (
+        placed.join(present, "shingle")
+        .where(fits & ((F.col("low") != F.col("root")) | (F.col("high") != F.col("root"))))
+        .groupBy("node", "size", "partner")
+        .agg(F.count("*").alias("shared"), F.min("shortest").alias("shortest"), F.max("longest").alias("longest"))
+        .where(F.col("shared") >= most)
+        .select("node", "partner")
+    )
+
+
 def _lengths_fit(one: Column, other: Column) -> Column:
     return 100 * F.least(one, other) >= PERCENT * F.greatest(one, other)
 
