@@ -8,6 +8,9 @@ from pyspark.sql import types as T
 
 # Largest estimated size of a side that may be broadcast to every executor.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+# Size in its files up to which a side is taken as small without measuring it;
+# in memory it may take several times as much.
+_SMALL_FILES_BYTES = 8 * 1024 * 1024
 # Bytes assumed per value of a fixed-width column, plus per-row overhead.
 _FIXED_WIDTH = 8
 _ROW_OVERHEAD = 16
@@ -32,6 +35,16 @@ def estimated_bytes(df: DataFrame) -> int:
     return rows * (fixed + _ROW_OVERHEAD) + variable
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """True when ``df`` is small enough to send to every executor.
+
+    The planner knows the size of a table's files, which mostly settles it; only
+    a larger or an unknown size is measured.
+    """
+    known = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return known <= _SMALL_FILES_BYTES or estimated_bytes(df) <= BROADCAST_LIMIT_BYTES
+
+
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` when it measures small enough.
 
@@ -39,6 +52,6 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner") -> Data
     adaptive execution splitting skewed keys (one log file may hold a tenth of
     all lines).
     """
-    if estimated_bytes(small) <= BROADCAST_LIMIT_BYTES:
+    if fits_broadcast(small):
         small = F.broadcast(small)
     return big.join(small, on, how)

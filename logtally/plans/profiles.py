@@ -101,8 +101,9 @@ def longest_matching_message_text(lines: DataFrame, pattern: str = g.DEFAULT_PAT
 def log_volume_by_file(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Per visible file: line_count, parsed_count, error_count, match_count, with its path.
 
-    ``lines`` are the visible lines. Counts are taken per file_id first; the
-    path is joined to the per-file counts afterwards.
+    ``lines`` may hold lines of other files too. Counts are taken per file_id
+    first and joined to the visible ``files`` afterwards, so a large file is
+    summed up where its lines are read.
     """
     level = g.group(F.col("line"), g.LEVEL_LINE, 1)
     message = g.message_group(F.col("line"), g.LEVEL_LINE, 2)

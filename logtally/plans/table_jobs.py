@@ -111,8 +111,9 @@ def level_parser_disagreements(spark: SparkSession, folder: str) -> DataFrame:
 
 def attach_stack_traces(spark: SparkSession, folder: str) -> DataFrame:
     """Records with the number of stack-trace lines that follow them in their file."""
-    lines = _visible(spark, folder).select("line_id", "file_id", "line_no", "line")
-    return traces.attach_stack_traces(lines)
+    records = traces.attach_stack_traces(tables.log_lines(spark, folder))
+    # Hidden files go last: joined before, the lines could be dealt out by file, and a large file to one task.
+    return scan.visible_lines(records, tables.log_files(spark, folder)).select(*records.columns)
 
 
 # ---------------------------------------------------------------- the four reports
@@ -182,7 +183,7 @@ def bucket_level_counts(spark: SparkSession, folder: str) -> DataFrame:
     path = workspace.run_folder(spark, "bucket_level_counts")
     saved_text.save_counts(reports.bucket_level_counts(_visible(spark, folder)), path)
     back = spark.read.text(path).select(
-        saved_text.parse_count_line(F.col("value"), F.lit(saved_text.BY_LEVEL)).alias("c"),
+        saved_text.parse_count_line(F.col("value"), F.lit(saved_text.BY_LEVEL), "long").alias("c"),
         F.col("value").alias("saved_line"),
     )
     return back.select("c.bucket", "c.level", "c.match_count", "saved_line")
@@ -193,7 +194,7 @@ def error_bucket_counts(spark: SparkSession, folder: str) -> DataFrame:
     path = workspace.run_folder(spark, "error_bucket_counts")
     saved_text.save_counts(reports.error_bucket_counts(_visible(spark, folder)), path)
     back = spark.read.text(path).select(
-        saved_text.parse_count_line(F.col("value"), F.lit(saved_text.ERRORS)).alias("c"),
+        saved_text.parse_count_line(F.col("value"), F.lit(saved_text.ERRORS), "long").alias("c"),
         F.col("value").alias("saved_line"),
     )
     return back.select("c.bucket", "c.match_count", "saved_line")
@@ -294,22 +295,19 @@ def longest_matching_message_text(spark: SparkSession, folder: str) -> DataFrame
 def log_volume_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """Per visible file: lines, parsed lines, errors and matches."""
     files = tables.log_files(spark, folder)
-    lines = scan.visible_lines(tables.log_lines(spark, folder), files)
-    return profiles.log_volume_by_file(lines, scan.visible_files(files))
+    return profiles.log_volume_by_file(tables.log_lines(spark, folder), scan.visible_files(files))
 
 
 def level_counts_by_host(spark: SparkSession, folder: str) -> DataFrame:
     """Level records per writing host and level."""
     files = tables.log_files(spark, folder)
-    lines = scan.visible_lines(tables.log_lines(spark, folder), files)
-    return profiles.level_counts_by_host(lines, scan.visible_files(files))
+    return profiles.level_counts_by_host(tables.log_lines(spark, folder), scan.visible_files(files))
 
 
 def daily_level_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Level records per UTC arrival date of their file and level."""
     files = tables.log_files(spark, folder)
-    lines = scan.visible_lines(tables.log_lines(spark, folder), files)
-    return profiles.daily_level_counts(lines, scan.visible_files(files))
+    return profiles.daily_level_counts(tables.log_lines(spark, folder), scan.visible_files(files))
 
 
 def error_share_by_interval(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,13 +23,15 @@ def _integer(field: Column, type_name: str) -> Column:
     return F.when(field.rlike(_SIGNED_INTEGER), field.try_cast(type_name))
 
 
-def parse_count_line(line: Column, kind: Column) -> Column:
+def parse_count_line(line: Column, kind: Column, count_type: str = "int") -> Column:
     """Struct (accepted, bucket, level, match_count) of one saved count line.
 
     The line is trimmed of spaces and tabs and split at runs of them. A
     ``by_level`` line needs exactly three fields (bucket, level, count), an
     ``errors`` line exactly two (bucket, count). The bucket is a signed 64-bit
-    integer, the count a signed 32-bit one; negative values are kept.
+    integer, the count a signed 32-bit one by default, as older saved files
+    have it; negative values are kept. Counts this library saved itself are
+    read with ``count_type="long"``, since they do not wrap.
     """
     fields = F.split(F.regexp_replace(line, r"^[ \t]+|[ \t]+\z", ""), r"[ \t]+")
     size = F.size(fields)
@@ -38,7 +40,7 @@ def parse_count_line(line: Column, kind: Column) -> Column:
     bucket = _integer(F.get(fields, 0), "long")
     level = F.when(is_by_level, F.get(fields, 1))
     count_field = F.when(is_by_level, F.get(fields, 2)).otherwise(F.get(fields, 1))
-    count = _integer(count_field, "int").cast("long")
+    count = _integer(count_field, count_type).cast("long")
     shaped = (is_by_level & (size == 3)) | (is_errors & (size == 2))
     accepted = F.coalesce(shaped & bucket.isNotNull() & count.isNotNull(), F.lit(False))
     return F.struct(
@@ -64,11 +66,11 @@ def save_counts(counts: DataFrame, path: str) -> None:
 
 
 def read_counts(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """Read saved counts of one kind back as typed rows: bucket, [level,] match_count.
+    """Read counts saved by ``save_counts`` back as typed rows: bucket, [level,] match_count.
 
     Lines that cannot be read back are left out.
     """
-    parsed = spark.read.text(path).select(parse_count_line(F.col("value"), F.lit(kind)).alias("c"))
+    parsed = spark.read.text(path).select(parse_count_line(F.col("value"), F.lit(kind), "long").alias("c"))
     kept = parsed.where("c.accepted")
     if kind == BY_LEVEL:
         return kept.select("c.bucket", "c.level", "c.match_count")

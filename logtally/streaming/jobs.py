@@ -2,7 +2,7 @@
 
 Log files land in a directory as they arrive; each landed file holds the rows
 of whole log files (line_id, file_id, line_no, line, path). The file source
-picks up new files in arrival order, a few per micro-batch, and records its
+picks up new files in arrival order, however old they are, and records its
 progress in the checkpoint folder, so a stopped job restarts where it left off
 without losing or counting a file twice.
 
@@ -26,21 +26,26 @@ from logtally.plans import reports, structure
 from logtally.sources import scan, sinks
 
 LANDED_SCHEMA = "line_id bigint, file_id bigint, line_no bigint, line string, path string"
-DEFAULT_FILES_PER_BATCH = 4
+# Files are read whatever their age: the source would else pass over those
+# modified a week before the newest one.
+MAX_FILE_AGE = "36500d"
 
 
 def read_landed_lines(
     spark: SparkSession,
     landing_dir: str,
-    files_per_batch: int = DEFAULT_FILES_PER_BATCH,
+    files_per_batch: int | None = None,
     input_dir: str = scan.DEFAULT_INPUT_DIR,
 ) -> DataFrame:
-    """Stream of the lines of visible log files as their landed files arrive."""
-    stream = (
-        spark.readStream.schema(LANDED_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-    )
+    """Stream of the lines of visible log files as their landed files arrive.
+
+    A micro-batch takes all files that have landed, unless ``files_per_batch``
+    limits it.
+    """
+    reader = spark.readStream.schema(LANDED_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(landing_dir)
     return stream.where(scan.visible_path(F.col("path"), input_dir))
 
 
@@ -65,7 +70,7 @@ def start_level_counts(
     spark: SparkSession, landing_dir: str, checkpoint_dir: str, result_dir: str, **options
 ) -> StreamingQuery:
     """Keep per-level message counts of all landed lines in ``result_dir``."""
-    lines = read_landed_lines(spark, landing_dir, options.pop("files_per_batch", DEFAULT_FILES_PER_BATCH))
+    lines = read_landed_lines(spark, landing_dir, options.pop("files_per_batch", None))
     counts = reports.level_counts(lines)
     return _run(counts, checkpoint_dir, lambda batch: sinks.write_table(batch, result_dir), **options)
 
@@ -79,7 +84,7 @@ def start_longest_match_by_level(
     **options,
 ) -> StreamingQuery:
     """Keep the longest matching message length per level in ``result_dir``."""
-    lines = read_landed_lines(spark, landing_dir, options.pop("files_per_batch", DEFAULT_FILES_PER_BATCH))
+    lines = read_landed_lines(spark, landing_dir, options.pop("files_per_batch", None))
     longest = reports.longest_match_by_level(lines, pattern)
     return _run(longest, checkpoint_dir, lambda batch: sinks.write_table(batch, result_dir), **options)
 
@@ -100,7 +105,7 @@ def start_pattern_distribution(
     append-only file sink with its own checkpoint) and never fail the stream.
     Returns both streaming queries.
     """
-    per_batch = options.pop("files_per_batch", DEFAULT_FILES_PER_BATCH)
+    per_batch = options.pop("files_per_batch", None)
     lines = read_landed_lines(spark, landing_dir, per_batch)
     counts = reports.bucket_level_counts(lines, pattern, interval_seconds, buckets.SKIP).drop("saved_line")
 
@@ -108,7 +113,7 @@ def start_pattern_distribution(
         sinks.write_table(reports.label_bucket_levels(batch, interval_seconds), result_dir)
 
     counting = _run(counts, f"{checkpoint_dir}/counts", publish, **options)
-    bad = buckets.bad_time_records(reports.matching_timed_records(read_landed_lines(spark, landing_dir, per_batch)))
+    bad = buckets.bad_time_records(reports.matching_timed_records(read_landed_lines(spark, landing_dir, per_batch), pattern))
     quarantine = _append_files(
         bad.select("line_id", "file_id", "line_no", "time_text", "line"),
         f"{checkpoint_dir}/quarantine",
@@ -131,7 +136,7 @@ def start_error_intervals(
 
     The result is written as one file in rank order after every batch.
     """
-    lines = read_landed_lines(spark, landing_dir, options.pop("files_per_batch", DEFAULT_FILES_PER_BATCH))
+    lines = read_landed_lines(spark, landing_dir, options.pop("files_per_batch", None))
     counts = reports.error_bucket_counts(lines, pattern, interval_seconds, buckets.SKIP).drop("saved_line")
 
     def publish(batch: DataFrame) -> None:
@@ -165,7 +170,7 @@ def start_ingest_log_lines(
     each batch's files in its log, so a replayed batch never duplicates rows;
     read the table with ``spark.read.parquet(table_dir)``.
     """
-    lines = read_landed_lines(spark, landing_dir, options.pop("files_per_batch", DEFAULT_FILES_PER_BATCH))
+    lines = read_landed_lines(spark, landing_dir, options.pop("files_per_batch", None))
     first_seen = lines.dropDuplicates(["line_id"])
     table = structure.structure_lines(first_seen, pattern)
     return _append_files(table, checkpoint_dir, table_dir, options.get("available_now", True))

@@ -48,3 +48,16 @@ def test_save_and_read_back(spark, scratch):
     saved.save_counts(with_text, scratch)
     back = saved.read_counts(spark, scratch, saved.BY_LEVEL)
     assert sorted(map(tuple, back.collect())) == [(-2, "ERROR", 1), (5, "INFO", 3)]
+
+
+def test_counts_beyond_32_bits_survive_saving_but_not_older_files(spark, scratch):
+    big = 3_000_000_000
+    counts = spark.createDataFrame([(1, "INFO", big), (2, "WARN", 7)], "bucket long, level string, match_count long")
+    text = saved.count_line_text(F.col("bucket"), F.col("match_count"), F.col("level"))
+    saved.save_counts(counts.withColumn("saved_line", text), scratch)
+    assert {tuple(r) for r in saved.read_counts(spark, scratch, saved.BY_LEVEL).collect()} == {(1, "INFO", big), (2, "WARN", 7)}
+    errors = counts.withColumn("saved_line", saved.count_line_text(F.col("bucket"), F.col("match_count")))
+    saved.save_counts(errors, scratch + "/errors")
+    assert {tuple(r) for r in saved.read_counts(spark, scratch + "/errors", saved.ERRORS).collect()} == {(1, big), (2, 7)}
+    older = spark.read.text(scratch).select(saved.parse_count_line(F.col("value"), F.lit(saved.BY_LEVEL)).alias("c"))
+    assert sorted(r.c.accepted for r in older.collect()) == [False, True]

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import time
+
 from logtally.operators import buckets
 from logtally.plans import reports, structure
 from logtally.streaming import jobs
@@ -58,3 +61,27 @@ def test_streams_equal_batch_after_restart(spark, scratch):
 
     ranked = reports.error_intervals(visible, on_bad_time=buckets.SKIP)
     assert sorted(map(tuple, spark.read.parquet(f"{scratch}/r4").collect())) == sorted(map(tuple, ranked.collect()))
+
+
+def test_old_files_and_other_patterns_are_read(spark, scratch):
+    # Made-up lines; one file was last modified ten days before the others.
+    lines = ["10:00:00.000 [main] INFO a - one zebra", "yesterday [main] INFO a - two zebra", "11:00:00.000 [x] WARN a - three"]
+    landing = f"{scratch}/landing"
+    for i, line in enumerate(lines):
+        rows = [(i, 1, i, line, "/logs/input/f.log")]
+        spark.createDataFrame(rows, jobs.LANDED_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        if i == 0:
+            long_ago = time.time() - 10 * 86400
+            for name in os.listdir(landing):
+                os.utime(f"{landing}/{name}", (long_ago, long_ago))
+    jobs.run_to_end(jobs.start_level_counts(spark, landing, f"{scratch}/c1", f"{scratch}/r1"))
+    assert {tuple(r) for r in spark.read.parquet(f"{scratch}/r1").collect()} == {("INFO", 2), ("WARN", 1)}
+    jobs.run_to_end(
+        jobs.start_pattern_distribution(spark, landing, f"{scratch}/c2", f"{scratch}/r2", f"{scratch}/q2", pattern="zebra")
+    )
+    assert [r.match_count for r in spark.read.parquet(f"{scratch}/r2").collect()] == [1]
+    assert [r.time_text for r in spark.read.parquet(f"{scratch}/q2").collect()] == ["yesterday"]
+    jobs.run_to_end(
+        jobs.start_longest_match_by_level(spark, landing, f"{scratch}/c3", f"{scratch}/r3", pattern="zebra|three")
+    )
+    assert {tuple(r) for r in spark.read.parquet(f"{scratch}/r3").collect()} == {("INFO", 9), ("WARN", 5)}
