@@ -200,8 +200,11 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Per text (its key: a hash of doc_id and text) the spans that repeated strings of ``length`` bytes cover."""
     keyed = docs.select(_text_key().alias("key"), "text")
     runs = keyed.mapInArrow(_runs_of(length), _RUNS)
-    repeated = runs.groupBy("anchor").count().where("count > 1").select("anchor")
-    runs = storage.saved(runs.join(repeated, "anchor"), "suffix_runs")
+    # Saved, so that in the join after it the rows of one anchor can be split over tasks.
+    repeated = storage.saved(
+        runs.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated_anchors"
+    )
+    runs = storage.saved(storage.joined(runs, repeated, "anchor"), "suffix_runs")
 
     around = storage.saved(
         runs.groupBy("anchor", "around").agg(
