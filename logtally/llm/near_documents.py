@@ -14,7 +14,7 @@ shingles. Only candidates which that leaves in different components are paired.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,9 @@ _COUNTERS = 1 << 20
 _COUNTER_BLOCK = 1 << 14
 # Sets whose sizes differ by less than this factor are of one length class.
 _LENGTH_STEP = 1.01
+PREFIXES = "key long, node long, size int, need int, prefix array<long>, serves array<byte>"
+# Takes texts lying one after another and gives (text, token) pairs in order, each once.
+Tokens = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 # Bytes kept of each shingle's hash in stored sets.
 _KEPT = 6
 
@@ -68,12 +71,15 @@ def _counter(hashes: np.ndarray) -> np.ndarray:
     return (hashes % np.uint64(_COUNTERS)).astype(np.int64)
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(_COUNTERS, dtype=np.int64)
-    for batch in batches:
-        for _, _, data, offsets in text_chunks(batch.column(0)):
-            counts += np.bincount(_counter(shingles(data, offsets)[1]), minlength=_COUNTERS)
-    yield from _count_rows(dict(enumerate(counts.reshape(-1, _COUNTER_BLOCK))))
+def _counted(tokens: Tokens):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(_COUNTERS, dtype=np.int64)
+        for batch in batches:
+            for _, _, data, offsets in text_chunks(batch.column(0)):
+                np.add.at(counts, _counter(tokens(data, offsets)[1]), 1)
+        yield from _count_rows(dict(enumerate(counts.reshape(-1, _COUNTER_BLOCK))))
+
+    return run
 
 
 def _count_rows(blocks: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -102,23 +108,23 @@ def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from _count_rows(sums)
 
 
-def shingle_counts(texts: DataFrame) -> np.ndarray:
-    """How often the shingles of each counter occur in all texts; of one size whatever the corpus."""
+def token_counts(texts: DataFrame, tokens: Tokens) -> np.ndarray:
+    """How often the tokens of each counter occur in all texts; of one size whatever the corpus."""
     schema = "block int, width int, counts binary"
-    blocks = texts.mapInArrow(_counted, schema).repartition("block").mapInArrow(_summed, schema).collect()
+    blocks = texts.mapInArrow(_counted(tokens), schema).repartition("block").mapInArrow(_summed, schema).collect()
     counts = np.zeros((_COUNTERS // _COUNTER_BLOCK, _COUNTER_BLOCK), dtype=np.int64)
     for row in blocks:
         counts[row.block] = _unpacked(row.width, row["counts"])
     return np.minimum(counts.ravel(), 2**32 - 1).astype(np.uint32)
 
 
-def _prefixes(counts: np.ndarray):
+def prefixes(counts: np.ndarray, tokens: Tokens):
     """Per text its set (node, size, need) and prefix: shingles, each with the matches it serves from."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, data, offsets in text_chunks(batch.column(1)):
-                texts, hashes = shingles(data, offsets)
+                texts, hashes = tokens(data, offsets)
                 n = end - row
                 sizes = np.bincount(texts, minlength=n)
                 cuts = np.r_[0, np.cumsum(sizes)]
@@ -164,16 +170,17 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             last = batch.slice(batch.num_rows - 1)
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row, end, data, offsets in text_chunks(batch.column(1)):
-            texts, hashes = shingles(data, offsets)
-            cuts = np.searchsorted(texts, np.arange(end - row + 1)) * _KEPT
-            kept = hashes.view(np.uint8).reshape(-1, 8)[:, 8 - _KEPT :].tobytes()
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(row, end - row), pa.array([kept[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())],
-                ["node", "members"],
-            )
+def _sets(tokens: Tokens):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, end, data, offsets in text_chunks(batch.column(1)):
+                texts, hashes = tokens(data, offsets)
+                cuts = np.searchsorted(texts, np.arange(end - row + 1)) * _KEPT
+                kept = hashes.view(np.uint8).reshape(-1, 8)[:, 8 - _KEPT :].tobytes()
+                packed = pa.array([kept[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row), packed], ["node", "members"])
+
+    return run
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,17 +199,32 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
 
+def shared_entries(sets: DataFrame) -> DataFrame:
+    """The prefix tokens that several sets have: shingle, node, serves (the matches from which it counts)."""
+    entries = sets.select("node", F.explode(F.arrays_zip("prefix", "serves")).alias("at")).select(
+        F.col("at.prefix").alias("shingle"), (F.col("node") + F.col("at.serves") - 1).alias("entry")
+    )
+    shared = entries.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(_shared, "shingle long, entry long")
+    entry = F.col("entry")
+    return storage.saved(shared.distinct(), "shared_tokens").select(
+        "shingle", entry.bitwiseAND(F.lit(~3)).alias("node"), (entry.bitwiseAND(F.lit(3)) + 1).alias("serves")
+    )
+
+
 def _text_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def _links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of sets that are similar enough, by their whole sets."""
+def similar_pairs(texts: DataFrame, nodes: DataFrame, pairs: DataFrame, tokens: Tokens) -> DataFrame:
+    """The pairs (a, b) of sets that are similar enough, by their whole sets.
+
+    ``texts`` has key and text, ``nodes`` the key of a text that has each set.
+    """
     pairs = storage.saved(pairs, "candidate_pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("key", "node")
-    texts = storage.joined(docs.select(_text_key().alias("key"), "text"), storage.saved(wanted, "candidate_texts"), "key")
+    texts = storage.joined(texts, storage.saved(wanted, "candidate_texts"), "key")
     sets = storage.saved(
-        texts.select("node", "text").mapInArrow(_sets, "node long, members binary").dropDuplicates(["node"]), "shingle_sets"
+        texts.select("node", "text").mapInArrow(_sets(tokens), "node long, members binary").dropDuplicates(["node"]), "shingle_sets"
     )
     one = sets.select(F.col("node").alias("a"), F.col("members").alias("one"))
     other = sets.select(F.col("node").alias("b"), F.col("members").alias("other"))
@@ -223,27 +245,15 @@ def near_groups(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("text")
     keyed = docs.select(_text_key().alias("key"), "text")
-    counts = shingle_counts(texts)
-    prefixes = keyed.mapInArrow(
-        _prefixes(counts), "key long, node long, size int, need int, prefix array<long>, serves array<byte>"
-    )
-    found = prefixes.select(
-        "key", "node", "size", "need", F.explode(F.arrays_zip("prefix", "serves")).alias("at")
-    ).select(F.col("at.prefix").alias("shingle"), (F.col("node") + F.col("at.serves") - 1).alias("entry"))
-    shared = storage.saved(
-        found.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(_shared, "shingle long, entry long").distinct(),
-        "shared_shingles",
-    )
-    members = storage.saved(prefixes.select("key", "node", "size", "need"), "document_sets")
+    counts = token_counts(texts, shingles)
+    sets = keyed.mapInArrow(prefixes(counts, shingles), PREFIXES)
+    shared = shared_entries(sets)
+    members = storage.saved(sets.select("key", "node", "size", "need"), "document_sets")
     nodes = storage.saved(
         members.where("size > 0").groupBy("node").agg(F.min("key").alias("key"), F.min("size").alias("size"), F.min("need").alias("need")),
         "distinct_sets",
     )
-    postings = storage.saved(
-        shared.select("shingle", F.col("entry").bitwiseAND(F.lit(~3)).alias("node"), (F.col("entry").bitwiseAND(F.lit(3)) + 1).alias("serves"))
-        .join(nodes.select("node", "size", "need"), "node"),
-        "prefix_postings",
-    )
+    postings = storage.saved(shared.join(nodes.select("node", "size", "need"), "node"), "prefix_postings")
 
     # The document with most shared shingles stands for each shingle it has.
     weights = postings.groupBy("node").agg(F.count("*").alias("weight"))
@@ -252,13 +262,14 @@ def near_groups(docs: DataFrame) -> DataFrame:
     )
     met = (
         postings.join(pivots, "shingle")
-        .where(_lengths_fit(F.col("size"), F.col("pivot.size")) & (F.col("node") != F.col("pivot.node")))
+        .where(lengths_fit(F.col("size"), F.col("pivot.size")) & (F.col("node") != F.col("pivot.node")))
         .groupBy(F.col("node").alias("a"), F.col("pivot.node").alias("b"))
         .agg(F.count("*").alias("shared"))
         .where(F.col("shared") >= MOST_NEEDED)
     )
     nearest = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("shared"), "b"))
-    first = _links(docs, nodes, met.withColumn("rank", nearest).where(F.col("rank") <= PIVOTS).select("a", "b"))
+    closest = met.withColumn("rank", nearest).where(F.col("rank") <= PIVOTS).select("a", "b")
+    first = similar_pairs(keyed, nodes, closest, shingles)
     roots = storage.saved(components(first), "first_components")
 
     placed = storage.saved(
@@ -267,7 +278,7 @@ def near_groups(docs: DataFrame) -> DataFrame:
         .withColumn("length", F.floor(F.log("size") / math.log(_LENGTH_STEP))),
         "placed_postings",
     )
-    hopeful = placed.join(storage.saved(_chances(placed), "chances"), "node")
+    hopeful = placed.join(storage.saved(chances(placed), "chances"), "node")
     one, other = hopeful.alias("one"), hopeful.alias("other")
     need = F.greatest("one.need", "other.need")
     left = (
@@ -278,17 +289,17 @@ def near_groups(docs: DataFrame) -> DataFrame:
             & (F.col("one.partner") == F.col("other.length")),
         )
         .where("one.root < other.root")
-        .where(_lengths_fit(F.col("one.size"), F.col("other.size")))
+        .where(lengths_fit(F.col("one.size"), F.col("other.size")))
         .where((F.col("one.serves") <= need) & (F.col("other.serves") <= need))
         .groupBy(F.col("one.node").alias("a"), F.col("other.node").alias("b"))
         .agg(
             F.count("*").alias("shared"),
-            F.first(_prefix_share(F.col("one.size"), F.col("other.size"), F.greatest("one.size", "other.size"), need)).alias("least"),
+            F.first(prefix_share(F.col("one.size"), F.col("other.size"), F.greatest("one.size", "other.size"), need)).alias("least"),
         )
         .where("shared >= least")
         .select("a", "b")
     )
-    roots = storage.saved(components(first.union(_links(docs, nodes, left))), "document_components")
+    roots = storage.saved(components(first.union(similar_pairs(keyed, nodes, left, shingles))), "document_components")
 
     ids = storage.saved(docs.select(_text_key().alias("key"), "doc_id"), "document_keys")
     placed = ids.join(members.distinct(), "key").join(roots, "node", "left")
@@ -302,7 +313,7 @@ def near_groups(docs: DataFrame) -> DataFrame:
     )
 
 
-def _prefix_share(one: Column, other: Column, longer: Column, need: Column | int) -> Column:
+def prefix_share(one: Column, other: Column, longer: Column, need: Column | int) -> Column:
     """Shingles that the prefixes of two sets of these sizes share, if the sets are similar enough.
 
     That is what the sets must share less what can lie behind the prefix, which
@@ -312,7 +323,7 @@ def _prefix_share(one: Column, other: Column, longer: Column, need: Column | int
     return F.greatest(F.lit(1), F.ceil((one + other) * PERCENT / (100 + PERCENT)) - behind)
 
 
-def _chances(placed: DataFrame) -> DataFrame:
+def chances(placed: DataFrame) -> DataFrame:
     """Which lengths a set could still find a partner of: node, partner (a class of lengths).
 
     Counts the set's prefix shingles that sets of that length in other
@@ -325,7 +336,7 @@ def _chances(placed: DataFrame) -> DataFrame:
     )
     size = F.col("size")
     fits = (100 * F.col("longest") >= PERCENT * size) & (100 * size >= PERCENT * F.col("shortest"))
-    most = _prefix_share(size, F.col("shortest"), F.greatest(size, F.col("longest")), MOST_NEEDED)
+    most = prefix_share(size, F.col("shortest"), F.greatest(size, F.col("longest")), MOST_NEEDED)
     return (
         placed.join(present, "shingle")
         .where(fits & ((F.col("low") != F.col("root")) | (F.col("high") != F.col("root"))))
@@ -336,7 +347,7 @@ def _chances(placed: DataFrame) -> DataFrame:
     )
 
 
-def _lengths_fit(one: Column, other: Column) -> Column:
+def lengths_fit(one: Column, other: Column) -> Column:
     return 100 * F.least(one, other) >= PERCENT * F.greatest(one, other)
 
 

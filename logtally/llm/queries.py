@@ -9,7 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.llm import decontamination, licenses, mixing, near_documents, products, quality, repeated_spans, sharding, storage, url_rules
+from logtally.llm import (
+    decontamination,
+    licenses,
+    mixing,
+    near_documents,
+    near_lines,
+    products,
+    quality,
+    repeated_spans,
+    sharding,
+    storage,
+    url_rules,
+)
 from logtally.llm.words import spaced_word_count
 
 SHARDS = 24
@@ -90,3 +102,9 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per document the group of near duplicates it belongs to, named by its least id."""
     return near_documents.near_groups(storage.documents(spark, folder))
+
+
+def near_line_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document how many lines nearly repeat earlier ones, and a checksum of the rest."""
+    kept = near_lines.without_near_lines(storage.documents(spark, folder))
+    return kept.select("doc_id", "n_lines", "n_removed", F.sha2(F.coalesce("kept", F.lit("")), 256).alias("kept_sha256"))
