@@ -255,9 +255,11 @@ def near_groups(docs: DataFrame) -> DataFrame:
     )
     postings = storage.saved(shared.join(nodes.select("node", "size", "need"), "node"), "prefix_postings")
 
-    # The document with most shared shingles stands for each shingle it has.
+    # Of documents of like length, the one with most shared shingles stands for each shingle it has:
+    # the original of edited copies, rather than a long document that quotes it.
     weights = postings.groupBy("node").agg(F.count("*").alias("weight"))
-    pivots = postings.join(weights, "node").groupBy("shingle").agg(
+    like = F.floor(F.log("size") / math.log(100 / PERCENT))
+    pivots = postings.join(weights, "node").groupBy("shingle", like.alias("like")).agg(
         F.max_by(F.struct("node", "size"), F.struct("weight", "node")).alias("pivot")
     )
     met = (

@@ -59,7 +59,11 @@ def _repeating(nodes: DataFrame, texts: DataFrame, postings: DataFrame) -> DataF
         postings.join(earliest, "shingle")
         .where((F.col("early.first") < F.col("first")) & join.lengths_fit(F.col("size"), F.col("early.size")))
         .groupBy(F.col("node").alias("a"), F.col("early.node").alias("b"))
-        .agg(F.count("*").alias("shared"))
+        .agg(F.count("*").alias("shared"), F.first("size").alias("one"), F.first("early.size").alias("other"))
+        .where(
+            F.col("shared")
+            >= join.prefix_share(F.col("one"), F.col("other"), F.greatest("one", "other"), join.MOST_NEEDED)
+        )
         .withColumn("rank", F.row_number().over(Window.partitionBy("a").orderBy(F.desc("shared"), "b")))
         .where(F.col("rank") <= FIRST_LOOKS)
     )
