@@ -9,6 +9,11 @@ chosen by what its prefix would cost in candidates.
 Large groups of copies would make all their pairs candidates. So each document
 is first compared with the few others that stand for most of its prefix
 shingles. Only candidates which that leaves in different components are paired.
+
+Many edited copies may just miss the threshold with the document they come
+from, their *home*. Two sets of one home that are similar, though one of them is
+not similar to the home, share shingles that the home lacks. So within a home
+candidates are found by such shingles alone, which few copies have in common.
 """
 
 from __future__ import annotations
@@ -183,20 +188,23 @@ def _sets(tokens: Tokens):
     return run
 
 
-def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def members(packed: bytes) -> np.ndarray:
         wide = np.zeros((len(packed) // _KEPT, 8), dtype=np.uint8)
         wide[:, 8 - _KEPT :] = np.frombuffer(packed, dtype=np.uint8).reshape(-1, _KEPT)
         return wide.view(np.uint64).ravel()
 
     for batch in batches:
-        alike = []
+        alike, common, outside = [], [], []
         for one, other in zip(batch.column(2), batch.column(3), strict=True):
             one, other = members(one.as_py()), members(other.as_py())
             both = np.sort(np.concatenate([one, other]))
             shared = int((both[1:] == both[:-1]).sum())
             alike.append(100 * shared >= PERCENT * (len(one) + len(other) - shared))
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(alike, pa.bool_()))
+            common.append(shared)
+            outside.append(np.setdiff1d(one, other, assume_unique=True).view(np.int64) if 2 * shared > len(one) else None)
+        columns = [pa.array(alike, pa.bool_()), pa.array(common, pa.int32()), pa.array(outside, pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], ["a", "b", "alike", "common", "outside"])
 
 
 def shared_entries(sets: DataFrame) -> DataFrame:
@@ -215,10 +223,13 @@ def _text_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def similar_pairs(texts: DataFrame, nodes: DataFrame, pairs: DataFrame, tokens: Tokens) -> DataFrame:
-    """The pairs (a, b) of sets that are similar enough, by their whole sets.
+def compared_pairs(texts: DataFrame, nodes: DataFrame, pairs: DataFrame, tokens: Tokens) -> DataFrame:
+    """The pairs (a, b) of sets with what their whole sets have in common.
 
-    ``texts`` has key and text, ``nodes`` the key of a text that has each set.
+    ``alike`` says if they are similar enough and ``common`` how many tokens
+    they share. ``outside`` lists the tokens of a that b lacks, if those are
+    less than half. ``texts`` has key and text, ``nodes`` the key of a text that
+    has each set.
     """
     pairs = storage.saved(pairs, "candidate_pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("key", "node")
@@ -228,8 +239,54 @@ def similar_pairs(texts: DataFrame, nodes: DataFrame, pairs: DataFrame, tokens:
     )
     one = sets.select(F.col("node").alias("a"), F.col("members").alias("one"))
     other = sets.select(F.col("node").alias("b"), F.col("members").alias("other"))
+    return pairs.join(other, "b").join(one, "a").select("a", "b", "one", "other").mapInArrow(
+        _compared, "a long, b long, alike boolean, common int, outside array<long>"
+    )
+
+
+def similar_pairs(texts: DataFrame, nodes: DataFrame, pairs: DataFrame, tokens: Tokens) -> DataFrame:
+    """Those of the pairs (a, b) of sets that are similar enough, by their whole sets."""
+    return storage.saved(compared_pairs(texts, nodes, pairs, tokens).where("alike").select("a", "b"), "similar_pairs")
+
+
+def homes_of(looks: DataFrame) -> DataFrame:
+    """Per set its home: node, home, common, outside.
+
+    Of the sets that hold over half of it, that is the one which does so for most others.
+    """
+    held = looks.where("outside is not null")
+    votes = storage.saved(held.groupBy("b").agg(F.count("*").alias("votes")), "home_votes")
     return storage.saved(
-        pairs.join(other, "b").join(one, "a").select("a", "b", "one", "other").mapInArrow(_verified, "a long, b long"), "similar_pairs"
+        storage.joined(held, votes, "b")
+        .groupBy(F.col("a").alias("node"))
+        .agg(F.max_by(F.struct(F.col("b").alias("home"), "common", "outside"), F.struct("votes", "b")).alias("at"))
+        .select("node", "at.*"),
+        "homes",
+    )
+
+
+def enough_common(common: Column, one: Column, other: Column) -> Column:
+    """Whether two sets of these sizes are similar if they share ``common`` tokens."""
+    return (100 + PERCENT) * common >= PERCENT * (one + other)
+
+
+def pairs_outside_home(homes: DataFrame, roots: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pairs (a, b) of one home, in different components, that can be similar by what the home lacks."""
+    strays = storage.saved(
+        storage.joined(homes.join(nodes.select("node", "size"), "node"), roots, "node", "left").select(
+            "node", "home", "common", "size", F.coalesce("root", "node").alias("root"), F.explode("outside").alias("shingle")
+        ),
+        "shingles_outside_home",
+    )
+    one, other = strays.alias("one"), strays.alias("other")
+    inside = F.least("one.common", "other.common")
+    return (
+        one.join(other, (F.col("one.home") == F.col("other.home")) & (F.col("one.shingle") == F.col("other.shingle")))
+        .where("one.root < other.root")
+        .groupBy(F.col("one.node").alias("a"), F.col("other.node").alias("b"))
+        .agg(F.count("*").alias("shared"), F.first(inside).alias("inside"), F.first("one.size").alias("one"), F.first("other.size").alias("other"))
+        .where(enough_common(F.col("shared") + F.col("inside"), F.col("one"), F.col("other")))
+        .select("a", "b")
     )
 
 
@@ -271,12 +328,16 @@ def near_groups(docs: DataFrame) -> DataFrame:
     )
     nearest = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("shared"), "b"))
     closest = met.withColumn("rank", nearest).where(F.col("rank") <= PIVOTS).select("a", "b")
-    first = similar_pairs(keyed, nodes, closest, shingles)
+    looks = storage.saved(compared_pairs(keyed, nodes, closest, shingles), "first_looks")
+    first = looks.where("alike").select("a", "b")
     roots = storage.saved(components(first), "first_components")
+    homes = homes_of(looks)
 
     placed = storage.saved(
-        storage.joined(postings, roots, "node", "left")
+        storage.joined(storage.joined(postings, roots, "node", "left"), homes.drop("outside"), "node", "left")
         .withColumn("root", F.coalesce("root", "node"))
+        .withColumn("home", F.coalesce("home", "node"))
+        .withColumn("common", F.coalesce("common", "size"))
         .withColumn("length", F.floor(F.log("size") / math.log(_LENGTH_STEP))),
         "placed_postings",
     )
@@ -293,6 +354,10 @@ def near_groups(docs: DataFrame) -> DataFrame:
         .where("one.root < other.root")
         .where(lengths_fit(F.col("one.size"), F.col("other.size")))
         .where((F.col("one.serves") <= need) & (F.col("other.serves") <= need))
+        .where(
+            (F.col("one.home") != F.col("other.home"))
+            | enough_common(F.least("one.common", "other.common"), F.col("one.size"), F.col("other.size"))
+        )
         .groupBy(F.col("one.node").alias("a"), F.col("other.node").alias("b"))
         .agg(
             F.count("*").alias("shared"),
@@ -300,6 +365,8 @@ def near_groups(docs: DataFrame) -> DataFrame:
         )
         .where("shared >= least")
         .select("a", "b")
+        .union(pairs_outside_home(homes, roots, nodes))
+        .distinct()
     )
     roots = storage.saved(components(first.union(similar_pairs(keyed, nodes, left, shingles))), "document_components")
 
@@ -330,18 +397,21 @@ def chances(placed: DataFrame) -> DataFrame:
 
     Counts the set's prefix shingles that sets of that length in other
     components have at all. Where these are too few for the best case, no pair
-    has to be looked at; this spares the many edited copies that just miss the
-    threshold from being paired with their whole group.
+    has to be looked at. Sets of the same home count only if they are so short
+    that what the home has in common with both can make them similar.
     """
     present = placed.groupBy("shingle", F.col("length").alias("partner")).agg(
-        F.min("root").alias("low"), F.max("root").alias("high"), F.min("size").alias("shortest"), F.max("size").alias("longest")
+        F.min("root").alias("low"), F.max("root").alias("high"), F.min("size").alias("shortest"), F.max("size").alias("longest"),
+        F.min("home").alias("low_home"), F.max("home").alias("high_home"),
     )
     size = F.col("size")
     fits = (100 * F.col("longest") >= PERCENT * size) & (100 * size >= PERCENT * F.col("shortest"))
+    elsewhere = (F.col("low_home") != F.col("home")) | (F.col("high_home") != F.col("home"))
     most = prefix_share(size, F.col("shortest"), F.greatest(size, F.col("longest")), MOST_NEEDED)
     return (
         placed.join(present, "shingle")
         .where(fits & ((F.col("low") != F.col("root")) | (F.col("high") != F.col("root"))))
+        .where(elsewhere | enough_common(F.col("common"), size, F.col("shortest")))
         .groupBy("node", "size", "partner")
         .agg(F.count("*").alias("shared"), F.min("shortest").alias("shortest"), F.max("longest").alias("longest"))
         .where(F.col("shared") >= most)

@@ -74,7 +74,9 @@ def _repeating(nodes: DataFrame, texts: DataFrame, postings: DataFrame) -> DataF
     placed = storage.saved(
         placed.withColumn("settled", F.coalesce("settled", F.lit(False)))
         .withColumn("length", F.floor(F.log("size") / np.log(1.01)))
-        .withColumn("root", F.col("node")),
+        .withColumn("root", F.col("node"))
+        .withColumn("home", F.col("node"))
+        .withColumn("common", F.col("size")),
         "placed_lines",
     )
     hopeful = placed.join(storage.saved(join.chances(placed), "line_chances"), "node")

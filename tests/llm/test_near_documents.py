@@ -54,6 +54,22 @@ def test_matches_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(expected))
 
 
+def test_copies_that_miss_their_original(spark):
+    rng = random.Random(5)
+    original = corpora.sentence(rng, 100, 5000)
+    texts = [original] * 3 + [edited(rng, original, rng.randrange(1, 7)) for _ in range(150)]
+    for _ in range(12):  # copies of a copy, alike among themselves by what the original lacks
+        middle = edited(rng, original, rng.randrange(3, 6))
+        texts += [edited(rng, middle, rng.randrange(3)) for _ in range(5)]
+        texts.append(" ".join(middle.split(" ")[: rng.randrange(75, 100)]))
+    rng.shuffle(texts)
+    sets = [shingles(t) for t in texts]
+    expected = least_reachable(sets, alike)
+    assert 5 < len(set(expected)) < len(texts) - 50
+    rows = near_documents.near_groups(corpora.documents(spark, texts)).collect()
+    assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(expected))
+
+
 def test_chains_connect(spark):
     rng = random.Random(1)
     order = rng.sample(range(1000), 200)
