@@ -41,13 +41,15 @@ def ms_of_day(time_text: Column) -> Column:
     return F.when(clock != "", total)
 
 
-def floor_div(value: Column, divisor: int) -> Column:
-    """Exact floor division of a long column by a positive integer constant."""
-    if divisor < 1:
-        raise ValueError("divisor must be positive")
-    rest = F.pmod(value, F.lit(divisor).cast("long"))
-    # value - rest is a multiple of divisor, so the quotient is exact.
-    return ((value - rest) / divisor).cast("long")
+def floor_div(value: Column, divisor: int | Column) -> Column:
+    """Exact floor division of a long column by a positive integer constant or column."""
+    if not isinstance(divisor, Column):
+        if divisor < 1:
+            raise ValueError("divisor must be positive")
+        divisor = F.lit(divisor)
+    divisor = divisor.cast("long")
+    # ``div`` divides whole numbers as such, rounding towards zero.
+    return F.call_function("div", value - F.pmod(value, divisor), divisor)
 
 
 def bucket_of(ms: Column, interval_seconds: int) -> Column:
@@ -86,5 +88,4 @@ def check_interval(interval_seconds) -> int:
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
     micros = F.unix_micros(ts)
-    day = 86_400_000_000
-    return F.date_from_unix_date(((micros - F.pmod(micros, F.lit(day))) / day).cast("int"))
+    return F.date_from_unix_date(floor_div(micros, 86_400_000_000).cast("int"))

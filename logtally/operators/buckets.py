@@ -1,8 +1,7 @@
 """Time of day and interval columns for timed records, and bad-time handling.
 
 A record's time may not parse (a line that starts with a date, for one). The
-reports either fail on such a record, as the original reports did, or set it
-aside in a quarantine.
+reports either fail on such a record or set it aside in a quarantine.
 """
 
 from __future__ import annotations

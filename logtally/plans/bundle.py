@@ -41,7 +41,8 @@ def bundle_rows(lines: DataFrame, pattern: str, interval_seconds: int) -> DataFr
     """Rows of all four reports: report, bucket, level, match_count, max_length."""
     clock.check_interval(interval_seconds)
     line = F.col("line")
-    parsed = lines.select(
+    # No grammar parses a line without "- ", as blank and trace lines are.
+    parsed = lines.where(line.contains("- ")).select(
         g.group(line, g.LEVEL_LINE, 1).alias("lv"),
         g.message_group(line, g.LEVEL_LINE, 2).alias("lv_msg"),
         g.group(line, g.TIMED_LINE, 2).alias("tm"),

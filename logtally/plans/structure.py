@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from logtally.functions import clock
 from logtally.functions import grammar as g
+from logtally.functions.evaluation import computed_once
 from logtally.functions.text import utf16_length
 from logtally.operators.dedupe import deduplicate_lines
 from logtally.operators.joins import join_small
@@ -22,22 +23,25 @@ from logtally.operators.joins import join_small
 def structure_lines(lines: DataFrame, pattern: str = g.DEFAULT_PATTERN) -> DataFrame:
     """Parsed readings of each row of ``lines`` (which carry path); no de-duplication."""
     line = F.col("line")
-    level = g.group(line, g.LEVEL_LINE, 1)
-    parsed = level != ""
-    timed_level = g.group(line, g.TIMED_LINE, 2)
-    timed = timed_level != ""
-    message = F.when(parsed, g.message_group(line, g.LEVEL_LINE, 2))
-    time_text = F.when(timed, g.group(line, g.TIMED_LINE, 1))
-    return lines.select(
+    levels = {
+        "level": computed_once(F.nullif(g.group(line, g.LEVEL_LINE, 1), F.lit(""))),
+        "timed_level": computed_once(F.nullif(g.group(line, g.TIMED_LINE, 2), F.lit(""))),
+    }
+    texts = {
+        "message": computed_once(F.when(F.col("level").isNotNull(), g.message_group(line, g.LEVEL_LINE, 2))),
+        "time_text": computed_once(F.when(F.col("timed_level").isNotNull(), g.group(line, g.TIMED_LINE, 1))),
+    }
+    message = F.col("message")
+    return lines.withColumns(levels).withColumns(texts).select(
         "line_id",
         "file_id",
         "path",
         "line_no",
         "line",
-        F.when(parsed, level).alias("level"),
-        message.alias("message"),
-        F.when(timed, timed_level).alias("timed_level"),
-        clock.ms_of_day(time_text).alias("ms_of_day"),
+        "level",
+        "message",
+        "timed_level",
+        clock.ms_of_day(F.col("time_text")).alias("ms_of_day"),
         utf16_length(message).alias("message_length"),
         F.coalesce(g.contains_pattern(message, pattern), F.lit(False)).alias("matches"),
     )

@@ -42,9 +42,7 @@ def interval_sweep(
     expanded = per_second.select(
         F.explode(F.array(*[F.lit(n) for n in intervals])).alias("interval_seconds"), "second", "level", "n"
     )
-    bucket = ((F.col("second") - F.pmod("second", F.col("interval_seconds"))) / F.col("interval_seconds")).cast(
-        "long"
-    )
+    bucket = clock.floor_div(F.col("second"), F.col("interval_seconds"))
     rows = expanded.groupBy("interval_seconds", bucket.alias("bucket"), "level").agg(
         F.sum("n").alias("match_count")
     )
