@@ -311,3 +311,50 @@ ERROR_BURSTS = _with(
     f"{_label('max(bucket) + 1', '2')} AS \"end\", count(*) AS intervals, sum(match_count) AS error_count, "
     "max(match_count) AS peak_count FROM b GROUP BY run"
 )
+
+_RECORDS = "rec AS (SELECT DISTINCT line_id, file_id, level, message FROM lvl)"
+
+MATCHED_STRING_TRACE = (
+    _with(_VISIBLE, _LEVEL_CTE, _RECORDS)
+    + "SELECT matched_text, count(*) AS line_count, count(DISTINCT host) AS host_count, "
+    "count(*) FILTER (level = 'ERROR') AS error_count FROM (SELECT level, file_id, "
+    f"unnest(list_distinct(regexp_extract_all(message, '{_PATTERN}', 0))) AS matched_text FROM rec) "
+    "JOIN log_files USING (file_id) GROUP BY 1"
+)
+
+MESSAGE_TEMPLATES = (
+    _with(_VISIBLE, _LEVEL_CTE, _RECORDS)
+    + "SELECT level, array_to_string(list_transform(list_filter(regexp_split_to_array(message, '[ \\t]+'), "
+    "lambda w: w <> ''), lambda w: CASE WHEN regexp_matches(w, '[0-9]') THEN '#' ELSE w END), ' ') AS template, "
+    "count(*) AS message_count, count(DISTINCT host) AS host_count, min(log_date) AS first_date, "
+    "max(log_date) AS last_date FROM rec JOIN log_files USING (file_id) LEFT JOIN file_dates USING (file_id) "
+    "GROUP BY 1, 2"
+)
+
+MATCHING_ERROR_CONTEXT = (
+    _with(
+        _VISIBLE,
+        _ERROR_CTE,
+        _MATCHED_ERRORS,
+        "p AS (SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY line_no, line_id) AS place "
+        "FROM (SELECT DISTINCT line_id, file_id, line_no, line FROM visible))",
+    )
+    + "SELECT e.line_id AS error_line_id, p.place - e.place AS position, p.file_id, p.line_id, p.line "
+    "FROM p JOIN p e ON p.file_id = e.file_id AND abs(p.place - e.place) <= 5 "
+    "WHERE e.line_id IN (SELECT line_id FROM me)"
+)
+
+DAILY_INTERVAL_BASELINE = (
+    _with(
+        _VISIBLE,
+        _TIMED_CTE,
+        _MATCHED_TIMED,
+        "d AS (SELECT log_date, ms // 300000 AS bucket, level, count(*) AS match_count "
+        "FROM mt JOIN file_dates USING (file_id) WHERE ms IS NOT NULL GROUP BY ALL)",
+        "n AS (SELECT *, (SELECT count(DISTINCT e.log_date) FROM d e WHERE e.log_date BETWEEN d.log_date - 7 "
+        "AND d.log_date - 1) AS baseline_days, (SELECT coalesce(sum(e.match_count), 0) FROM d e WHERE e.bucket = d.bucket "
+        "AND e.level = d.level AND e.log_date BETWEEN d.log_date - 7 AND d.log_date - 1) AS earlier FROM d)",
+    )
+    + f"SELECT log_date, bucket, level, {_label('bucket', '300')} AS interval_start, match_count, baseline_days, "
+    "CASE WHEN baseline_days > 0 THEN earlier / baseline_days END AS baseline FROM n"
+)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from logtally import workspace
 from logtally.operators import buckets, dedupe, parse, traces
-from logtally.plans import bundle, params, profiles, reports, saved, structure, sweeps
+from logtally.plans import bundle, investigations, params, profiles, reports, saved, structure, sweeps
 from logtally.sources import saved_counts as saved_text
 from logtally.sources import scan, sinks, tables
 
@@ -347,3 +347,37 @@ def pattern_distribution_by_host(spark: SparkSession, folder: str) -> DataFrame:
 def error_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of consecutive 2-second intervals with two or more matching ERROR messages."""
     return profiles.error_bursts(_visible(spark, folder))
+
+
+# ---------------------------------------------------------------- investigations
+
+
+def _visible_files(spark: SparkSession, folder: str) -> DataFrame:
+    return scan.visible_files(tables.log_files(spark, folder))
+
+
+def matched_string_trace(spark: SparkSession, folder: str) -> DataFrame:
+    """Every string the default pattern finds, with its lines, hosts and errors."""
+    return investigations.matched_string_trace(tables.log_lines(spark, folder), _visible_files(spark, folder))
+
+
+def message_templates(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages grouped by their text without numbers and ids, per level."""
+    return investigations.message_templates(
+        tables.log_lines(spark, folder), _visible_files(spark, folder), tables.file_dates(spark, folder)
+    )
+
+
+def matching_error_context(spark: SparkSession, folder: str) -> DataFrame:
+    """The five lines before and after each matching ERROR in its file."""
+    lines = tables.log_lines(spark, folder)
+    marks = _write_and_read(spark, investigations.error_marks(lines), "matching_error_context")
+    return investigations.matching_error_context(marks, lines, _visible_files(spark, folder))
+
+
+def daily_interval_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    """Matching messages per day, five-minute interval and level, against the seven days before."""
+    counts = investigations.daily_interval_counts(
+        tables.log_lines(spark, folder), _visible_files(spark, folder), tables.file_dates(spark, folder)
+    )
+    return investigations.against_earlier_days(_write_and_read(spark, counts, "daily_interval_baseline"))

@@ -14,6 +14,7 @@ from logtally.functions.evaluation import computed_once
 
 LOG_LINES = "log_lines"
 LOG_FILES = "log_files"
+FILE_DATES = "file_dates"
 REPORT_PARAMS = "report_params"
 COUNT_RUNS = "count_runs"
 COUNT_LINES = "count_lines"
@@ -52,6 +53,11 @@ def log_files(spark: SparkSession, folder: str) -> DataFrame:
     return load(spark, folder, LOG_FILES)
 
 
+def file_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """The day on which each file's lines were written."""
+    return load(spark, folder, FILE_DATES)
+
+
 def report_params(spark: SparkSession, folder: str) -> DataFrame:
     """Named parameter sets (pattern, interval_seconds) reports can run with."""
     return load(spark, folder, REPORT_PARAMS)

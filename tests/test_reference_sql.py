@@ -9,7 +9,7 @@ import pytest
 
 from logtally.plans import reference_sql, table_jobs
 
-TABLES = ("log_lines", "log_files", "report_params", "count_runs", "count_lines")
+TABLES = ("log_lines", "log_files", "file_dates", "report_params", "count_runs", "count_lines")
 NAMES = sorted(name.lower() for name in dir(reference_sql) if name.isupper() and not name.startswith("_"))
 
 
