@@ -2,7 +2,7 @@
 
 A signature is a regular expression over a text's plain words, joined by single
 spaces. Texts without any of a few stems are passed over; in the others a
-signature only runs if its own keyword occurs. Where detections overlap, one
+signature only runs if its own keywords occur. Where detections overlap, one
 that lies inside another gives way, as does the later rule of two on the same
 words.
 """
@@ -10,118 +10,18 @@ words.
 from __future__ import annotations
 
 import functools
+import json
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.llm import storage
+from logtally.llm.license_rules import Signature, signatures, stems
 from logtally.llm.words import BETWEEN_PLAIN, ascii_lower
 
 
-@dataclass(frozen=True)
-class Signature:
-    """``pattern`` fits whole words; every text it fits contains ``keyword``.
-
-    Detections of a ``phrase`` always count; others give way to those around them.
-    """
-
-    label: str
-    keyword: str
-    pattern: str
-    certainty: float
-    phrase: bool = False
-
-
-PHRASES = (
-    Signature("gpl", "gnu general public license", "gnu general public license", 0.9, True),
-    Signature("apache", "apache license", "apache license", 0.9, True),
-    Signature("cc-by", "cc by", "cc by", 0.7, True),
-    Signature("mit", "mit license", "mit license", 0.9, True),
-)
-
-# Label, keyword, name of the license as a pattern, its versions.
-_FAMILIES = (
-    ("gpl", "general public", r"(?:gnu )?general public licen[sc]e", ("1", "2", "3")),
-    ("lgpl", "general public", r"(?:gnu )?(?:lesser|library) general public licen[sc]e", ("2", "2 1", "3")),
-    ("agpl", "affero", r"(?:gnu )?affero general public licen[sc]e", ("1", "3")),
-    ("fdl", "free documentation", r"(?:gnu )?free documentation licen[sc]e", ("1 1", "1 2", "1 3")),
-    ("apache", "apache", r"apache (?:software )?licen[sc]e", ("1", "1 1", "2", "2 0")),
-    ("mpl", "mozilla", r"mozilla public licen[sc]e", ("1", "1 1", "2", "2 0")),
-    ("epl", "eclipse", r"eclipse public licen[sc]e", ("1", "1 0", "2", "2 0")),
-    ("cddl", "development and distribution", r"common development and distribution licen[sc]e", ("1", "1 0", "1 1")),
-    ("eupl", "european union", r"european union public licen[sc]e", ("1", "1 1", "1 2")),
-    ("artistic", "artistic", r"artistic licen[sc]e", ("1", "1 0", "2", "2 0")),
-    ("boost", "boost", r"boost software licen[sc]e", ("1", "1 0")),
-    ("osl", "open software", r"open software licen[sc]e", ("2", "2 1", "3", "3 0")),
-    ("afl", "academic free", r"academic free licen[sc]e", ("2", "2 1", "3", "3 0")),
-    ("odbl", "open database", r"open (?:data commons )?(?:open )?database licen[sc]e", ("1", "1 0")),
-    ("ofl", "open font", r"(?:sil )?open font licen[sc]e", ("1", "1 0", "1 1")),
-    ("cc-by", "creative commons", r"creative commons attribution(?: \d \d)?(?: (?:international|unported))?", ()),
-    ("cc-by-sa", "alike", r"(?:creative commons )?attribution share ?alike", ("2 0", "2 5", "3 0", "4 0")),
-    ("cc-by-nd", "derivatives", r"(?:creative commons )?attribution no ?derivatives", ("2 0", "2 5", "3 0", "4 0")),
-    ("cc-by-nc", "commercial", r"(?:creative commons )?attribution non ?commercial", ("2 0", "2 5", "3 0", "4 0")),
-    ("mit", "mit licen", r"(?:the )?mit licen[sc]e", ()),
-    ("isc", "isc licen", r"(?:the )?isc licen[sc]e", ()),
-    ("zlib", "zlib", r"zlib(?: libpng)? licen[sc]e", ()),
-    ("unlicense", "unlicense", r"(?:the )?unlicense", ()),
-    ("bsd", "bsd", r"(?:(?:new|modified|simplified|original|[234] clause) )?bsd(?: [234] clause)? licen[sc]e", ()),
-    ("psf", "python software", r"python software foundation licen[sc]e", ("1", "2")),
-)
-# Short names used in file headers and package data: label, name, versions.
-_SHORT_NAMES = (
-    ("gpl", "gpl", ("1 0", "2", "2 0", "3", "3 0")),
-    ("lgpl", "lgpl", ("2", "2 0", "2 1", "3", "3 0")),
-    ("agpl", "agpl", ("1 0", "3", "3 0")),
-    ("fdl", "gfdl", ("1 1", "1 2", "1 3")),
-    ("mpl", "mpl", ("1 0", "1 1", "2 0")),
-    ("epl", "epl", ("1 0", "2 0")),
-    ("eupl", "eupl", ("1 0", "1 1", "1 2")),
-    ("cddl", "cddl", ("1 0", "1 1")),
-    ("apache", "apache", ("1 0", "1 1", "2 0")),
-    ("cc-by-sa", "cc by sa", ("2 0", "2 5", "3 0", "4 0")),
-    ("cc-by-nd", "cc by nd", ("2 0", "2 5", "3 0", "4 0")),
-    ("cc-by-nc", "cc by nc", ("2 0", "2 5", "3 0", "4 0")),
-    ("cc-by-nc-sa", "cc by nc sa", ("2 0", "2 5", "3 0", "4 0")),
-    ("cc0", "cc0", ("1", "1 0")),
-)
-# Sentences of license texts and notices: label, keyword, pattern.
-_SENTENCES = (
-    ("mit", "free of charge", r"permission is hereby granted free of charge to any person obtaining a copy"),
-    ("isc", "permission to use", r"permission to use copy modify and or distribute this software for any purpose"),
-    ("bsd", "redistribution", r"redistribution and use in source and binary forms with or without modification"),
-    ("apache", "apache", r"licensed under the apache license"),
-    ("public-domain", "public domain", r"(?:released|dedicated|placed|is) (?:in|to|into) the public domain"),
-    ("proprietary", "all rights reserved", r"all rights reserved"),
-    ("proprietary", "confidential", r"proprietary and confidential"),
-    ("cc", "creative commons", r"creative commons licen[sc]e"),
-)
-
-
-def signatures() -> tuple[Signature, ...]:
-    """All rules in their order: phrases, versioned names, names, short names, sentences."""
-    versioned, plain = [], []
-    for label, keyword, name, versions in _FAMILIES:
-        for version in versions:
-            number = rf"(?: (?:version|v))? v?{version}(?: or (?:any )?later(?: version)?)?"
-            versioned.append(Signature(f"{label}-{version.replace(' ', '.')}", keyword, name + number, 1.0))
-        plain.append(Signature(label, keyword, name, 0.9))
-    for label, name, versions in _SHORT_NAMES:
-        for version in versions:
-            pattern = f"{name} v?{version}(?: only| or later)?"
-            versioned.append(Signature(f"{label}-{version.replace(' ', '.')}", f" {name} ", pattern, 0.8))
-        plain.append(Signature(label, f" {name} ", name, 0.5))
-    sentences = [Signature(label, keyword, pattern, 0.8) for label, keyword, pattern in _SENTENCES]
-    return (*PHRASES, *versioned, *plain, *sentences)
-
-
-# Any text that a rule fits contains one of these.
-STEMS = (
-    "licen", "creative commons", "attribution", "public domain", "rights reserved", "permission",
-    "redistribution", "confidential", "cc by", " cc0 ", "gpl ", " gfdl ", " mpl ", " epl ", " eupl ", " cddl ",
-    " apache ",
-)
 _MARK = "\x01"
 
 
@@ -152,16 +52,23 @@ def _places(text: Column, rule: Column) -> Column:
     )
 
 
+def _constant(rows: list[dict], kind: str) -> Column:
+    """A constant array, parsed from one text: quicker to plan than thousands of literals."""
+    return F.from_json(F.lit(json.dumps(rows)), kind)
+
+
 def detections(text: Column, rules: Sequence[Signature]) -> Column:
     """All places of all rules in spaced-out ``text``."""
-    table = F.array(
-        *[
-            F.struct(F.lit(i).alias("rule"), F.lit(r.keyword).alias("keyword"), F.lit(r.pattern).alias("pattern"))
-            for i, r in enumerate(rules)
-        ]
+    by_keywords = defaultdict(list)
+    for i, r in enumerate(rules):
+        by_keywords[r.keyword, r.also].append({"rule": i, "pattern": r.pattern})
+    table = _constant(
+        [{"keyword": keyword, "also": also, "rules": group} for (keyword, also), group in by_keywords.items()],
+        "array<struct<keyword:string,also:string,rules:array<struct<rule:int,pattern:string>>>>",
     )
-    stem = functools.reduce(Column.__or__, [text.contains(s) for s in STEMS])
-    fitting = F.filter(table, lambda r: F.contains(text, r["keyword"]))
+    stem = functools.reduce(Column.__or__, [text.contains(s) for s in stems(rules)])
+    groups = F.filter(table, lambda g: F.contains(text, g["keyword"]) & F.contains(text, g["also"]))
+    fitting = F.flatten(F.transform(groups, lambda g: g["rules"]))
     none = F.array().cast("array<struct<rule:int,first:int,end:int>>")
     return F.when(stem, F.flatten(F.transform(fitting, lambda r: _places(text, r)))).otherwise(none)
 
@@ -193,7 +100,8 @@ def license_mentions(docs: DataFrame, rules: Sequence[Signature] | None = None)
         "license_places",
     )
     places = found.where(F.size("places") > 0).select("row", F.inline("places"))
-    at = F.col("rule") + 1
+    facts = [{"phrase": r.phrase, "label": r.label, "certainty": r.certainty} for r in rules]
+    rule = F.element_at(_constant(facts, "array<struct<phrase:boolean,label:string,certainty:double>>"), F.col("rule") + 1)
     around = (
         Window.partitionBy("row")
         .orderBy("first", F.desc("end"), "rule")
@@ -202,9 +110,9 @@ def license_mentions(docs: DataFrame, rules: Sequence[Signature] | None = None)
     counted = places.select(
         "row",
         "first",
-        F.element_at(F.lit([r.phrase for r in rules]), at).alias("phrase"),
-        F.element_at(F.lit([r.label for r in rules]), at).alias("label"),
-        F.element_at(F.lit([r.certainty for r in rules]), at).alias("certainty"),
+        rule["phrase"].alias("phrase"),
+        rule["label"].alias("label"),
+        rule["certainty"].alias("certainty"),
         F.coalesce(F.max("end").over(around) >= F.col("end"), F.lit(False)).alias("inside"),
     ).where("phrase or not inside")
     first = F.when(F.col("phrase"), F.col("first"))
