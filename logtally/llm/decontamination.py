@@ -18,6 +18,8 @@ from logtally.llm.words import let, plain_words
 WINDOW = 10
 # Posting lists that must meet before words are compared.
 RAREST = 2
+# How far the distance of two rare words may be from that in the item for a near match.
+SLACK = 3
 
 
 def word_keys(text: Column) -> Column:
@@ -59,21 +61,34 @@ def rare_places(corpus: DataFrame, items: DataFrame, window: int) -> DataFrame:
     )
 
 
-def alignments(corpus: DataFrame, items: DataFrame, window: int) -> DataFrame:
+def alignments(corpus: DataFrame, items: DataFrame, window: int, slack: int) -> DataFrame:
     """Where posting lists of an item's rare words meet: row, item, shift.
 
     ``shift`` is the position in the document at which the item would begin.
-    Items of one word need one list only.
+    Two words also meet if their shifts differ by up to ``slack``; the later
+    shift is given then. Items of one word need one list only.
     """
     places = storage.saved(rare_places(corpus, items, window), "benchmark_rare_places")
     postings = corpus.select("row", F.posexplode("words").alias("position", "word"))
+    shifted = storage.joined(postings, places, "word").select(
+        "row", "item", "place", (F.col("position") - F.col("place")).alias("shift")
+    )
+    near = F.lit(False)
+    if slack:
+        shifted = shifted.repartition("row", "item")  # serves the sums and the window
+        before = Window.partitionBy("row", "item").orderBy("shift").rangeBetween(-slack, -1)
+        # Neither one word of the document nor one of the item makes a pair with itself.
+        near = F.exists(
+            F.collect_list(F.struct("shift", "place")).over(before),
+            lambda b: (b["place"] != F.col("place")) & (b["shift"] + b["place"] != F.col("shift") + F.col("place")),
+        )
     met = (
-        storage.joined(postings, places, "word")
-        .groupBy("row", "item", (F.col("position") - F.col("place")).alias("shift"))
-        .count()
+        shifted.groupBy("row", "item", "shift")
+        .agg(F.count("*").alias("count"), F.min("place").alias("place"))
+        .withColumn("near", near)
     )
     needed = items.select("item", F.least(F.size("words"), F.lit(RAREST)).alias("needed"))
-    return storage.joined(met, needed, "item").where(F.col("count") >= F.col("needed")).select("row", "item", "shift")
+    return storage.joined(met, needed, "item").where("near or count >= needed").select("row", "item", "shift")
 
 
 def _matches(words: Column, candidates: Column, window: int) -> Column:
@@ -118,20 +133,20 @@ def _listed(ids: Column) -> Column:
     return F.array_sort(F.array_compact(F.array_distinct(ids)))
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, slack: int = SLACK) -> DataFrame:
     """Per document the benchmark items it repeats.
 
     A window is ``window`` consecutive words of an item, or the whole of a
     shorter one. Returns doc_id, n_words, n_hit (words inside windows that
     occur), items (ids of the items with occurring windows, as sorted strings)
-    and near_items: further items of which two rare words stand exactly as far
-    apart as in the item, without a whole window. Null texts and items have no
-    words. Words of an item without an id are hit, but the item is not listed.
+    and near_items: further items of which two rare words stand as far apart as
+    in the item, give or take ``slack`` words, without a whole window. Null texts
+    and items have no words. Words of an item without an id are hit, but the item is not listed.
     Repeated rows each get their own result.
     """
     corpus = corpus_words(docs)
     items = benchmark_items(benchmark)
-    met = storage.joined(alignments(corpus, items, window), items, "item")
+    met = storage.joined(alignments(corpus, items, window, slack), items, "item")
     candidates = storage.saved(
         met.groupBy("row").agg(F.collect_list(F.struct("shift", "item_id", "words")).alias("candidates")),
         "benchmark_candidates",
@@ -163,6 +178,6 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
 def clean_documents(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """The documents without any word in a window of the benchmark, with all their columns."""
     text = F.xxhash64("text")
-    found = contamination(docs.select(text.alias("doc_id"), "text"), benchmark, window)
+    found = contamination(docs.select(text.alias("doc_id"), "text"), benchmark, window, slack=0)
     hit = storage.saved(found.where("n_hit > 0").select(F.col("doc_id").alias("_text")).distinct(), "benchmark_texts")
     return storage.joined(docs.withColumn("_text", text), hit, "_text", "left_anti").select(*docs.columns)

@@ -45,6 +45,23 @@ def test_rare_words_that_meet_without_a_whole_window_are_near(spark):
     assert rows == {0: ([], ["7"]), 1: (["7"], []), 2: ([], [])}
 
 
+def test_rare_words_may_stand_a_few_words_off(spark):
+    common = "orange yellow green blue indigo violet black white"
+    texts = {
+        "red orange yellow so green blue indigo so violet black white so grey": ["7"],
+        "red orange yellow green blue violet black grey": ["7"],
+        f"red {common} and then four more grey": [],
+        "red red red": [],
+        "grey grey": [],
+        f"{common} " * 9: [],
+    }
+    docs = corpora.documents(spark, list(texts))
+    benchmark = spark.createDataFrame([(7, f"red {common} grey")], "item_id long, text string")
+    rows = decontamination.contamination(docs, benchmark).collect()
+    assert {r.doc_id: r.near_items for r in rows} == dict(enumerate(texts.values()))
+    assert all(r.n_hit == 0 for r in rows)
+
+
 def test_empty_tables(spark):
     docs = corpora.documents(spark, ["some words"])
     benchmark = spark.createDataFrame([], "item_id long, text string")
