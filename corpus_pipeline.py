@@ -32,9 +32,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return mixing.mix_documents(docs)
 
 
-def assign_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents with their shard."""
-    return sharding.shard_documents(docs, SHARDS)
+def assign_shards(spark: SparkSession, docs: DataFrame, folder: str, map_folder: str | None = None) -> DataFrame:
+    """The documents with their shard, dealt by the slot map in ``map_folder`` if one is there."""
+    return sharding.shard_documents(docs, SHARDS, map_folder)
 
 
 STAGES = [
@@ -46,9 +46,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages, applied to the documents of ``folder``."""
+def run(spark: SparkSession, folder: str, map_folder: str | None = None) -> DataFrame:
+    """All stages, applied to the documents of ``folder``; ``map_folder`` keeps the slot map between runs."""
     docs = storage.documents(spark, folder)
     for name, stage in STAGES:
-        docs = storage.saved(stage(spark, docs, folder), name.replace(" ", "_"))
+        kept = {"map_folder": map_folder} if stage is assign_shards else {}
+        docs = storage.saved(stage(spark, docs, folder, **kept), name.replace(" ", "_"))
     return docs

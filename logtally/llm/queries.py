@@ -48,9 +48,12 @@ def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return url_rules.judged(storage.table(spark, folder, "pages"))
 
 
-def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document its shard out of 24 of near equal bytes, and its place in the shard."""
-    places = sharding.shard_places(storage.documents(spark, folder), SHARDS)
+def document_shards(spark: SparkSession, folder: str, map_folder: str | None = None) -> DataFrame:
+    """Per document its shard out of 24 of near equal bytes, and its place in the shard.
+
+    Runs with the same ``map_folder`` keep most documents in their shards.
+    """
+    places = sharding.shard_places(storage.documents(spark, folder), SHARDS, map_folder)
     return places.select(
         "doc_id",
         "size",

@@ -13,6 +13,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -103,6 +104,35 @@ def stored_map(spark: SparkSession, folder: str, version: int) -> SlotMap:
     return SlotMap(version, rows[0]["n_shards"], tuple(row["shard"] for row in rows))
 
 
+def latest_version(spark: SparkSession, folder: str) -> int:
+    """The number of the latest map below ``folder``, 0 if there is none."""
+    try:
+        versions = spark.read.parquet(folder)
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return 0
+    return versions.agg(F.max("version")).first()[0]
+
+
+def next_map(spark: SparkSession, slot_bytes: dict[int, int], n_shards: int, folder: str | None) -> SlotMap:
+    """The map for slots of these sizes, stored below ``folder``.
+
+    The latest map there is rebalanced; without one, or without a folder, a new map is made.
+    """
+    folder = folder or workspace.run_folder(spark, "slot_map")
+    version = latest_version(spark, folder)
+    if version:
+        current = stored_map(spark, folder, version)
+        if current.n_shards > n_shards:
+            raise ValueError(f"the map in {folder} has {current.n_shards} shards; they can't be reduced to {n_shards}")
+        slot_map = rebalanced(current, slot_bytes, n_shards)
+    else:
+        slot_map = new_map(slot_bytes, n_shards)
+    store_map(spark, slot_map, folder)
+    return slot_map
+
+
 def _listed(values: Sequence[int]) -> Column:
     """A constant array, parsed from one text: quicker to plan than thousands of literals."""
     return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
@@ -113,26 +143,27 @@ def shard_of(slot: Column, slot_map: SlotMap) -> Column:
     return F.element_at(_listed(slot_map.shards), slot + 1).cast("int")
 
 
-def shard_documents(docs: DataFrame, n_shards: int) -> DataFrame:
+def shard_documents(docs: DataFrame, n_shards: int, map_folder: str | None = None) -> DataFrame:
     """``docs`` with the column ``shard``, from 0 to ``n_shards`` - 1, shards near equal in bytes.
 
     An input column named ``shard`` is replaced. An empty table stays empty.
-    Repeated rows go to one shard.
+    Repeated rows go to one shard. With a ``map_folder`` kept between runs, few
+    documents change their shard when the corpus grows.
     """
     slot = virtual_slot(F.col("doc_id"), F.col("text"))
     sized = docs.select(slot.alias("slot"), record_bytes(F.col("text")).alias("size"))
     sizes = slot_sizes(sized, "slot", "size")
-    slot_map = new_map({slot: size for slot, (size, _) in sizes.items()}, n_shards)
-    store_map(docs.sparkSession, slot_map, workspace.run_folder(docs.sparkSession, "slot_map"))
+    slot_map = next_map(docs.sparkSession, {slot: size for slot, (size, _) in sizes.items()}, n_shards, map_folder)
     return docs.withColumn("shard", shard_of(slot, slot_map))
 
 
-def shard_places(docs: DataFrame, n_shards: int) -> DataFrame:
+def shard_places(docs: DataFrame, n_shards: int, map_folder: str | None = None) -> DataFrame:
     """Per document its shard and its place there, counted from 0 without gaps.
 
     Returns doc_id, size, text_crc32, shard, place, virtual_slot. A null text
     has the checksum of an empty one. Places follow the order of virtual slots
     and, inside one, of ids, so numbering needs no task to see a whole shard.
+    ``map_folder`` is as in ``shard_documents``.
     """
     text = F.col("text")
     records = storage.saved(
@@ -145,8 +176,7 @@ def shard_places(docs: DataFrame, n_shards: int) -> DataFrame:
         "shard_records",
     )
     sizes = slot_sizes(records, "virtual_slot", "size")
-    slot_map = new_map({slot: size for slot, (size, _) in sizes.items()}, n_shards)
-    store_map(docs.sparkSession, slot_map, workspace.run_folder(docs.sparkSession, "slot_map"))
+    slot_map = next_map(docs.sparkSession, {slot: size for slot, (size, _) in sizes.items()}, n_shards, map_folder)
     before, rows = [], [0] * n_shards
     for slot, shard in enumerate(slot_map.shards):
         before.append(rows[shard])

@@ -6,6 +6,8 @@ import random
 import zlib
 from collections import defaultdict
 
+import pytest
+
 from logtally.llm import sharding
 from tests.llm import corpora
 
@@ -51,3 +53,20 @@ def test_a_new_shard_takes_slots_and_others_stay(spark, scratch):
         sharding.store_map(spark, version, scratch + "/map")
     assert sharding.stored_map(spark, scratch + "/map", 1) == first
     assert sharding.stored_map(spark, scratch + "/map", 2) == grown
+
+
+def test_a_grown_corpus_keeps_most_documents_in_their_shards(spark, scratch):
+    rng = random.Random(4)
+    texts = [corpora.sentence(rng, rng.randrange(1, 60)) for _ in range(900)]
+    folder = scratch + "/map"
+    before, after = (
+        {r.doc_id: r.shard for r in sharding.shard_places(corpora.documents(spark, texts[:n]), 5, folder).collect()}
+        for n in (800, 900)
+    )
+    assert sum(before[i] != after[i] for i in before) < 80
+    assert sharding.latest_version(spark, folder) == 2
+    rows = sharding.shard_documents(corpora.documents(spark, texts), 6, folder).collect()
+    assert all(r.shard in (after[r.doc_id], 5) for r in rows)
+    assert {r.shard for r in rows} == set(range(6))
+    with pytest.raises(ValueError, match="6 shards"):
+        sharding.shard_documents(corpora.documents(spark, texts), 5, folder)
