@@ -15,6 +15,7 @@ from logtally.llm import (
     mixing,
     near_documents,
     near_lines,
+    prefix_trie,
     products,
     quality,
     repeated_spans,
@@ -111,3 +112,19 @@ def near_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Per document how many lines nearly repeat earlier ones, and a checksum of the rest."""
     kept = near_lines.without_near_lines(storage.documents(spark, folder))
     return kept.select("doc_id", "n_lines", "n_removed", F.sha2(F.coalesce("kept", F.lit("")), 256).alias("kept_sha256"))
+
+
+def conversation_trie(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Per shared start of conversations its size, what sharing it saves, and a checksum of those that end there."""
+    nodes, ends = prefix_trie.prefix_trie(turns, conversations)
+    digests = storage.saved(prefix_trie.end_digests(ends), "end_digests")
+    return storage.joined(nodes, digests, "node", "left").select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        "saved_tokens",
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
