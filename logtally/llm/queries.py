@@ -22,6 +22,7 @@ from logtally.llm import (
     sharding,
     storage,
     url_rules,
+    whitening,
 )
 from logtally.llm.words import spaced_word_count
 
@@ -128,3 +129,14 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame) -> DataFrame:
         "saved_tokens",
         F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per embedding its coordinates on the 16 main components, each of variance one.
+
+    ``deviation`` is null where it exceeds 64 bits.
+    """
+    table = storage.table(spark, folder, "embeddings")
+    whole = products.whole_numbers(F.col("embedding"), 64)
+    vectors = table.select("vec_id", F.transform(whole, lambda x: x + 1_000_000).alias("vector"))
+    return whitening.whitened(vectors).withColumn("deviation", F.col("deviation").try_cast("long"))
