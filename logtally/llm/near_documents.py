@@ -48,28 +48,48 @@ Tokens = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 _KEPT = 6
 
 
-def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingles of texts lying one after another: (text, shingle) pairs in order."""
-    data = LOWER[data]
-    starts, ends, before = word_bounds(data, offsets, SPACED)
-    words = Slices(data)(starts, ends)
-    owner = np.searchsorted(offsets, starts, side="right") - 1
-    counts = np.diff(before)
-    runs, whole = words, np.minimum(counts, SHINGLE)
-    out_text, out_hash = [], []
-    for length in range(1, SHINGLE + 1):
-        if length > 1:
-            runs = mixed(runs[: len(runs) - 1] * np.uint64(0x100000001B3) + words[length - 1 :]) if len(runs) else runs
-        texts = owner[: len(runs)]
-        fits = (texts == owner[length - 1 :][: len(runs)]) & (whole[texts] == length)
-        out_text.append(texts[fits])
-        out_hash.append(runs[fits])
-    texts, hashes = np.concatenate(out_text), np.concatenate(out_hash)
-    order = np.lexsort((hashes, texts))
-    texts, hashes = texts[order], hashes[order]
-    fresh = np.ones(len(texts), dtype=bool)
-    fresh[1:] = (texts[1:] != texts[:-1]) | (hashes[1:] != hashes[:-1])
-    return texts[fresh], hashes[fresh]
+def shingles_of(length: int) -> Tokens:
+    """The distinct shingles of ``length`` words of texts lying one after another: (text, shingle) pairs in order."""
+
+    def found(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        data = LOWER[data]
+        starts, ends, before = word_bounds(data, offsets, SPACED)
+        words = Slices(data)(starts, ends)
+        owner = np.searchsorted(offsets, starts, side="right") - 1
+        counts = np.diff(before)
+        runs, whole = words, np.minimum(counts, length)
+        out_text, out_hash = [], []
+        for n in range(1, length + 1):
+            if n > 1:
+                runs = mixed(runs[: len(runs) - 1] * np.uint64(0x100000001B3) + words[n - 1 :]) if len(runs) else runs
+            texts = owner[: len(runs)]
+            fits = (texts == owner[n - 1 :][: len(runs)]) & (whole[texts] == n)
+            out_text.append(texts[fits])
+            out_hash.append(runs[fits])
+        texts, hashes = np.concatenate(out_text), np.concatenate(out_hash)
+        order = np.lexsort((hashes, texts))
+        texts, hashes = texts[order], hashes[order]
+        fresh = np.ones(len(texts), dtype=bool)
+        fresh[1:] = (texts[1:] != texts[:-1]) | (hashes[1:] != hashes[:-1])
+        return texts[fresh], hashes[fresh]
+
+    return found
+
+
+shingles = shingles_of(SHINGLE)
+
+
+def set_keys(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """One number per set of tokens, equal for equal sets; its last two bits are 0. Tokens come set by set."""
+    cuts = np.r_[0, np.cumsum(sizes)]
+    folded = np.add.reduceat(np.append(mixed(hashes ^ np.uint64(0x5851F42D4C957F2D)), np.uint64(0)), cuts[:-1])
+    return mixed(np.where(sizes > 0, folded, np.uint64(0)) + sizes.astype(np.uint64)) & ~np.uint64(3)
+
+
+def first_seen(nodes: np.ndarray, seen: set[int]) -> np.ndarray:
+    """Which sets a task meets for the first time; ``seen`` has those it met before."""
+    found = np.array([n not in seen and not seen.add(n) for n in nodes.tolist()], dtype=bool)
+    return found
 
 
 def _counter(hashes: np.ndarray) -> np.ndarray:
@@ -124,17 +144,21 @@ def token_counts(texts: DataFrame, tokens: Tokens) -> np.ndarray:
 
 
 def prefixes(counts: np.ndarray, tokens: Tokens):
-    """Per text its set (node, size, need) and prefix: shingles, each with the matches it serves from."""
+    """Per text its set (node, size, need) and prefix: shingles, each with the matches it serves from.
+
+    A task gives the prefix of a set once. Further texts of that set get an empty one, so
+    that a text copied very often doesn't send its shingles again with every copy.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
             for row, end, data, offsets in text_chunks(batch.column(1)):
                 texts, hashes = tokens(data, offsets)
                 n = end - row
                 sizes = np.bincount(texts, minlength=n)
                 cuts = np.r_[0, np.cumsum(sizes)]
-                folded = np.add.reduceat(np.append(mixed(hashes ^ np.uint64(0x5851F42D4C957F2D)), np.uint64(0)), cuts[:-1])
-                nodes = mixed(np.where(sizes > 0, folded, np.uint64(0)) + sizes.astype(np.uint64)) & ~np.uint64(3)
+                nodes = set_keys(hashes, sizes)
                 common = counts[_counter(hashes)]
                 order = np.lexsort((hashes, common, texts))
                 place = np.arange(len(hashes)) - cuts[texts]
@@ -146,6 +170,7 @@ def prefixes(counts: np.ndarray, tokens: Tokens):
                 ])
                 costs[np.arange(1, MOST_NEEDED + 1)[:, None] > np.maximum(least, 1)] = np.inf
                 need = np.argmin(costs, axis=0) + 1
+                kept &= first_seen(nodes, seen)[texts]
                 prefix = hashes[order][kept].view(np.int64)
                 bounds = np.r_[0, np.cumsum(np.bincount(texts[kept], minlength=n))].astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -188,23 +213,26 @@ def _sets(tokens: Tokens):
     return run
 
 
-def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compared_at(percent: int):
     def members(packed: bytes) -> np.ndarray:
         wide = np.zeros((len(packed) // _KEPT, 8), dtype=np.uint8)
         wide[:, 8 - _KEPT :] = np.frombuffer(packed, dtype=np.uint8).reshape(-1, _KEPT)
         return wide.view(np.uint64).ravel()
 
-    for batch in batches:
-        alike, common, outside = [], [], []
-        for one, other in zip(batch.column(2), batch.column(3), strict=True):
-            one, other = members(one.as_py()), members(other.as_py())
-            both = np.sort(np.concatenate([one, other]))
-            shared = int((both[1:] == both[:-1]).sum())
-            alike.append(100 * shared >= PERCENT * (len(one) + len(other) - shared))
-            common.append(shared)
-            outside.append(np.setdiff1d(one, other, assume_unique=True).view(np.int64) if 2 * shared > len(one) else None)
-        columns = [pa.array(alike, pa.bool_()), pa.array(common, pa.int32()), pa.array(outside, pa.list_(pa.int64()))]
-        yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], ["a", "b", "alike", "common", "outside"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            alike, common, outside = [], [], []
+            for one, other in zip(batch.column(2), batch.column(3), strict=True):
+                one, other = members(one.as_py()), members(other.as_py())
+                both = np.sort(np.concatenate([one, other]))
+                shared = int((both[1:] == both[:-1]).sum())
+                alike.append(100 * shared >= percent * (len(one) + len(other) - shared))
+                common.append(shared)
+                outside.append(np.setdiff1d(one, other, assume_unique=True).view(np.int64) if 2 * shared > len(one) else None)
+            columns = [pa.array(alike, pa.bool_()), pa.array(common, pa.int32()), pa.array(outside, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], ["a", "b", "alike", "common", "outside"])
+
+    return run
 
 
 def shared_entries(sets: DataFrame) -> DataFrame:
@@ -223,7 +251,9 @@ def _text_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def compared_pairs(texts: DataFrame, nodes: DataFrame, pairs: DataFrame, tokens: Tokens) -> DataFrame:
+def compared_pairs(
+    texts: DataFrame, nodes: DataFrame, pairs: DataFrame, tokens: Tokens, percent: int = PERCENT
+) -> DataFrame:
     """The pairs (a, b) of sets with what their whole sets have in common.
 
     ``alike`` says if they are similar enough and ``common`` how many tokens
@@ -240,13 +270,15 @@ def compared_pairs(texts: DataFrame, nodes: DataFrame, pairs: DataFrame, tokens:
     one = sets.select(F.col("node").alias("a"), F.col("members").alias("one"))
     other = sets.select(F.col("node").alias("b"), F.col("members").alias("other"))
     return pairs.join(other, "b").join(one, "a").select("a", "b", "one", "other").mapInArrow(
-        _compared, "a long, b long, alike boolean, common int, outside array<long>"
+        _compared_at(percent), "a long, b long, alike boolean, common int, outside array<long>"
     )
 
 
-def similar_pairs(texts: DataFrame, nodes: DataFrame, pairs: DataFrame, tokens: Tokens) -> DataFrame:
+def similar_pairs(
+    texts: DataFrame, nodes: DataFrame, pairs: DataFrame, tokens: Tokens, percent: int = PERCENT
+) -> DataFrame:
     """Those of the pairs (a, b) of sets that are similar enough, by their whole sets."""
-    return storage.saved(compared_pairs(texts, nodes, pairs, tokens).where("alike").select("a", "b"), "similar_pairs")
+    return storage.saved(compared_pairs(texts, nodes, pairs, tokens, percent).where("alike").select("a", "b"), "similar_pairs")
 
 
 def homes_of(looks: DataFrame) -> DataFrame:
@@ -265,12 +297,12 @@ def homes_of(looks: DataFrame) -> DataFrame:
     )
 
 
-def enough_common(common: Column, one: Column, other: Column) -> Column:
+def enough_common(common: Column, one: Column, other: Column, percent: int = PERCENT) -> Column:
     """Whether two sets of these sizes are similar if they share ``common`` tokens."""
-    return (100 + PERCENT) * common >= PERCENT * (one + other)
+    return (100 + percent) * common >= percent * (one + other)
 
 
-def pairs_outside_home(homes: DataFrame, roots: DataFrame, nodes: DataFrame) -> DataFrame:
+def pairs_outside_home(homes: DataFrame, roots: DataFrame, nodes: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Pairs (a, b) of one home, in different components, that can be similar by what the home lacks."""
     strays = storage.saved(
         storage.joined(homes.join(nodes.select("node", "size"), "node"), roots, "node", "left").select(
@@ -285,21 +317,13 @@ def pairs_outside_home(homes: DataFrame, roots: DataFrame, nodes: DataFrame) ->
         .where("one.root < other.root")
         .groupBy(F.col("one.node").alias("a"), F.col("other.node").alias("b"))
         .agg(F.count("*").alias("shared"), F.first(inside).alias("inside"), F.first("one.size").alias("one"), F.first("other.size").alias("other"))
-        .where(enough_common(F.col("shared") + F.col("inside"), F.col("one"), F.col("other")))
+        .where(enough_common(F.col("shared") + F.col("inside"), F.col("one"), F.col("other"), percent))
         .select("a", "b")
     )
 
 
-def near_groups(docs: DataFrame) -> DataFrame:
-    """Per document the group it belongs to: doc_id, n_shingles, component_id.
-
-    Two documents are linked if their sets of shingles have a Jaccard
-    similarity of at least 75%, exactly; groups are what links connect, and
-    component_id is the least doc_id of the group. A document of fewer than
-    five words has them as its one shingle. One without words has none and is a
-    group of its own. Repeated rows are in one group; where all ids of a group
-    are null, component_id is null.
-    """
+def set_groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sets of all texts (key, node, size, need), and the components (node, root) of those that have links."""
     texts = docs.select("text")
     keyed = docs.select(_text_key().alias("key"), "text")
     counts = token_counts(texts, shingles)
@@ -370,10 +394,32 @@ def near_groups(docs: DataFrame) -> DataFrame:
     )
     roots = storage.saved(components(first.union(similar_pairs(keyed, nodes, left, shingles))), "document_components")
 
+    return members, roots
+
+
+def near_groups(docs: DataFrame) -> DataFrame:
+    """Per document the group it belongs to: doc_id, n_shingles, component_id.
+
+    Two documents are linked if their sets of shingles have a Jaccard
+    similarity of at least 75%, exactly; groups are what links connect, and
+    component_id is the least doc_id of the group. A document of fewer than
+    five words has them as its one shingle. One without words has none and is a
+    group of its own. Repeated rows are in one group; where all ids of a group
+    are null, component_id is null.
+    """
+    return named_groups(docs, *set_groups(docs))
+
+
+def grouped_texts(docs: DataFrame, members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Per row of ``docs``: key, doc_id, size (of its set) and group; group is null without words."""
     ids = storage.saved(docs.select(_text_key().alias("key"), "doc_id"), "document_keys")
-    placed = ids.join(members.distinct(), "key").join(roots, "node", "left")
-    group = F.when(F.col("size") > 0, F.coalesce("root", "node"))
-    placed = storage.saved(placed.select("doc_id", "size", group.alias("group")), "grouped_documents")
+    placed = ids.join(members.select("key", "node", "size").distinct(), "key").join(roots, "node", "left")
+    return placed.select("key", "doc_id", "size", F.when(F.col("size") > 0, F.coalesce("root", "node")).alias("group"))
+
+
+def named_groups(docs: DataFrame, members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Per document the size of its set and the least doc_id of its component."""
+    placed = storage.saved(grouped_texts(docs, members, roots).select("doc_id", "size", "group"), "grouped_documents")
     least = storage.saved(placed.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("least")), "group_ids")
     return storage.joined(placed, least, "group", "left").select(
         "doc_id",
@@ -419,18 +465,28 @@ def chances(placed: DataFrame) -> DataFrame:
     )
 
 
-def lengths_fit(one: Column, other: Column) -> Column:
-    return 100 * F.least(one, other) >= PERCENT * F.greatest(one, other)
+def lengths_fit(one: Column, other: Column, percent: int = PERCENT) -> Column:
+    return 100 * F.least(one, other) >= percent * F.greatest(one, other)
 
 
 def first_of_groups(docs: DataFrame) -> DataFrame:
-    """One document of each group, the one of least id, with all columns.
+    """One row of each group of near duplicates, with all its columns.
 
-    Rows that repeat an id count as one document. Documents without an id stay.
+    It is the one of least doc_id; rows without an id come last. Rows that share an
+    id but not a text are judged by their texts, so a text without near
+    duplicates always stays, as do rows without words. Of a row that is repeated
+    one stays.
     """
-    groups = storage.saved(near_groups(docs.where("doc_id is not null")), "near_groups")
-    copies = storage.saved(groups.where("component_id <> doc_id").select("doc_id").distinct(), "near_copies")
-    kept = storage.joined(docs, copies, "doc_id", "left_anti").select(*docs.columns)
-    if groups.groupBy("doc_id").count().where("count > 1").isEmpty():
-        return kept
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).union(kept.where("doc_id is null"))
+    texts = storage.saved(grouped_texts(docs, *set_groups(docs)).where("group is not null"), "grouped_texts")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    firsts = storage.saved(
+        texts.groupBy("group").agg(F.min_by("key", order).alias("key")).select("key").withColumn("first", F.lit(True)), "first_texts"
+    )
+    counted = texts.groupBy("key").count().join(firsts, "key", "left")
+    copies = storage.saved(counted.where("first is null or count > 1").select("key", F.col("first").isNotNull().alias("again")), "near_copies")
+    packed = docs.select(_text_key().alias("key"), F.struct("*").alias("row"))
+    again = copies.where("again")
+    kept = storage.joined(packed, copies, "key", "left_anti")
+    if not again.isEmpty():
+        kept = kept.union(storage.joined(packed, again.select("key"), "key", "left_semi").dropDuplicates(["key"]))
+    return kept.select("row.*")

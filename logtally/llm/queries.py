@@ -20,6 +20,7 @@ from logtally.llm import (
     quality,
     repeated_spans,
     sharding,
+    signatures,
     storage,
     url_rules,
     whitening,
@@ -140,3 +141,9 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     whole = products.whole_numbers(F.col("embedding"), 64)
     vectors = table.select("vec_id", F.transform(whole, lambda x: x + 1_000_000).alias("vector"))
     return whitening.whitened(vectors).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def near_duplicates_by_signature(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document its group of near duplicates, and whether it is the one of the group to keep."""
+    groups = signatures.near_groups(storage.documents(spark, folder))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))

@@ -86,3 +86,22 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     got = [tuple(r) for r in near_documents.near_groups(docs).collect()]
     assert sorted(got, key=str) == sorted([(4, 1, 4), (4, 1, 4), (None, 1, 4), (None, 1, None), (7, 0, 7)], key=str)
     assert near_documents.near_groups(docs.limit(0)).collect() == []
+
+
+def test_texts_that_share_an_id_are_kept_apart(spark):
+    a, b = "one text of a few words", "quite another text with other words"
+    rows = [(3, a, 1), (7, a, 2), (7, b, 3), (9, None, 4), (9, None, 5), (None, b + " and more", 6), (None, b, 7), (8, b, 8), (8, b, 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key int")
+    assert sorted(r.key for r in near_documents.first_of_groups(docs).collect()) == [1, 3, 4, 5, 6]
+    alone = spark.createDataFrame([(1, a, 1), (1, b, 2), (2, b, 3), (2, b, 3)], "doc_id long, text string, key int")
+    assert sorted(r.key for r in near_documents.first_of_groups(alone).collect()) == [1, 2]
+    assert near_documents.first_of_groups(docs.limit(0)).collect() == []
+
+
+def test_copies_send_their_shingles_once(spark):
+    text = corpora.sentence(random.Random(2), 60)
+    texts = spark.range(5000, numPartitions=2).selectExpr("id as key", f"'{text}' as text")
+    counts = near_documents.token_counts(texts.select("text"), near_documents.shingles)
+    rows = texts.mapInArrow(near_documents.prefixes(counts, near_documents.shingles), near_documents.PREFIXES)
+    assert rows.where("size(prefix) > 0").count() == 2
+    assert rows.select("node", "size").distinct().count() == 1
