@@ -8,9 +8,12 @@ most. So every chunk is looked up with each of its symbols left out in turn, and
 all pairs within that distance meet. A pair at the threshold of similarity
 misses every chunk once in twenty-seven million times.
 
-Pairs that meet are compared by their whole sets. In large groups not all pairs
-are: each document is first compared with those that most others meet, and then
-with what is left in other components.
+Documents that share a passage meet too. Most such pairs are dropped where they
+meet, by a finer distance: over 80 symbols, of the greatest hashes too, of which
+three bits each go along with every chunk. A pair at the threshold exceeds it
+once in millions of times. What is left is compared by whole sets. In large
+groups not all pairs are: each document is first compared with those that most
+others meet, and then with what is left in other components.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.llm import near_documents as sets
@@ -32,18 +35,31 @@ PERCENT = 80
 CHUNKS = 10
 CHUNK = 4
 SYMBOL_BITS = 16
+# Symbols out of 80 in which similar documents may differ.
+DISTANCE = 35
+# Bits kept of each of the 80 symbols, packed into four whole numbers.
+_SKETCH_BITS = 3
+_PARTS = ("s1", "s2", "s3", "s4")
+_PACKED = 2 * CHUNKS * CHUNK // len(_PARTS)
 # Documents that each one is compared with before all candidates are.
 PIVOTS = 4
 _SEEDS = np.random.default_rng(41).integers(1, 2**63, (CHUNKS * CHUNK, 2), dtype=np.uint64) | np.uint64(1)
-_SIGNED = "key long, node long, size int, chunks array<long>"
+_SIGNED = "key long, node long, size int, chunks array<long>, " + ", ".join(f"{s} long" for s in _PARTS)
 
 shingles = sets.shingles_of(SHINGLE)
 
 
 def signatures(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The symbols of each set, a row per set; ``starts`` says where each begins in ``hashes``."""
-    least = [np.minimum.reduceat((hashes ^ seed) * factor, starts) for seed, factor in _SEEDS]
-    return mixed(np.stack(least, axis=1)) & np.uint64((1 << SYMBOL_BITS) - 1)
+    """The symbols of each set, a row per set: those of least hashes, then those of greatest ones.
+
+    ``starts`` says where each set begins in ``hashes``.
+    """
+    ends = []
+    for seed, factor in _SEEDS:
+        values = (hashes ^ seed) * factor
+        ends.append((np.minimum.reduceat(values, starts), np.maximum.reduceat(values, starts)))
+    symbols = np.array(ends).transpose(2, 1, 0).reshape(len(starts), -1)
+    return mixed(symbols) & np.uint64((1 << SYMBOL_BITS) - 1)
 
 
 def chunk_keys(symbols: np.ndarray) -> np.ndarray:
@@ -59,8 +75,28 @@ def chunk_keys(symbols: np.ndarray) -> np.ndarray:
     return np.stack(keys, axis=1)
 
 
+def sketches(symbols: np.ndarray) -> np.ndarray:
+    """The last bits of each set's symbols, packed: a row for each of ``_PARTS``."""
+    places = np.arange(_PACKED, dtype=np.uint64) * np.uint64(_SKETCH_BITS)
+    bits = (symbols & np.uint64((1 << _SKETCH_BITS) - 1)).reshape(len(symbols), len(_PARTS), _PACKED) << places
+    return bits.sum(axis=2, dtype=np.uint64).T
+
+
+def _near(one: str, other: str) -> Column:
+    """Whether the sketches of two sets allow their symbols to be within the distance."""
+
+    def differing(part: str) -> Column:
+        apart = F.col(f"{one}.{part}").bitwiseXOR(F.col(f"{other}.{part}"))
+        bits = apart
+        for by in range(1, _SKETCH_BITS):
+            bits = bits.bitwiseOR(F.shiftrightunsigned(apart, by))
+        return F.bit_count(bits.bitwiseAND(F.lit(sum(1 << i * _SKETCH_BITS for i in range(_PACKED)))))
+
+    return sum((differing(p) for p in _PARTS[1:]), differing(_PARTS[0])) <= DISTANCE
+
+
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per text its set (node, size), and once per task and set its chunks."""
+    """Per text its set (node, size), and once per task and set its chunks and sketch."""
     seen: set[int] = set()
     for batch in batches:
         for row, end, data, offsets in text_chunks(batch.column(1)):
@@ -70,7 +106,10 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             new = np.flatnonzero(sets.first_seen(nodes, seen) & (sizes > 0))
             kept = np.isin(texts, new)
             starts = np.r_[0, np.cumsum(sizes[new])][:-1].astype(np.int64)
-            keys = chunk_keys(signatures(hashes[kept], starts)) if len(new) else np.zeros((0, CHUNKS * CHUNK), np.uint64)
+            symbols = signatures(hashes[kept], starts) if len(new) else np.zeros((0, 2 * CHUNKS * CHUNK), np.uint64)
+            keys = chunk_keys(symbols)
+            sketch = np.zeros((len(_PARTS), end - row), dtype=np.uint64)
+            sketch[:, new] = sketches(symbols)
             bounds = np.zeros(end - row + 1, dtype=np.int32)
             bounds[new + 1] = keys.shape[1]
             yield pa.RecordBatch.from_arrays(
@@ -79,14 +118,15 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array(nodes.view(np.int64)),
                     pa.array(sizes.astype(np.int32)),
                     pa.ListArray.from_arrays(np.cumsum(bounds, dtype=np.int32), pa.array(keys.ravel().view(np.int64))),
+                    *(pa.array(part.view(np.int64)) for part in sketch),
                 ],
-                ["key", "node", "size", "chunks"],
+                ["key", "node", "size", "chunks", *_PARTS],
             )
 
 
 def _meetings(nodes: DataFrame) -> DataFrame:
-    """The chunks that several sets have: chunk, node, size, n_sets."""
-    chunks = nodes.select("node", "size", F.explode("chunks").alias("chunk"))
+    """The chunks that several sets have: chunk, node, size, the parts of its sketch, n_sets."""
+    chunks = nodes.select("node", "size", *_PARTS, F.explode("chunks").alias("chunk"))
     shared = storage.saved(chunks.groupBy("chunk").agg(F.count("*").alias("n_sets")).where("n_sets > 1"), "shared_chunks")
     return storage.saved(storage.joined(chunks, shared, "chunk"), "chunk_meetings")
 
@@ -97,11 +137,12 @@ def _closest(met: DataFrame) -> DataFrame:
     pivots = storage.saved(
         storage.joined(met, weights, "node")
         .groupBy("chunk")
-        .agg(F.max_by(F.struct("node", "size"), F.struct("weight", "node")).alias("pivot")),
+        .agg(F.max_by(F.struct("node", "size", *_PARTS), F.struct("weight", "node")).alias("pivot")),
         "chunk_pivots",
     )
     pairs = (
-        storage.joined(met, pivots, "chunk")
+        storage.joined(met.alias("own"), pivots, "chunk")
+        .where(_near("own", "pivot"))
         .where(sets.lengths_fit(F.col("size"), F.col("pivot.size"), PERCENT) & (F.col("node") != F.col("pivot.node")))
         .groupBy(F.col("node").alias("a"), F.col("pivot.node").alias("b"))
         .agg(F.count("*").alias("shared"))
@@ -122,6 +163,7 @@ def _left_pairs(met: DataFrame, roots: DataFrame, homes: DataFrame) -> DataFrame
             "chunk",
             "node",
             "size",
+            *_PARTS,
             F.coalesce("root", "node").alias("root"),
             F.coalesce("home", "node").alias("home"),
             F.coalesce("common", "size").alias("common"),
@@ -132,14 +174,14 @@ def _left_pairs(met: DataFrame, roots: DataFrame, homes: DataFrame) -> DataFrame
     mixed_chunks = storage.saved(
         placed.groupBy("chunk")
         .agg(
-            F.min("root").alias("low"),
-            F.max("root").alias("high"),
+            F.min("root").alias("low_root"),
+            F.max("root").alias("high_root"),
             F.min("home").alias("low_home"),
             F.max("home").alias("high_home"),
             F.max("within").alias("any_within"),
             F.max_by("root", F.struct("size", "node")).alias("main"),
         )
-        .where("low <> high and (low_home <> high_home or any_within)")
+        .where("low_root <> high_root and (low_home <> high_home or any_within)")
         .select("chunk", "main"),
         "mixed_chunks",
     )
@@ -150,6 +192,7 @@ def _left_pairs(met: DataFrame, roots: DataFrame, homes: DataFrame) -> DataFrame
         one.join(other, F.col("one.chunk") == F.col("other.chunk"))
         .where("one.root <> other.root and (other.root = other.main or one.node < other.node)")
         .where(sets.lengths_fit(F.col("one.size"), F.col("other.size"), PERCENT))
+        .where(_near("one", "other"))
         .where((F.col("one.home") != F.col("other.home")) | sets.enough_common(both, F.col("one.size"), F.col("other.size"), PERCENT))
         .select(F.least("one.node", "other.node").alias("a"), F.greatest("one.node", "other.node").alias("b"))
         .distinct()
@@ -170,11 +213,11 @@ def near_groups(docs: DataFrame) -> DataFrame:
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), "text")
     signed = storage.saved(keyed.mapInArrow(_signed, _SIGNED), "document_signatures")
     nodes = storage.saved(
-        signed.where("size > 0").groupBy("node").agg(F.min("key").alias("key"), F.min("size").alias("size"), F.max("chunks").alias("chunks")),
+        signed.where("size > 0").groupBy("node").agg(F.min("key").alias("key"), F.min("size").alias("size"), *[F.max(c).alias(c) for c in ("chunks", *_PARTS)]),
         "distinct_sets",
     )
     met = _meetings(nodes)
-    nodes = nodes.drop("chunks")
+    nodes = nodes.select("node", "key", "size")
     looks = storage.saved(sets.compared_pairs(keyed, nodes, _closest(met), shingles, PERCENT), "first_looks")
     first = looks.where("alike").select("a", "b")
     roots = storage.saved(components(first), "first_components")

@@ -59,3 +59,20 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     got = [tuple(r) for r in signatures.near_groups(docs).collect()]
     assert sorted(got, key=str) == sorted([(4, 1, 4), (4, 1, 4), (None, 1, 4), (None, 1, None), (7, 0, 7)], key=str)
     assert signatures.near_groups(docs.limit(0)).collect() == []
+
+
+def test_sketches_never_overstate_the_distance(spark):
+    rng = np.random.default_rng(6)
+    one = rng.integers(0, 2**16, (400, 80), dtype=np.uint64)
+    changes = rng.random((400, 80)) < rng.random((400, 1))
+    other = np.where(changes, rng.integers(0, 2**16, (400, 80), dtype=np.uint64), one)
+    distances = (one != other).sum(axis=1).tolist()
+    parts = [signatures.sketches(symbols).view(np.int64).T.tolist() for symbols in (one, other)]
+    sketch = "struct<s1: long, s2: long, s3: long, s4: long>"
+    rows = spark.createDataFrame(
+        [(d, tuple(a), tuple(b)) for d, a, b in zip(distances, *parts, strict=True)], f"distance int, one {sketch}, other {sketch}"
+    )
+    near = {r.distance for r in rows.where(signatures._near("one", "other")).collect()}
+    far = {r.distance for r in rows.where(~signatures._near("one", "other")).collect()}
+    assert min(far) > signatures.DISTANCE
+    assert max(near) < signatures.DISTANCE + 16
