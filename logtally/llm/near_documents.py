@@ -12,8 +12,8 @@ shingles. Only candidates which that leaves in different components are paired.
 
 Many edited copies may just miss the threshold with the document they come
 from, their *home*. Two sets of one home that are similar, though one of them is
-not similar to the home, share shingles that the home lacks. So within a home
-candidates are found by such shingles alone, which few copies have in common.
+not similar to the home, differ from it in much the same way. So within a home
+candidates are found by these differences, the rarest first.
 """
 
 from __future__ import annotations
@@ -221,16 +221,20 @@ def _compared_at(percent: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            alike, common, outside = [], [], []
+            alike, common, outside, missing = [], [], [], []
             for one, other in zip(batch.column(2), batch.column(3), strict=True):
                 one, other = members(one.as_py()), members(other.as_py())
                 both = np.sort(np.concatenate([one, other]))
                 shared = int((both[1:] == both[:-1]).sum())
                 alike.append(100 * shared >= percent * (len(one) + len(other) - shared))
                 common.append(shared)
-                outside.append(np.setdiff1d(one, other, assume_unique=True).view(np.int64) if 2 * shared > len(one) else None)
-            columns = [pa.array(alike, pa.bool_()), pa.array(common, pa.int32()), pa.array(outside, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], ["a", "b", "alike", "common", "outside"])
+                for only, here, there in ((outside, one, other), (missing, other, one)):
+                    only.append(np.setdiff1d(here, there, assume_unique=True).view(np.int64) if 2 * shared > len(one) else None)
+            columns = [pa.array(alike, pa.bool_()), pa.array(common, pa.int32())]
+            columns += [pa.array(only, pa.list_(pa.int64())) for only in (outside, missing)]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], *columns], ["a", "b", "alike", "common", "outside", "missing"]
+            )
 
     return run
 
@@ -258,7 +262,7 @@ def compared_pairs(
 
     ``alike`` says if they are similar enough and ``common`` how many tokens
     they share. ``outside`` lists the tokens of a that b lacks, if those are
-    less than half. ``texts`` has key and text, ``nodes`` the key of a text that
+    less than half, and ``missing`` then lists those of b that a lacks. ``texts`` has key and text, ``nodes`` the key of a text that
     has each set.
     """
     pairs = storage.saved(pairs, "candidate_pairs")
@@ -270,7 +274,7 @@ def compared_pairs(
     one = sets.select(F.col("node").alias("a"), F.col("members").alias("one"))
     other = sets.select(F.col("node").alias("b"), F.col("members").alias("other"))
     return pairs.join(other, "b").join(one, "a").select("a", "b", "one", "other").mapInArrow(
-        _compared_at(percent), "a long, b long, alike boolean, common int, outside array<long>"
+        _compared_at(percent), "a long, b long, alike boolean, common int, outside array<long>, missing array<long>"
     )
 
 
@@ -282,7 +286,7 @@ def similar_pairs(
 
 
 def homes_of(looks: DataFrame) -> DataFrame:
-    """Per set its home: node, home, common, outside.
+    """Per set its home: node, home, common, outside, missing.
 
     Of the sets that hold over half of it, that is the one which does so for most others.
     """
@@ -291,7 +295,7 @@ def homes_of(looks: DataFrame) -> DataFrame:
     return storage.saved(
         storage.joined(held, votes, "b")
         .groupBy(F.col("a").alias("node"))
-        .agg(F.max_by(F.struct(F.col("b").alias("home"), "common", "outside"), F.struct("votes", "b")).alias("at"))
+        .agg(F.max_by(F.struct(F.col("b").alias("home"), "common", "outside", "missing"), F.struct("votes", "b")).alias("at"))
         .select("node", "at.*"),
         "homes",
     )
@@ -302,23 +306,32 @@ def enough_common(common: Column, one: Column, other: Column, percent: int = PER
     return (100 + percent) * common >= percent * (one + other)
 
 
-def pairs_outside_home(homes: DataFrame, roots: DataFrame, nodes: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Pairs (a, b) of one home, in different components, that can be similar by what the home lacks."""
+def pairs_of_one_home(homes: DataFrame, roots: DataFrame, nodes: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Pairs (a, b) of one home, in different components, that can be similar by how they differ from it.
+
+    What two sets have apart is what their differences from the home have apart.
+    If that is little enough for the sets to be similar, the differences must
+    share tokens, one of them so early in a common order that enough can follow.
+    """
+    apart = F.concat("outside", F.transform("missing", F.bitwise_not))
     strays = storage.saved(
         storage.joined(homes.join(nodes.select("node", "size"), "node"), roots, "node", "left").select(
-            "node", "home", "common", "size", F.coalesce("root", "node").alias("root"), F.explode("outside").alias("shingle")
+            "node", "home", "size", F.coalesce("root", "node").alias("root"), F.size(apart).alias("apart"), F.explode(apart).alias("token")
         ),
-        "shingles_outside_home",
+        "differences_from_home",
     )
-    one, other = strays.alias("one"), strays.alias("other")
-    inside = F.least("one.common", "other.common")
+    shared = strays.groupBy("home", "token").count().where("count > 1")
+    own = Window.partitionBy("node")
+    after = F.count("*").over(own) - F.row_number().over(own.orderBy("count", "token")) + 1  # tokens from here on
+    placed = storage.saved(strays.join(shared, ["home", "token"]).withColumn("after", after), "shared_differences")
+    one, other = placed.alias("one"), placed.alias("other")
+    allowed = (100 - percent) * (F.col("one.size") + F.col("other.size"))
     return (
-        one.join(other, (F.col("one.home") == F.col("other.home")) & (F.col("one.shingle") == F.col("other.shingle")))
+        one.join(other, (F.col("one.home") == F.col("other.home")) & (F.col("one.token") == F.col("other.token")))
         .where("one.root < other.root")
-        .groupBy(F.col("one.node").alias("a"), F.col("other.node").alias("b"))
-        .agg(F.count("*").alias("shared"), F.first(inside).alias("inside"), F.first("one.size").alias("one"), F.first("other.size").alias("other"))
-        .where(enough_common(F.col("shared") + F.col("inside"), F.col("one"), F.col("other"), percent))
-        .select("a", "b")
+        .where(2 * (100 + percent) * F.least("one.after", "other.after") >= (100 + percent) * (F.col("one.apart") + F.col("other.apart")) - allowed)
+        .select(F.col("one.node").alias("a"), F.col("other.node").alias("b"))
+        .distinct()
     )
 
 
@@ -358,7 +371,7 @@ def set_groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     homes = homes_of(looks)
 
     placed = storage.saved(
-        storage.joined(storage.joined(postings, roots, "node", "left"), homes.drop("outside"), "node", "left")
+        storage.joined(storage.joined(postings, roots, "node", "left"), homes.drop("outside", "missing"), "node", "left")
         .withColumn("root", F.coalesce("root", "node"))
         .withColumn("home", F.coalesce("home", "node"))
         .withColumn("common", F.coalesce("common", "size"))
@@ -389,7 +402,7 @@ def set_groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         )
         .where("shared >= least")
         .select("a", "b")
-        .union(pairs_outside_home(homes, roots, nodes))
+        .union(pairs_of_one_home(homes, roots, nodes))
         .distinct()
     )
     roots = storage.saved(components(first.union(similar_pairs(keyed, nodes, left, shingles))), "document_components")

@@ -152,22 +152,19 @@ def _closest(met: DataFrame) -> DataFrame:
 
 
 def _left_pairs(met: DataFrame, roots: DataFrame, homes: DataFrame) -> DataFrame:
-    """Pairs (a, b) that meet, in different components, unless what they share can only be what their home has.
+    """Pairs (a, b) that meet, in different components and not of one home.
 
     A chunk's main component is that of its first set. Only sets outside it look
     for partners, so members of a large component aren't paired with each other.
     """
-    within = sets.enough_common(F.col("common"), F.col("size"), F.col("size"), PERCENT)
     placed = storage.saved(
-        storage.joined(storage.joined(met.drop("n_sets"), roots, "node", "left"), homes.drop("outside"), "node", "left").select(
+        storage.joined(storage.joined(met.drop("n_sets"), roots, "node", "left"), homes.select("node", "home"), "node", "left").select(
             "chunk",
             "node",
             "size",
             *_PARTS,
             F.coalesce("root", "node").alias("root"),
             F.coalesce("home", "node").alias("home"),
-            F.coalesce("common", "size").alias("common"),
-            F.coalesce(within, F.lit(True)).alias("within"),
         ),
         "placed_chunks",
     )
@@ -178,22 +175,19 @@ def _left_pairs(met: DataFrame, roots: DataFrame, homes: DataFrame) -> DataFrame
             F.max("root").alias("high_root"),
             F.min("home").alias("low_home"),
             F.max("home").alias("high_home"),
-            F.max("within").alias("any_within"),
             F.max_by("root", F.struct("size", "node")).alias("main"),
         )
-        .where("low_root <> high_root and (low_home <> high_home or any_within)")
+        .where("low_root <> high_root and low_home <> high_home")
         .select("chunk", "main"),
         "mixed_chunks",
     )
     open_ = storage.joined(placed, mixed_chunks, "chunk")
     one, other = open_.where("root <> main").alias("one"), open_.alias("other")
-    both = F.least("one.common", "other.common")
     return (
         one.join(other, F.col("one.chunk") == F.col("other.chunk"))
-        .where("one.root <> other.root and (other.root = other.main or one.node < other.node)")
+        .where("one.home <> other.home and one.root <> other.root and (other.root = other.main or one.node < other.node)")
         .where(sets.lengths_fit(F.col("one.size"), F.col("other.size"), PERCENT))
         .where(_near("one", "other"))
-        .where((F.col("one.home") != F.col("other.home")) | sets.enough_common(both, F.col("one.size"), F.col("other.size"), PERCENT))
         .select(F.least("one.node", "other.node").alias("a"), F.greatest("one.node", "other.node").alias("b"))
         .distinct()
     )
@@ -222,6 +216,6 @@ def near_groups(docs: DataFrame) -> DataFrame:
     first = looks.where("alike").select("a", "b")
     roots = storage.saved(components(first), "first_components")
     homes = sets.homes_of(looks)
-    left = _left_pairs(met, roots, homes).union(sets.pairs_outside_home(homes, roots, nodes, PERCENT)).distinct()
+    left = _left_pairs(met, roots, homes).union(sets.pairs_of_one_home(homes, roots, nodes, PERCENT)).distinct()
     links = first.union(sets.similar_pairs(keyed, nodes, left, shingles, PERCENT))
     return sets.named_groups(docs, signed.select("key", "node", "size"), storage.saved(components(links), "document_components"))
