@@ -1,8 +1,12 @@
 """Removing lines that nearly repeat an earlier line, by an exact set-similarity join.
 
 A line is the set of its words, ordered from rare to common. Sets similar
-enough share a word in their first few, and so many of them as their lengths
-and what can lie behind those words demand. Lines that pass are compared whole.
+enough share a word in the first quarter of each. Where two lines meet at such a
+word, three filters drop them unless the sets can still be similar: by their
+lengths, by how many words follow its place in both, and by a bitmap of
+each set, since no more bits can differ than words do. Lines that pass are
+compared whole, first with the earliest line that has the word. Those that this
+settles need no further partners.
 """
 
 from __future__ import annotations
@@ -11,15 +15,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.llm import near_documents as join
 from logtally.llm import storage
-from logtally.llm.hashing import LOWER, SPACED, Slices, word_bounds
+from logtally.llm.hashing import LOWER, SPACED, Slices, text_chunks, word_bounds
 
-# Earlier lines that each one is compared with before all candidates are.
-FIRST_LOOKS = 2
+PERCENT = join.PERCENT
+_LINES = "first_id long, document long, number int, node long, size int, bits long, prefix array<int>"
 
 
 def line_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -52,57 +56,76 @@ def _key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def _repeating(nodes: DataFrame, texts: DataFrame, postings: DataFrame) -> DataFrame:
-    """The sets (node) that an earlier line's set is similar to."""
-    earliest = postings.groupBy("shingle").agg(F.min(F.struct("first", "node", "size")).alias("early"))
-    looks = (
-        postings.join(earliest, "shingle")
-        .where((F.col("early.first") < F.col("first")) & join.lengths_fit(F.col("size"), F.col("early.size")))
-        .groupBy(F.col("node").alias("a"), F.col("early.node").alias("b"))
-        .agg(F.count("*").alias("shared"), F.first("size").alias("one"), F.first("early.size").alias("other"))
-        .where(
-            F.col("shared")
-            >= join.prefix_share(F.col("one"), F.col("other"), F.greatest("one", "other"), join.MOST_NEEDED)
-        )
-        .withColumn("rank", F.row_number().over(Window.partitionBy("a").orderBy(F.desc("shared"), "b")))
-        .where(F.col("rank") <= FIRST_LOOKS)
-    )
-    found = join.similar_pairs(texts, nodes, looks.select("a", "b"), line_words).select(F.col("a").alias("node")).distinct()
-    # What is settled needs no more partners but still is one for later lines.
-    settled = storage.saved(found, "settled_lines")
-    placed = storage.joined(postings, settled.withColumn("settled", F.lit(True)), "node", "left")
-    placed = storage.saved(
-        placed.withColumn("settled", F.coalesce("settled", F.lit(False)))
-        .withColumn("length", F.floor(F.log("size") / np.log(1.01)))
-        .withColumn("root", F.col("node"))
-        .withColumn("home", F.col("node"))
-        .withColumn("common", F.col("size")),
-        "placed_lines",
-    )
-    hopeful = placed.join(storage.saved(join.chances(placed), "line_chances"), "node")
-    one, other = hopeful.where("not settled").alias("one"), hopeful.alias("other")
-    pairs = (
-        one.join(
-            other,
-            (F.col("one.shingle") == F.col("other.shingle"))
-            & (F.col("one.length") == F.col("other.partner"))
-            & (F.col("one.partner") == F.col("other.length")),
-        )
-        .where("other.first < one.first")
-        .where(join.lengths_fit(F.col("one.size"), F.col("other.size")))
-        .groupBy(F.col("one.node").alias("a"), F.col("other.node").alias("b"))
-        .agg(
-            F.count("*").alias("shared"),
-            F.first(
-                join.prefix_share(
-                    F.col("one.size"), F.col("other.size"), F.greatest("one.size", "other.size"), join.MOST_NEEDED
+def _line_sets(counts: np.ndarray):
+    """The lines with words of each text: their sets, and once per task and set its rarest words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            ids, documents = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+            for row, _, data, offsets in text_chunks(batch.column(2)):
+                breaks = np.flatnonzero(data == ord("\n")) + 1
+                starts = np.union1d(offsets, breaks)
+                lines, words = line_words(data, starts)
+                sizes = np.bincount(lines, minlength=len(starts))
+                worded = np.flatnonzero(sizes)
+                lines, sizes, starts = np.searchsorted(worded, lines), sizes[worded], starts[worded]
+                if not len(worded):
+                    continue
+                cuts = np.r_[0, np.cumsum(sizes)]
+                nodes = join.set_keys(words, sizes)
+                bits = np.bitwise_xor.reduceat(np.uint64(1) << (words >> np.uint64(58)), cuts[:-1])
+                order = np.lexsort((words, counts[(words % np.uint64(len(counts))).astype(np.int64)], lines))
+                places = np.arange(len(words)) - cuts[lines]
+                early = (100 * places <= (100 - PERCENT) * sizes[lines]) & join.first_seen(nodes, seen)[lines]
+                prefix = (words[order][early] & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32)
+                bounds = np.r_[0, np.cumsum(np.bincount(lines[early], minlength=len(worded)))].astype(np.int32)
+                text = np.searchsorted(offsets, starts, side="right") - 1
+                numbers = np.searchsorted(breaks, starts, side="right") - np.searchsorted(breaks, offsets[text], side="right")
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(ids[row + text]),
+                        pa.array(documents[row + text]),
+                        pa.array(numbers.astype(np.int32)),
+                        pa.array(nodes.view(np.int64)),
+                        pa.array(sizes.astype(np.int32)),
+                        pa.array(bits.view(np.int64)),
+                        pa.ListArray.from_arrays(bounds, pa.array(prefix)),
+                    ],
+                    ["first_id", "document", "number", "node", "size", "bits", "prefix"],
                 )
-            ).alias("least"),
-        )
-        .where("shared >= least")
+
+    return run
+
+
+def _can_be_similar() -> Column:
+    """Whether the lines ``one`` and ``other``, which meet at a word, pass all three filters."""
+    sizes = F.col("one.size") + F.col("other.size")
+    follow = F.least(F.col("one.size") - F.col("one.place"), F.col("other.size") - F.col("other.place"))
+    differ = F.bit_count(F.col("one.bits").bitwiseXOR(F.col("other.bits")))
+    return (
+        join.lengths_fit(F.col("one.size"), F.col("other.size"))
+        & ((100 + PERCENT) * follow >= PERCENT * sizes)
+        & ((100 + PERCENT) * differ <= (100 - PERCENT) * sizes)
     )
-    more = join.similar_pairs(texts, nodes, pairs.select("a", "b"), line_words).select(F.col("a").alias("node"))
-    return settled.union(more).distinct()
+
+
+def _repeating(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The sets (node) that an earlier line's set is similar to; nodes are numbered in the order of first lines."""
+    postings = nodes.select("node", "size", "bits", F.posexplode("prefix").alias("place", "word"))
+    length = F.floor(F.log("size") / float(np.log(100 / PERCENT)))
+    earliest = postings.groupBy("word", length.alias("length")).agg(F.min(F.struct("node", "size", "bits", "place")).alias("other"))
+    one = postings.withColumn("length", length).alias("one")
+
+    def found(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.select(F.col("one.node").alias("a"), F.col("other.node").alias("b")).distinct()
+        return join.similar_pairs(texts, nodes.select("node", "key"), pairs, line_words).select(F.col("a").alias("node")).distinct()
+
+    looks = one.join(earliest, ["word", "length"]).where("other.node < one.node").where(_can_be_similar())
+    settled = storage.saved(found(looks), "settled_lines")
+    left = storage.joined(postings, settled, "node", "left_anti").alias("one")
+    met = left.join(postings.alias("other"), "word").where("other.node < one.node").where(_can_be_similar())
+    return settled.union(found(met))
 
 
 def without_near_lines(docs: DataFrame) -> DataFrame:
@@ -115,37 +138,32 @@ def without_near_lines(docs: DataFrame) -> DataFrame:
     first, in the order of a hash. Repeated rows get equal results.
     """
     keyed = docs.select("doc_id", "text", _key().alias("document"))
-    lines = keyed.select("doc_id", "document", F.posexplode(F.split("text", "\n", -1)).alias("number", "text")).select(
-        F.struct(F.coalesce(F.col("doc_id"), F.lit(-(2**63))).alias("doc_id"), "document", "number").alias("first"),
-        F.xxhash64("text").alias("key"),
-        "text",
+    counts = join.token_counts(docs.select("text"), line_words)
+    first_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
+    lines = storage.saved(keyed.select(first_id.alias("first_id"), "document", "text").mapInArrow(_line_sets(counts), _LINES), "line_sets")
+    place = F.struct("first_id", "document", "number")
+    sets = lines.groupBy(F.col("node").alias("set")).agg(
+        F.min(place).alias("first"), *[F.max(c).alias(c) for c in ("size", "bits", "prefix")]
     )
-    firsts = storage.saved(lines.groupBy("key").agg(F.min("first").alias("first"), F.first("text").alias("text")), "distinct_lines")
-    texts = firsts.select("key", "text")
-    counts = join.token_counts(texts.select("text"), line_words)
-    sets = texts.mapInArrow(join.prefixes(counts, line_words), join.PREFIXES)
-    shared = join.shared_entries(sets)
-    members = storage.saved(sets.where("size > 0").select("key", "node", "size", "need"), "line_sets")
+    key = F.xxhash64("first.document", "first.number")
     nodes = storage.saved(
-        members.join(firsts.select("key", "first"), "key")
-        .groupBy("node")
-        .agg(F.min("first").alias("first"), F.min("key").alias("key"), F.min("size").alias("size"), F.min("need").alias("need")),
+        sets.orderBy("first").select(F.monotonically_increasing_id().alias("node"), "set", "first", key.alias("key"), "size", "bits", "prefix"),
         "distinct_line_sets",
     )
-    postings = storage.saved(shared.join(nodes.drop("key"), "node"), "line_postings")
-    repeating = storage.saved(_repeating(nodes, texts, postings).withColumn("again", F.lit(True)), "repeating_lines")
+    texts = keyed.select("document", F.posexplode(F.split("text", "\n", -1)).alias("number", "text")).select(
+        F.xxhash64("document", "number").alias("key"), "text"
+    )
+    repeating = storage.saved(_repeating(nodes, texts).withColumn("again", F.lit(True)), "repeating_lines")
     # The one place at which a line's set may stay, if any.
-    fates = storage.saved(
-        members.join(storage.joined(nodes.select("node", "first"), repeating, "node", "left"), "node").select(
-            "key", F.when(F.col("again").isNull(), F.col("first")).alias("stays")
-        ),
-        "line_fates",
+    fates = storage.joined(nodes.select("node", "set", "first"), repeating, "node", "left").select(
+        F.col("set").alias("node"), F.when(F.col("again").isNull(), F.col("first")).alias("stays")
     )
     gone = storage.saved(
-        storage.joined(lines.select("key", "first"), fates, "key")
-        .where(~F.col("first").eqNullSafe(F.col("stays")))
-        .groupBy(F.col("first.document").alias("document"))
-        .agg(F.collect_set("first.number").alias("numbers")),
+        lines.select("node", "document", "number", place.alias("at"))
+        .join(fates, "node")
+        .where(~F.col("at").eqNullSafe(F.col("stays")))
+        .groupBy("document")
+        .agg(F.collect_set("number").alias("numbers")),
         "removed_lines",
     )
     doc_id = docs.schema["doc_id"].dataType.simpleString()
