@@ -179,5 +179,6 @@ def clean_documents(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
     """The documents without any word in a window of the benchmark, with all their columns."""
     text = F.xxhash64("text")
     found = contamination(docs.select(text.alias("doc_id"), "text"), benchmark, window, slack=0)
-    hit = storage.saved(found.where("n_hit > 0").select(F.col("doc_id").alias("_text")).distinct(), "benchmark_texts")
-    return storage.joined(docs.withColumn("_text", text), hit, "_text", "left_anti").select(*docs.columns)
+    hit = storage.saved(found.where("n_hit > 0").select(F.col("doc_id").alias("key")).distinct(), "benchmark_texts")
+    packed = docs.select(text.alias("key"), F.struct("*").alias("row"))
+    return storage.joined(packed, hit, "key", "left_anti").select("row.*")

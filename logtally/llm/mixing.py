@@ -56,6 +56,7 @@ def mixed(
     weights: Sequence[float] = WEIGHTS,
     max_epochs: int = MAX_EPOCHS,
     seed: int = 0,
+    content: Column | None = None,
 ) -> DataFrame:
     """``docs`` with size, source_size, target and taken: the words the mix takes of each.
 
@@ -63,14 +64,17 @@ def mixed(
     columns named like the new ones are replaced. A document of no words gives
     none. The same input and ``seed`` always give the same mix; repeated rows
     count as documents of their own. An empty table gives an empty one.
+    ``content``, a hash of the document, tells those without an id apart.
     """
-    key = F.xxhash64(F.lit(seed), "doc_id")
-    rows = docs.withColumn("size", size).withColumns(
-        {
-            "_key": key,
-            "_range": F.shiftrightunsigned(key, 64 - _RANGE_BITS),
-            "_source": F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")),
-        }
+    key = F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.lit(None) if content is None else content))
+    new = ["size", "source_size", "target", "taken"]
+    rows = docs.select(
+        F.struct(*[c for c in docs.columns if c not in new]).alias("row"),
+        "source",
+        size.alias("size"),
+        key.alias("_key"),
+        F.shiftrightunsigned(key, 64 - _RANGE_BITS).alias("_range"),
+        F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("_source"),
     )
     ranges = storage.saved(
         rows.groupBy("_source", "_range").agg(F.first("source").alias("source"), F.sum("size").alias("words")),
@@ -87,7 +91,7 @@ def mixed(
         "_source", "_range", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("_start")
     ).join(targets, "_source")
 
-    in_range = Window.partitionBy("_source", "_range").orderBy("_key", "doc_id", "size")
+    in_range = Window.partitionBy("_source", "_range").orderBy("_key", "row.doc_id", "size")
     before = F.col("_start") + F.coalesce(
         F.sum("size").over(in_range.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
     )
@@ -95,12 +99,11 @@ def mixed(
     epochs = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
     rest = budget - epochs * F.col("source_size")
     last = F.greatest(F.lit(0), F.least(F.col("size"), rest - before))
-    new = ["size", "source_size", "target"]
     return (
-        rows.drop("source_size", "target", "taken")
+        rows.drop("source")
         .join(starts, ["_source", "_range"])
         .withColumn("taken", (epochs * F.col("size") + last).cast("long"))
-        .select(*[c for c in docs.columns if c not in (*new, "taken")], *new, "taken")
+        .select("row.*", *new)
     )
 
 
@@ -111,7 +114,7 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_epoch
     is taken. Columns are those of ``docs``; documents of no words go.
     """
     packed = docs.select("doc_id", "source", F.struct("*").alias("_document"))
-    taken = mixed(packed, spaced_word_count(F.col("_document.text")), weights, max_epochs).where("size > 0")
+    taken = mixed(packed, spaced_word_count(F.col("_document.text")), weights, max_epochs, content=F.xxhash64("_document.text")).where("size > 0")
     copies = F.round(F.col("taken") / F.col("size")).cast("int")
     repeated = taken.withColumn("_copies", copies).where("_copies > 0")
     return repeated.select("_document", F.explode(F.sequence(F.lit(1), "_copies"))).select("_document.*")

@@ -35,7 +35,7 @@ def whole_numbers(vector: Column, scale: int = SCALE) -> Column:
 
 
 def _blocks(vectors: DataFrame, rows: int, by_length: bool, name: str) -> DataFrame:
-    """Vectors packed into blocks of about ``rows``: size, block, length (the greatest), ids, values."""
+    """Vectors packed into blocks of about ``rows``: size, bucket, block, length (the greatest), ids, values."""
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x))
     bucket = F.floor(F.log(F.greatest(length, F.lit(1.0))) / float(np.log(_LENGTH_STEP))) if by_length else F.lit(0)
     placed = vectors.select("vec_id", "vector", F.size("vector").alias("size"), length.alias("length"), bucket.alias("bucket"))
@@ -48,6 +48,7 @@ def _blocks(vectors: DataFrame, rows: int, by_length: bool, name: str) -> DataFr
         .agg(F.max("length").alias("length"), F.collect_list(F.struct("vec_id", "vector")).alias("members"))
         .select(
             "size",
+            "bucket",
             F.xxhash64("size", "bucket", "part").alias("block"),
             "length",
             members["vec_id"].alias("ids"),
@@ -137,9 +138,10 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         F.col("ids").alias("query_ids"), F.col("values").alias("query_values"),
     )
     # First look: the block of the longest vectors.
-    longest = blocks.groupBy("size").agg(F.max_by("block", F.struct("length", "block")).alias("block"))
+    longest = blocks.groupBy("size").agg(F.max_by("block", F.struct("length", "block")).alias("block"), F.max("bucket").alias("top"))
+    ends = storage.saved(longest.join(blocks.drop("size", "bucket", "length"), "block").drop("block"), "longest_vectors")
     none = F.transform("query_ids", lambda _: F.lit(float("-inf")))
-    seen = _scored(asked.withColumn("bars", none).join(longest, "size").join(blocks.drop("size"), "block"), k)
+    seen = _scored(storage.joined(asked.withColumn("bars", none), ends.drop("top"), "size"), k)
     reached = seen.groupBy("query_id").agg(F.min("score").alias("bar"), F.count("*").alias("found"))
     bars = storage.saved(
         asked.select("query_block", F.posexplode("query_ids").alias("at", "query_id"))
@@ -150,11 +152,16 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         .withColumn("bars", F.col("bars.bar")),
         "query_bars",
     )
-    # Which blocks each query block has to see; only then do the vectors travel.
+    # Which buckets of lengths, and which of their blocks, each query block has to see; only then do the vectors travel.
+    reach = F.col("least") / F.greatest("query_length", F.lit(1e-9))
+    lowest = F.when(reach > 1, F.floor(F.log(reach) / float(np.log(_LENGTH_STEP))) - 1).otherwise(0)
     wanted = (
         asked.select("size", "query_block", "query_length")
         .join(bars.select("query_block", "least"), "query_block")
-        .join(blocks.select("size", "block", "length"), "size")
+        .join(ends.select("size", "top"), "size")
+        .where(lowest <= F.col("top"))
+        .withColumn("bucket", F.explode(F.sequence(F.greatest(lowest, F.lit(0)), "top")))
+        .join(blocks.select("size", "bucket", "block", "length"), ["size", "bucket"])
         .where("least <= query_length * length * (1 + 1e-9)")
         .select("query_block", "block")
     )

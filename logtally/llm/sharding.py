@@ -11,7 +11,7 @@ from __future__ import annotations
 import heapq
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -115,6 +115,17 @@ def latest_version(spark: SparkSession, folder: str) -> int:
     return versions.agg(F.max("version")).first()[0]
 
 
+def free_version(spark: SparkSession, folder: str) -> int:
+    """The first number above all version folders below ``folder``, with a map in them or not.
+
+    A job that was stopped while writing a map may have left a folder without one.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in files.listStatus(path)] if files.exists(path) else []
+    return max((int(n.removeprefix("version=")) for n in names if n.startswith("version=")), default=0) + 1
+
+
 def next_map(spark: SparkSession, slot_bytes: dict[int, int], n_shards: int, folder: str | None) -> SlotMap:
     """The map for slots of these sizes, stored below ``folder``.
 
@@ -129,6 +140,7 @@ def next_map(spark: SparkSession, slot_bytes: dict[int, int], n_shards: int, fol
         slot_map = rebalanced(current, slot_bytes, n_shards)
     else:
         slot_map = new_map(slot_bytes, n_shards)
+    slot_map = replace(slot_map, version=free_version(spark, folder))
     store_map(spark, slot_map, folder)
     return slot_map
 

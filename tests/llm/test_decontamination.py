@@ -67,3 +67,10 @@ def test_empty_tables(spark):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     assert decontamination.contamination(docs, benchmark).collect()[0].n_hit == 0
     assert decontamination.contamination(docs.limit(0), benchmark).collect() == []
+
+
+def test_columns_of_any_name_stay_as_they_are(spark):
+    item = " ".join(f"word{i}" for i in range(12))
+    docs = spark.createDataFrame([(1, item, "x", 5), (2, "clean", "y", 6)], "doc_id long, text string, _text string, key int")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert [tuple(r) for r in decontamination.clean_documents(docs, benchmark).collect()] == [(2, "clean", "y", 6)]

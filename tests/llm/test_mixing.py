@@ -62,3 +62,11 @@ def test_chosen_documents_repeat_whole(spark):
     assert {r["size"] for r in rows} == {"kept"}
     assert mixing.mix_documents(docs.limit(0)).collect() == []
     assert mixing.mix_documents(docs.where("text is null")).collect() == []
+
+
+def test_columns_of_any_name_and_rows_without_an_id(spark):
+    rows = [(None, f"word {i} here", "a", i, i, i, i) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _start int, _key int, _range int, row int")
+    mixed = mixing.mixed(docs, spaced_word_count(F.col("text")), content=F.xxhash64("text")).collect()
+    assert sorted((r._start, r._key, r._range, r.row, r.taken) for r in mixed) == [(i, i, i, i, 3) for i in range(300)]
+    assert mixing.mix_documents(docs).columns == docs.columns

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import zlib
 from collections import defaultdict
@@ -70,3 +71,12 @@ def test_a_grown_corpus_keeps_most_documents_in_their_shards(spark, scratch):
     assert {r.shard for r in rows} == set(range(6))
     with pytest.raises(ValueError, match="6 shards"):
         sharding.shard_documents(corpora.documents(spark, texts), 5, folder)
+
+
+def test_a_version_folder_without_a_map_is_passed_over(spark, scratch):
+    docs = corpora.documents(spark, ["some text"] * 50)
+    folder = scratch + "/map"
+    sharding.shard_documents(docs, 3, folder)
+    os.mkdir(folder + "/version=2")  # as a run leaves it that was stopped while writing
+    sharding.shard_documents(docs, 3, folder)
+    assert sharding.latest_version(spark, folder) == 3
