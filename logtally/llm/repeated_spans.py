@@ -233,7 +233,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         .agg(F.collect_list("run").alias("wanted")),
         "doubtful_suffixes",
     )
-    windows = storage.joined(keyed, doubtful, "key").select("key", "text", "wanted").mapInArrow(
+    # Texts travel to these rows at any size of the corpus: plans don't change as it grows.
+    windows = keyed.join(doubtful, "key").select("key", "text", "wanted").mapInArrow(
         _windows_of(length), _WINDOWS
     )
     extremes = (
@@ -262,7 +263,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     keyed = docs.select("doc_id", "text", _text_key().alias("key"))
     doc_id = docs.schema["doc_id"].dataType.simpleString()
     return (
-        storage.joined(keyed, spans, "key", "left")
+        keyed.join(spans, "key", "left")
         .select("doc_id", "text", "spans")
         .mapInArrow(_cut, f"doc_id {doc_id}, n_bytes long, n_removed long, n_spans long, kept binary")
     )
