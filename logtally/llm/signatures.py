@@ -10,7 +10,7 @@ misses every chunk once in twenty-seven million times.
 
 Documents that share a passage meet too. Most such pairs are dropped where they
 meet, by a finer distance: over 80 symbols, of the greatest hashes too, of which
-three bits each go along with every chunk. A pair at the threshold exceeds it
+four bits each go along with every chunk. A pair at the threshold exceeds it
 once in millions of times. What is left is compared by whole sets. In large
 groups not all pairs are: each document is first compared with those that most
 others meet, and then with what is left in other components.
@@ -37,9 +37,9 @@ CHUNK = 4
 SYMBOL_BITS = 16
 # Symbols out of 80 in which similar documents may differ.
 DISTANCE = 35
-# Bits kept of each of the 80 symbols, packed into four whole numbers.
-_SKETCH_BITS = 3
-_PARTS = ("s1", "s2", "s3", "s4")
+# Bits kept of each of the 80 symbols, packed into five whole numbers.
+_SKETCH_BITS = 4
+_PARTS = ("s1", "s2", "s3", "s4", "s5")
 _PACKED = 2 * CHUNKS * CHUNK // len(_PARTS)
 # Documents that each one is compared with before all candidates are.
 PIVOTS = 4
@@ -110,6 +110,7 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys = chunk_keys(symbols)
             sketch = np.zeros((len(_PARTS), end - row), dtype=np.uint64)
             sketch[:, new] = sketches(symbols)
+            repeated = np.isin(np.arange(end - row), new, invert=True)
             bounds = np.zeros(end - row + 1, dtype=np.int32)
             bounds[new + 1] = keys.shape[1]
             yield pa.RecordBatch.from_arrays(
@@ -118,7 +119,7 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array(nodes.view(np.int64)),
                     pa.array(sizes.astype(np.int32)),
                     pa.ListArray.from_arrays(np.cumsum(bounds, dtype=np.int32), pa.array(keys.ravel().view(np.int64))),
-                    *(pa.array(part.view(np.int64)) for part in sketch),
+                    *(pa.array(part.view(np.int64), mask=repeated) for part in sketch),
                 ],
                 ["key", "node", "size", "chunks", *_PARTS],
             )

@@ -68,7 +68,7 @@ def test_sketches_never_overstate_the_distance(spark):
     other = np.where(changes, rng.integers(0, 2**16, (400, 80), dtype=np.uint64), one)
     distances = (one != other).sum(axis=1).tolist()
     parts = [signatures.sketches(symbols).view(np.int64).T.tolist() for symbols in (one, other)]
-    sketch = "struct<s1: long, s2: long, s3: long, s4: long>"
+    sketch = "struct<s1: long, s2: long, s3: long, s4: long, s5: long>"
     rows = spark.createDataFrame(
         [(d, tuple(a), tuple(b)) for d, a, b in zip(distances, *parts, strict=True)], f"distance int, one {sketch}, other {sketch}"
     )
