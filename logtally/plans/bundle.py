@@ -12,7 +12,7 @@ rather than failing, so one bad line does not stop the bundle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.functions import clock
@@ -37,12 +37,13 @@ def _key(report: str, bucket, level, length=None) -> F.Column:
     )
 
 
-def bundle_rows(lines: DataFrame, pattern: str, interval_seconds: int) -> DataFrame:
-    """Rows of all four reports: report, bucket, level, match_count, max_length."""
-    clock.check_interval(interval_seconds)
+def _parsed(lines: DataFrame) -> DataFrame:
+    """What the three grammars read in each line that any of them parses."""
     line = F.col("line")
     # No grammar parses a line without "- ", as blank and trace lines are.
-    parsed = lines.where(line.contains("- ")).select(
+    # Every line the timed or error grammar parses is parsed by the level-only
+    # grammar too, so the last filter loses no report row.
+    return lines.where(line.contains("- ")).select(
         g.group(line, g.LEVEL_LINE, 1).alias("lv"),
         g.message_group(line, g.LEVEL_LINE, 2).alias("lv_msg"),
         g.group(line, g.TIMED_LINE, 2).alias("tm"),
@@ -52,8 +53,11 @@ def bundle_rows(lines: DataFrame, pattern: str, interval_seconds: int) -> DataFr
         F.when(line.contains("ERROR"), g.group(line, g.ERROR_LINE, 1)).alias("er_time"),
         F.when(line.contains("ERROR"), g.group(line, g.ERROR_LINE, 2)).alias("er"),
     ).where(F.col("lv") != "")
-    # Every line the timed or error grammar parses is parsed by the level-only
-    # grammar too, so the filter above loses no report row.
+
+
+def _report_keys(pattern: str, interval_seconds: int) -> Column:
+    """The report rows that a parsed line counts in."""
+    clock.check_interval(interval_seconds)
     tm_bucket = clock.bucket_of(clock.ms_of_day(F.col("tm_time")), interval_seconds)
     er_bucket = clock.bucket_of(clock.ms_of_day(F.col("er_time")), interval_seconds)
     lv_match = g.contains_pattern(F.col("lv_msg"), pattern)
@@ -69,12 +73,30 @@ def bundle_rows(lines: DataFrame, pattern: str, interval_seconds: int) -> DataFr
             _key(ERRORS, er_bucket, None),
         ),
     )
-    exploded = parsed.select(F.explode(F.filter(keys, lambda k: k.isNotNull())).alias("k"))
+    return F.filter(keys, lambda k: k.isNotNull())
+
+
+def bundle_rows(lines: DataFrame, pattern: str, interval_seconds: int) -> DataFrame:
+    """Rows of all four reports: report, bucket, level, match_count, max_length."""
+    exploded = _parsed(lines).select(F.explode(_report_keys(pattern, interval_seconds)).alias("k"))
     return exploded.groupBy("k.report", "k.bucket", "k.level").agg(
         F.count(F.lit(1)).alias("match_count"), F.max("k.length").alias("max_length")
     )
 
 
+def batch_rows(lines: DataFrame, sets: list[ParamSet]) -> DataFrame:
+    """``bundle_rows`` of several parameter sets from one scan, with their param_id."""
+
+    def of_set(params: ParamSet) -> Column:
+        param_id = F.lit(params.param_id).cast("long").alias("param_id")
+        return F.transform(_report_keys(params.pattern, params.interval_seconds), lambda k: F.struct(param_id, k.alias("k")))
+
+    exploded = _parsed(lines).select(F.explode(F.flatten(F.array(*[of_set(s) for s in sets]))).alias("row"))
+    return exploded.groupBy("row.param_id", "row.k.report", "row.k.bucket", "row.k.level").agg(
+        F.count(F.lit(1)).alias("match_count"), F.max("row.k.length").alias("max_length")
+    )
+
+
 def split_reports(rows: DataFrame, interval_seconds: int) -> dict[str, DataFrame]:
     """The four reports, in their own columns, cut from ``bundle_rows`` output."""
 

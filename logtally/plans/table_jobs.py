@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from logtally import workspace
 from logtally.operators import buckets, dedupe, parse, traces
-from logtally.plans import bundle, investigations, params, profiles, reports, saved, structure, sweeps
+from logtally.plans import batch, bundle, investigations, params, profiles, reports, saved, structure, sweeps
 from logtally.sources import saved_counts as saved_text
 from logtally.sources import scan, sinks, tables
 
@@ -253,6 +253,17 @@ def report_bundle(spark: SparkSession, folder: str) -> DataFrame:
     return bundle.run_report_bundle(spark, _visible(spark, folder), chosen, f"{run}/reports", f"{run}/rows")
 
 
+def report_params_runs(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """All four reports for every usable parameter set, written below ``out_dir``: param_id, report, line_no, text.
+
+    Without ``out_dir`` they go to a new folder.
+    """
+    run = workspace.run_folder(spark, "report_params_runs")
+    return batch.run_param_sets(
+        spark, _visible(spark, folder), tables.report_params(spark, folder), out_dir or f"{run}/reports", run
+    )
+
+
 def pattern_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Distribution counting for every valid parameter set in one scan."""
     sets = params.valid_param_sets(tables.report_params(spark, folder))

@@ -8,6 +8,8 @@ writing task is cheap; the work before it stays distributed.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,13 +50,47 @@ def write_reports_by(
     )
 
 
+def replace_reports(df: DataFrame, path: str, keys: list[str], order_by: list[Column]) -> list[str]:
+    """One ``report.tsv`` per value of ``keys`` below ``path``, with the column ``text`` in order; returns the files.
+
+    All files are first written to a hidden folder of this run. Each then takes
+    the place of its earlier version in one step, so readers find the old file or
+    the new one, and a run that fails before changes none.
+    """
+    spark = df.sparkSession
+    staged = f"{path.rstrip('/')}/.staged-{uuid.uuid4().hex}"
+    (
+        df.repartition(*keys)
+        .sortWithinPartitions(*keys, *order_by)
+        .select(*keys, "text")
+        .write.option("maxRecordsPerFile", 0)
+        .partitionBy(*keys)
+        .text(staged)
+    )
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    at = hadoop.Path(staged)
+    files = at.getFileSystem(spark._jsc.hadoopConfiguration())
+    context = hadoop.FileContext.getFileContext(files.getUri(), spark._jsc.hadoopConfiguration())
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    placed = []
+    for part in files.globStatus(hadoop.Path(staged + "/*=*" * len(keys) + "/part-*")) or []:
+        names = part.getPath().getParent().toString().split("/")[-len(keys) :]
+        target = hadoop.Path("/".join([path.rstrip("/"), *names, "report.tsv"]))
+        files.mkdirs(target.getParent())
+        context.rename(part.getPath(), files.makeQualified(target), overwrite)
+        placed.append(target.toString())
+    files.delete(at, True)  # this run's own folder, empty by now
+    return placed
+
+
 def read_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Typed rows of the report files under ``path`` (tab-separated, no header)."""
     return spark.read.schema(schema).option("sep", "\t").option("quote", "").csv(path)
 
 
-def read_report_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of the report files under ``path``: file, line_no (from 1), text.
+def read_report_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Lines of the report files under ``path``, or several paths: file, line_no (from 1), text.
 
     Each file is read whole, so line numbers follow the file's own order.
     """
