@@ -33,6 +33,8 @@ LEVEL_WORDS = ("INFO", "ERROR", "WARN", "DEBUG")
 # holding U+2028 or U+0085, which `.` does not cross.
 TIMED_LINE = r"(?m)^(.*) \[.*\] (INFO|ERROR|WARN|DEBUG).*- (.*)"
 ERROR_LINE = r"(?m)^(.*) \[.*\] (ERROR).*- (.*)"
+# The timed grammar with the bracketed thread as group 2.
+THREAD_LINE = r"(?m)^(.*) (\[.*\]) (INFO|ERROR|WARN|DEBUG).*- (.*)"
 
 # Level-only grammar: groups are level and message. The level is the first
 # level word anywhere in the line, the message the text after the last "- ".

@@ -312,6 +312,10 @@ ERROR_BURSTS = _with(
     "max(match_count) AS peak_count FROM b GROUP BY run"
 )
 
+_TEMPLATE = (
+    "array_to_string(list_transform(list_filter(regexp_split_to_array(message, '[ \\t]+'), "
+    "lambda w: w <> ''), lambda w: CASE WHEN regexp_matches(w, '[0-9]') THEN '#' ELSE w END), ' ')"
+)
 _RECORDS = "rec AS (SELECT DISTINCT line_id, file_id, level, message FROM lvl)"
 
 MATCHED_STRING_TRACE = (
@@ -324,8 +328,7 @@ MATCHED_STRING_TRACE = (
 
 MESSAGE_TEMPLATES = (
     _with(_VISIBLE, _LEVEL_CTE, _RECORDS)
-    + "SELECT level, array_to_string(list_transform(list_filter(regexp_split_to_array(message, '[ \\t]+'), "
-    "lambda w: w <> ''), lambda w: CASE WHEN regexp_matches(w, '[0-9]') THEN '#' ELSE w END), ' ') AS template, "
+    + f"SELECT level, {_TEMPLATE} AS template, "
     "count(*) AS message_count, count(DISTINCT host) AS host_count, min(log_date) AS first_date, "
     "max(log_date) AS last_date FROM rec JOIN log_files USING (file_id) LEFT JOIN file_dates USING (file_id) "
     "GROUP BY 1, 2"
@@ -358,3 +361,59 @@ DAILY_INTERVAL_BASELINE = (
     + f"SELECT log_date, bucket, level, {_label('bucket', '300')} AS interval_start, match_count, baseline_days, "
     "CASE WHEN baseline_days > 0 THEN earlier / baseline_days END AS baseline FROM n"
 )
+
+_DATED = (
+    "dated AS (SELECT file_id, host, CAST(epoch_ms(CAST(log_date AS TIMESTAMP)) AS BIGINT) AS day_ms "
+    "FROM log_files JOIN file_dates USING (file_id))"
+)
+_SESSIONS = (
+    _VISIBLE,
+    _ERROR_CTE,
+    _DATED,
+    f"e AS (SELECT DISTINCT line_id, host, day_ms + {_ms('time_text')} AS at_ms, {_TEMPLATE} AS template "
+    f"FROM errs JOIN dated USING (file_id) WHERE {_ms('time_text')} IS NOT NULL)",
+    "o AS (SELECT *, at_ms - lag(at_ms) OVER (PARTITION BY host ORDER BY at_ms, line_id) <= 60000 AS goes_on FROM e)",
+    "s AS (SELECT *, count(*) FILTER (goes_on IS NOT TRUE) OVER (PARTITION BY host ORDER BY at_ms, line_id "
+    "ROWS UNBOUNDED PRECEDING) AS session FROM o)",
+    "t AS (SELECT host, session, template, count(*) AS n, min(at_ms) AS f, max(at_ms) AS l FROM s GROUP BY ALL)",
+    "sessions AS (SELECT host, min(f) AS start_ms, max(l) AS end_ms, CAST(sum(n) AS BIGINT) AS error_count, "
+    "first(template ORDER BY n DESC, template) AS main_template FROM t GROUP BY host, session)",
+)
+
+ERROR_SESSIONS = _with(*_SESSIONS) + "SELECT * FROM sessions"
+
+CROSS_HOST_BURSTS = _with(*_SESSIONS, "c AS (SELECT host, count(*) AS n FROM sessions GROUP BY host)") + (
+    "SELECT a.host, b.host, count(*), count(*) FILTER (a.start_ms < b.start_ms), "
+    "count(*) FILTER (b.start_ms < a.start_ms), any_value(ca.n), any_value(cb.n) FROM sessions a JOIN sessions b "
+    "ON a.host < b.host AND a.start_ms <= b.end_ms + 60000 AND b.start_ms <= a.end_ms + 60000 "
+    "JOIN c ca ON ca.host = a.host JOIN c cb ON cb.host = b.host GROUP BY a.host, b.host"
+)
+
+_THREAD = _TIMED.replace(rf"\[{_DOT}*\]", rf"(\[{_DOT}*\])")
+
+RARE_MESSAGE_TRANSITIONS = _with(
+    _VISIBLE,
+    _TIMED_CTE,
+    f"r AS (SELECT DISTINCT line_id, file_id, line_no, regexp_extract(line, '{_THREAD}', 2) AS thread, level, "
+    f"{_TEMPLATE} AS template FROM timed)",
+    "n AS (SELECT line_id, level, template, lead(level) OVER w AS next_level, lead(template) OVER w AS next_template "
+    "FROM r WINDOW w AS (PARTITION BY file_id, thread ORDER BY line_no, line_id))",
+    "p AS (SELECT level, template, next_level, next_template, count(*) AS pair_count, min(line_id) AS line_id "
+    "FROM n WHERE next_level IS NOT NULL GROUP BY ALL)",
+    "q AS (SELECT *, sum(pair_count) OVER (PARTITION BY level, template) AS from_count FROM p)",
+) + (
+    "SELECT level, template, next_level, next_template, pair_count, CAST(from_count AS BIGINT), line_id "
+    "FROM q WHERE pair_count * 50 <= from_count"
+)
+
+MERGED_LOG_TIMELINE = _with(
+    _VISIBLE,
+    _DATED,
+    f"l AS (SELECT DISTINCT line_id, file_id, line_no, line, host, day_ms, {_ms('line')} AS ms "
+    "FROM visible JOIN dated USING (file_id))",
+    "m AS (SELECT *, day_ms + coalesce(last_value(ms IGNORE NULLS) OVER (PARTITION BY file_id "
+    "ORDER BY line_no, line_id ROWS UNBOUNDED PRECEDING), 0) AS at_ms FROM l)",
+) + (
+    "SELECT row_number() OVER (ORDER BY at_ms, file_id, line_no, line_id) AS position, at_ms, host, file_id, "
+    "line_id, line FROM m"
+)

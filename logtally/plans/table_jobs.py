@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from logtally import workspace
 from logtally.operators import buckets, dedupe, parse, traces
-from logtally.plans import batch, bundle, investigations, params, profiles, reports, saved, structure, sweeps
+from logtally.plans import batch, bundle, incidents, investigations, params, profiles, reports, saved, structure, sweeps, timeline
 from logtally.sources import saved_counts as saved_text
 from logtally.sources import scan, sinks, tables
 
@@ -392,3 +392,36 @@ def daily_interval_baseline(spark: SparkSession, folder: str) -> DataFrame:
         tables.log_lines(spark, folder), _visible_files(spark, folder), tables.file_dates(spark, folder)
     )
     return investigations.against_earlier_days(_write_and_read(spark, counts, "daily_interval_baseline"))
+
+
+# ---------------------------------------------------------------- incidents
+
+
+def _dated_files(spark: SparkSession, folder: str) -> DataFrame:
+    return incidents.dated_files(_visible_files(spark, folder), tables.file_dates(spark, folder))
+
+
+def error_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each host's errors with no quiet minute between them, as one incident with real dates."""
+    found = incidents.error_summaries(tables.log_lines(spark, folder), _dated_files(spark, folder))
+    return incidents.error_sessions(_write_and_read(spark, found, "error_sessions"))
+
+
+def cross_host_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hosts whose incidents meet in time, and which of them failed first."""
+    sessions = _write_and_read(spark, error_sessions(spark, folder), "cross_host_bursts")
+    return incidents.cross_host_bursts(sessions)
+
+
+def rare_message_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages that rarely follow the one before them in their thread."""
+    records = incidents.thread_records(_visible(spark, folder))
+    return incidents.rare_message_transitions(_write_and_read(spark, records, "rare_message_transitions"))
+
+
+def merged_log_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all hosts as one numbered timeline, also written as text files."""
+    run = workspace.run_folder(spark, "merged_log_timeline")
+    return timeline.write_timeline(
+        spark, tables.log_lines(spark, folder), _dated_files(spark, folder), f"{run}/table", f"{run}/text"
+    )
