@@ -115,8 +115,8 @@ def run_report_bundle(
 ) -> DataFrame:
     """Write the four reports under ``out_dir/<report>`` and return (report, row_count).
 
-    Each report folder is replaced whole, so a rerun after a stop rewrites all
-    four with the same content. ``work_dir`` receives the aggregated rows.
+    Each report file is replaced in one step, so a rerun after a stop rewrites
+    all four with the same content. ``work_dir`` receives the aggregated rows.
     """
     rows = bundle_rows(lines, params.pattern, params.interval_seconds)
     rows.write.mode("overwrite").parquet(work_dir)

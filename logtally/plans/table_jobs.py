@@ -246,11 +246,14 @@ def validate_report_params(spark: SparkSession, folder: str) -> DataFrame:
     return params.validate_report_params(tables.report_params(spark, folder))
 
 
-def report_bundle(spark: SparkSession, folder: str) -> DataFrame:
-    """The four reports for parameter set 1 from one scan: report, row_count."""
+def report_bundle(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The four reports for parameter set 1 from one scan, written below ``out_dir``: report, row_count.
+
+    Without ``out_dir`` they go to a new folder.
+    """
     chosen = params.require_param_set(tables.report_params(spark, folder), DEFAULT_PARAM_ID)
     run = workspace.run_folder(spark, "report_bundle")
-    return bundle.run_report_bundle(spark, _visible(spark, folder), chosen, f"{run}/reports", f"{run}/rows")
+    return bundle.run_report_bundle(spark, _visible(spark, folder), chosen, out_dir or f"{run}/reports", f"{run}/rows")
 
 
 def report_params_runs(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

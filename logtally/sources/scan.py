@@ -79,3 +79,13 @@ def read_text_logs(spark: SparkSession, path: str, recursive: bool = False) -> D
     reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
     df = reader.text(path)
     return df.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
+
+
+def read_log_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Read log files that a collector stored in pieces, one row per line: path, line.
+
+    Each log file is a folder ``path=<its path>`` of plain or compressed text files.
+    Hidden log files are still there; ``visible_path`` leaves them out.
+    """
+    pieces = spark.read.schema("value string, path string").text(folder)
+    return pieces.select("path", F.col("value").alias("line"))

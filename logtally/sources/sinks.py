@@ -19,16 +19,48 @@ def tsv_line(*columns: str) -> Column:
     return F.concat_ws("\t", *[F.col(c).cast("string") for c in columns])
 
 
+def _switch_in(spark: SparkSession, staged: str, depth: int, path: str) -> list[str]:
+    """Move each part file under ``staged`` to ``path/<its folders>/report.tsv``, replacing that in one step.
+
+    ``staged`` is this run's own folder, ``depth`` folders deep, and is removed.
+    """
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    at = hadoop.Path(staged)
+    files = at.getFileSystem(spark._jsc.hadoopConfiguration())
+    context = hadoop.FileContext.getFileContext(files.getUri(), spark._jsc.hadoopConfiguration())
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    placed = []
+    for part in files.globStatus(hadoop.Path(staged + "/*=*" * depth + "/part-*")) or []:
+        names = part.getPath().getParent().toString().split("/")[-depth:] if depth else []
+        target = hadoop.Path("/".join([path.rstrip("/"), *names, "report.tsv"]))
+        files.mkdirs(target.getParent())
+        context.rename(part.getPath(), files.makeQualified(target), overwrite)
+        placed.append(target.toString())
+    files.delete(at, True)
+    return placed
+
+
+def _staging(path: str) -> str:
+    """A new hidden folder below ``path`` for the files of one run."""
+    return f"{path.rstrip('/')}/.staged-{uuid.uuid4().hex}"
+
+
 def write_report(df: DataFrame, path: str, columns: list[str], order_by: list) -> None:
-    """Replace ``path`` with one headerless TSV file of ``columns`` ordered by ``order_by``."""
+    """Write ``path/report.tsv``, one headerless TSV file of ``columns`` ordered by ``order_by``.
+
+    It takes the place of an earlier report in one step once it is complete, so
+    a run that fails leaves the earlier one as it was.
+    """
+    staged = _staging(path)
     (
         df.repartition(1)
         .sortWithinPartitions(*order_by)
         .select(tsv_line(*columns).alias("value"))
-        .write.mode("overwrite")
-        .option("maxRecordsPerFile", 0)
-        .text(path)
+        .write.option("maxRecordsPerFile", 0)
+        .text(staged)
     )
+    _switch_in(df.sparkSession, staged, 0, path)
 
 
 def write_reports_by(
@@ -57,8 +89,7 @@ def replace_reports(df: DataFrame, path: str, keys: list[str], order_by: list[Co
     the place of its earlier version in one step, so readers find the old file or
     the new one, and a run that fails before changes none.
     """
-    spark = df.sparkSession
-    staged = f"{path.rstrip('/')}/.staged-{uuid.uuid4().hex}"
+    staged = _staging(path)
     (
         df.repartition(*keys)
         .sortWithinPartitions(*keys, *order_by)
@@ -67,21 +98,7 @@ def replace_reports(df: DataFrame, path: str, keys: list[str], order_by: list[Co
         .partitionBy(*keys)
         .text(staged)
     )
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    at = hadoop.Path(staged)
-    files = at.getFileSystem(spark._jsc.hadoopConfiguration())
-    context = hadoop.FileContext.getFileContext(files.getUri(), spark._jsc.hadoopConfiguration())
-    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    overwrite[0] = hadoop.Options.Rename.OVERWRITE
-    placed = []
-    for part in files.globStatus(hadoop.Path(staged + "/*=*" * len(keys) + "/part-*")) or []:
-        names = part.getPath().getParent().toString().split("/")[-len(keys) :]
-        target = hadoop.Path("/".join([path.rstrip("/"), *names, "report.tsv"]))
-        files.mkdirs(target.getParent())
-        context.rename(part.getPath(), files.makeQualified(target), overwrite)
-        placed.append(target.toString())
-    files.delete(at, True)  # this run's own folder, empty by now
-    return placed
+    return _switch_in(df.sparkSession, staged, len(keys), path)
 
 
 def read_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
