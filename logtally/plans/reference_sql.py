@@ -417,3 +417,23 @@ MERGED_LOG_TIMELINE = _with(
     "SELECT row_number() OVER (ORDER BY at_ms, file_id, line_no, line_id) AS position, at_ms, host, file_id, "
     "line_id, line FROM m"
 )
+
+_SURPRISE = "CASE WHEN {0} > 0 THEN {0} * ln({0} * total / ({1} * m)) ELSE 0 END"
+
+# Every day is tried for every kind of message; all counts are doubles.
+MESSAGE_RATE_CHANGES = _with(
+    _VISIBLE,
+    _LEVEL_CTE,
+    _RECORDS,
+    f"d AS (SELECT log_date, level, {_TEMPLATE} AS template, count(*) AS n FROM rec JOIN file_dates USING (file_id) GROUP BY ALL)",
+    "days AS (SELECT log_date AS day, CAST(sum(sum(n)) OVER (ORDER BY log_date) - sum(n) AS DOUBLE) AS before, "
+    "CAST(sum(sum(n)) OVER () AS DOUBLE) AS total FROM d GROUP BY log_date)",
+    "k AS (SELECT level, template, day, CAST(coalesce(sum(n) FILTER (log_date < day), 0) AS DOUBLE) AS a, "
+    "CAST(sum(n) AS DOUBLE) AS m, before AS pa, total - before AS pb, total FROM d CROSS JOIN days WHERE before > 0 "
+    "GROUP BY level, template, day, before, total)",
+    f"s AS (SELECT *, 2 * ({_SURPRISE.format('a', 'pa')} + {_SURPRISE.format('(m - a)', 'pb')}) AS score FROM k)",
+    "b AS (SELECT *, max(score) OVER (PARTITION BY level, template) AS best FROM s)",
+) + (
+    "SELECT level, template, day, a / pa, (m - a) / pb, CAST(m AS BIGINT), score FROM b WHERE best - score < 0.000001 "
+    "QUALIFY row_number() OVER (PARTITION BY level, template ORDER BY day) = 1"
+)

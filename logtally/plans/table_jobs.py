@@ -14,7 +14,21 @@ from pyspark.sql import functions as F
 
 from logtally import workspace
 from logtally.operators import buckets, dedupe, parse, traces
-from logtally.plans import batch, bundle, incidents, investigations, params, profiles, reports, saved, structure, sweeps, timeline
+from logtally.plans import (
+    batch,
+    bundle,
+    changes,
+    durations,
+    incidents,
+    investigations,
+    params,
+    profiles,
+    reports,
+    saved,
+    structure,
+    sweeps,
+    timeline,
+)
 from logtally.sources import saved_counts as saved_text
 from logtally.sources import scan, sinks, tables
 
@@ -428,3 +442,15 @@ def merged_log_timeline(spark: SparkSession, folder: str) -> DataFrame:
     return timeline.write_timeline(
         spark, tables.log_lines(spark, folder), _dated_files(spark, folder), f"{run}/table", f"{run}/text"
     )
+
+
+def message_rate_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Kinds of messages that became more or less frequent, and since which day."""
+    daily = changes.daily_templates(tables.log_lines(spark, folder), _dated_files(spark, folder))
+    return changes.message_rate_changes(_write_and_read(spark, daily, "message_rate_changes"))
+
+
+def duration_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Percentiles of reported durations per kind of message and hour, day or whole period."""
+    hourly = durations.hourly_durations(tables.log_lines(spark, folder), _dated_files(spark, folder))
+    return durations.duration_percentiles(_write_and_read(spark, hourly, "duration_percentiles"))
