@@ -1,10 +1,14 @@
 """Finding benchmark passages in a corpus with a positional inverted index.
 
-The corpus is stored once as word keys per document. Word counts over the
-whole corpus say which words of each benchmark window are rarest; only for
-those are posting lists (document, position) drawn. Lists are shifted by the
-word's place in its item, so the lists of two words of one passage meet where
-the passage would begin. What meets is compared word by word.
+The index is stored once and serves any number of benchmarks without the
+texts: one entry per word of each document, with its position. Each block of
+documents keeps its entries in the order of the words, so that building the
+index moves no data between machines and equal words lie together.
+
+Counts from the index say which words of each benchmark window are rarest.
+Their posting lists are shifted by the word's place in its item, so the lists of
+two words of one passage meet where the passage would begin. Where they do,
+the lists of all the item's words are intersected in the same way.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.llm import storage
-from logtally.llm.words import let, plain_words
+from logtally.llm.words import plain_words
 
 WINDOW = 10
 # Posting lists that must meet before words are compared.
@@ -27,12 +31,27 @@ def word_keys(text: Column) -> Column:
     return F.transform(plain_words(text), lambda w: F.xxhash64(w))
 
 
-def corpus_words(docs: DataFrame) -> DataFrame:
-    """The stored corpus: row, doc_id, n_words, words (keys). Rows without words stay."""
-    keyed = docs.select("doc_id", word_keys(F.col("text")).alias("words"))
+def posting_lists(docs: DataFrame) -> DataFrame:
+    """The index of a corpus: row, word (key), position, and doc_id and n_words once per document.
+
+    A document's first entry has no word and carries the last two columns; null
+    elsewhere. It is stored in the shared folder; write it to a folder of your
+    own to keep it.
+    """
+    keyed = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", word_keys(F.col("text")).alias("words"))
+    entries = keyed.select(
+        "row", "doc_id", F.size("words").alias("n_words"), F.posexplode(F.concat(F.array(F.lit(None).cast("long")), "words")).alias("at", "word")
+    )
+    own = F.col("word").isNull()
     return storage.saved(
-        keyed.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.size("words").alias("n_words"), "words"),
-        "corpus_words",
+        entries.select(
+            "row",
+            "word",
+            F.when(~own, F.col("at") - 1).alias("position"),
+            F.when(own, F.col("doc_id")).alias("doc_id"),
+            F.when(own, F.col("n_words")).alias("n_words"),
+        ).sortWithinPartitions("word"),
+        "posting_lists",
     )
 
 
@@ -44,11 +63,11 @@ def benchmark_items(benchmark: DataFrame) -> DataFrame:
     )
 
 
-def rare_places(corpus: DataFrame, items: DataFrame, window: int) -> DataFrame:
+def rare_places(index: DataFrame, items: DataFrame, window: int) -> DataFrame:
     """The places (item, place, word) of the rarest words of every window of every item."""
     placed = items.select("item", F.size("words").alias("length"), F.posexplode("words").alias("place", "word"))
     vocabulary = storage.saved(placed.select("word").distinct(), "benchmark_vocabulary")
-    counts = storage.joined(corpus.select(F.explode("words").alias("word")), vocabulary, "word").groupBy("word").count()
+    counts = storage.joined(index.select("word"), vocabulary, "word").groupBy("word").count()
     first = F.greatest(F.lit(0), F.col("place") - window + 1)
     last = F.greatest(F.lit(0), F.least(F.col("place"), F.col("length") - window))
     starts = placed.join(counts, "word").withColumn("start", F.explode(F.sequence(first, last)))
@@ -61,16 +80,15 @@ def rare_places(corpus: DataFrame, items: DataFrame, window: int) -> DataFrame:
     )
 
 
-def alignments(corpus: DataFrame, items: DataFrame, window: int, slack: int) -> DataFrame:
+def alignments(index: DataFrame, items: DataFrame, window: int, slack: int) -> DataFrame:
     """Where posting lists of an item's rare words meet: row, item, shift.
 
     ``shift`` is the position in the document at which the item would begin.
     Two words also meet if their shifts differ by up to ``slack``; the later
     shift is given then. Items of one word need one list only.
     """
-    places = storage.saved(rare_places(corpus, items, window), "benchmark_rare_places")
-    postings = corpus.select("row", F.posexplode("words").alias("position", "word"))
-    shifted = storage.joined(postings, places, "word").select(
+    places = storage.saved(rare_places(index, items, window), "benchmark_rare_places")
+    shifted = storage.joined(index.select("row", "word", "position"), places, "word").select(
         "row", "item", "place", (F.col("position") - F.col("place")).alias("shift")
     )
     near = F.lit(False)
@@ -91,46 +109,50 @@ def alignments(corpus: DataFrame, items: DataFrame, window: int, slack: int) ->
     return storage.joined(met, needed, "item").where("near or count >= needed").select("row", "item", "shift")
 
 
-def _matches(words: Column, candidates: Column, window: int) -> Column:
-    """Per candidate the windows that stand in ``words`` whole: array of (first, end, item_id)."""
-
-    def of_item(candidate: Column) -> Column:
-        length = F.least(F.size(candidate["words"]), F.lit(window))
-        begin = F.greatest(F.lit(0), -candidate["shift"])
-        final = F.least(F.size(candidate["words"]), F.size(words) - candidate["shift"]) - length
-        starts = F.when(begin <= final, F.sequence(begin, final)).otherwise(F.array().cast("array<int>"))
-        whole = F.filter(
-            starts,
-            lambda s: F.slice(words, s + candidate["shift"] + 1, length) == F.slice(candidate["words"], s + 1, length),
-        )
-        return F.transform(
-            whole,
-            lambda s: F.struct(
-                (s + candidate["shift"]).alias("first"),
-                (s + candidate["shift"] + length).alias("end"),
-                candidate["item_id"].cast("string").alias("item_id"),
-            ),
-        )
-
-    return F.flatten(F.transform(candidates, of_item))
-
+def whole_windows(index: DataFrame, items: DataFrame, met: DataFrame, window: int) -> DataFrame:
+    """The runs of an item's words that stand in a document and hold a window: row, item_id, first, end.
 
-def _covered(spans: Column) -> Column:
-    """How many positions the union of ``spans`` has."""
-    start = F.struct(F.lit(0).alias("n"), F.lit(0).alias("upto"))
-    return F.aggregate(
-        F.array_sort(spans),
-        start,
-        lambda acc, s: F.struct(
-            (acc["n"] + F.greatest(F.lit(0), s["end"] - F.greatest(acc["upto"], s["first"]))).alias("n"),
-            F.greatest(acc["upto"], s["end"]).alias("upto"),
-        ),
-        lambda acc: acc["n"],
+    ``met`` has the alignments to look at. An item of fewer words must stand there whole.
+    """
+    rows = storage.saved(met.select("row").distinct(), "benchmark_rows")
+    standing = storage.joined(index.select("row", "word", "position"), rows, "row", "left_semi")
+    placed = items.select("item", "item_id", F.least(F.size("words"), F.lit(window)).alias("least"), F.posexplode("words").alias("place", "word"))
+    expected = met.join(placed, "item").withColumn("position", F.col("shift") + F.col("place"))
+    in_order = Window.partitionBy("row", "item", "shift").orderBy("place")
+    runs = (
+        expected.join(standing, ["row", "word", "position"])
+        .withColumn("run", F.col("place") - F.row_number().over(in_order))
+        .groupBy("row", "item", "shift", "run")
+        .agg(F.min("position").alias("first"), (F.max("position") + 1).alias("end"), F.first("least").alias("least"), F.first("item_id").alias("item_id"))
     )
+    return runs.where(F.col("end") - F.col("first") >= F.col("least")).select("row", "item_id", "first", "end")
 
 
-def _listed(ids: Column) -> Column:
-    return F.array_sort(F.array_compact(F.array_distinct(ids)))
+def passages(index: DataFrame, benchmark: DataFrame, window: int = WINDOW, slack: int = SLACK) -> DataFrame:
+    """Per document of a stored index the benchmark items it repeats; results as of ``contamination``."""
+    items = benchmark_items(benchmark)
+    met = storage.saved(alignments(index, items, window, slack), "benchmark_alignments")
+    earlier = Window.partitionBy("row").orderBy("first", "end").rowsBetween(Window.unboundedPreceding, -1)
+    covered = F.greatest("first", F.coalesce(F.max("end").over(earlier), "first"))
+    windows = whole_windows(index, items, met, window).withColumn("fresh", F.greatest(F.lit(0), F.col("end") - covered))
+    touched = storage.joined(met, items.select("item", "item_id"), "item").select("row", "item_id").distinct()
+    listed = F.array_sort(F.collect_set(F.when(F.col("fresh").isNotNull(), F.col("item_id").cast("string"))))
+    hits = storage.saved(
+        windows.select("row", "item_id", "fresh")
+        .unionByName(touched, allowMissingColumns=True)
+        .groupBy("row")
+        .agg(F.sum("fresh").alias("n_hit"), listed.alias("items"), F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("met"))
+        .select("row", "n_hit", "items", F.array_except("met", "items").alias("near_items")),
+        "benchmark_hits",
+    )
+    none = F.array().cast("array<string>")
+    return storage.joined(index.where("word is null").select("row", "doc_id", "n_words"), hits, "row", "left").select(
+        "doc_id",
+        F.col("n_words").cast("long"),
+        F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+        F.coalesce("items", none).alias("items"),
+        F.coalesce("near_items", none).alias("near_items"),
+    )
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, slack: int = SLACK) -> DataFrame:
@@ -144,35 +166,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, s
     and items have no words. Words of an item without an id are hit, but the item is not listed.
     Repeated rows each get their own result.
     """
-    corpus = corpus_words(docs)
-    items = benchmark_items(benchmark)
-    met = storage.joined(alignments(corpus, items, window, slack), items, "item")
-    candidates = storage.saved(
-        met.groupBy("row").agg(F.collect_list(F.struct("shift", "item_id", "words")).alias("candidates")),
-        "benchmark_candidates",
-    )
-    found = storage.joined(corpus.select("row", "words"), candidates, "row").select(
-        "row",
-        let(F.col("words"), lambda w: _matches(w, F.col("candidates"), window)).alias("spans"),
-        F.array_distinct(F.transform("candidates", lambda c: c["item_id"].cast("string"))).alias("met"),
-    )
-    hits = storage.saved(
-        found.select(
-            "row",
-            _covered(F.col("spans")).alias("n_hit"),
-            _listed(F.col("spans.item_id")).alias("items"),
-            _listed(F.array_except("met", F.col("spans.item_id"))).alias("near_items"),
-        ),
-        "benchmark_hits",
-    )
-    none = F.array().cast("array<string>")
-    return storage.joined(corpus.select("row", "doc_id", "n_words"), hits, "row", "left").select(
-        "doc_id",
-        F.col("n_words").cast("long"),
-        F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
-        F.coalesce("items", none).alias("items"),
-        F.coalesce("near_items", none).alias("near_items"),
-    )
+    return passages(posting_lists(docs), benchmark, window, slack)
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:

@@ -38,8 +38,3 @@ def spaced_word_count(text: Column) -> Column:
     """How many spaced words ``text`` has; 0 for null."""
     words = F.split(F.coalesce(text, F.lit("")), BETWEEN_SPACED)
     return F.size(F.array_remove(words, "")).cast("long")
-
-
-def let(value: Column, body) -> Column:
-    """``body(value)`` with ``value`` computed once, however often ``body`` uses it."""
-    return F.element_at(F.transform(F.array(value), body), 1)

@@ -62,6 +62,15 @@ def test_rare_words_may_stand_a_few_words_off(spark):
     assert all(r.n_hit == 0 for r in rows)
 
 
+def test_a_kept_index_serves_another_benchmark(spark, tmp_path):
+    docs = corpora.documents(spark, ["one two three four", "four three two one", None])
+    decontamination.posting_lists(docs).write.parquet(str(tmp_path / "index"))
+    index = spark.read.parquet(str(tmp_path / "index"))
+    for item, n_hit in [("two three", {0: 2, 1: 0, 2: 0}), ("three two one", {0: 0, 1: 3, 2: 0})]:
+        benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+        assert {r.doc_id: r.n_hit for r in decontamination.passages(index, benchmark).collect()} == n_hit
+
+
 def test_empty_tables(spark):
     docs = corpora.documents(spark, ["some words"])
     benchmark = spark.createDataFrame([], "item_id long, text string")
