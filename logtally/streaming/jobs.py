@@ -36,13 +36,14 @@ def read_landed_lines(
     landing_dir: str,
     files_per_batch: int | None = None,
     input_dir: str = scan.DEFAULT_INPUT_DIR,
+    schema: str = LANDED_SCHEMA,
 ) -> DataFrame:
     """Stream of the lines of visible log files as their landed files arrive.
 
     A micro-batch takes all files that have landed, unless ``files_per_batch``
     limits it.
     """
-    reader = spark.readStream.schema(LANDED_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(landing_dir)
