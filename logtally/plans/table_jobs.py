@@ -37,7 +37,7 @@ DEFAULT_PARAM_ID = 1
 
 def _visible(spark: SparkSession, folder: str, file_columns: tuple[str, ...] = ()) -> DataFrame:
     """Lines of the visible log files, repeated rows kept."""
-    return scan.visible_lines(tables.log_lines(spark, folder), tables.log_files(spark, folder), file_columns)
+    return scan.visible_lines(tables.log_lines_to_parse(spark, folder), tables.log_files(spark, folder), file_columns)
 
 
 def _write_and_read(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
@@ -93,7 +93,7 @@ def time_buckets(spark: SparkSession, folder: str) -> DataFrame:
 def structure_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The de-duplicated, parsed log table, written as a table and read back."""
     files = tables.log_files(spark, folder)
-    lines = scan.visible_lines(tables.log_lines(spark, folder), files)
+    lines = scan.visible_lines(tables.log_lines_to_parse(spark, folder), files)
     table = structure.structure_log_lines(lines.select(*dedupe.LINE_COLUMNS), scan.visible_files(files))
     return _write_and_read(spark, table, "structure_log_lines")
 
@@ -125,7 +125,7 @@ def level_parser_disagreements(spark: SparkSession, folder: str) -> DataFrame:
 
 def attach_stack_traces(spark: SparkSession, folder: str) -> DataFrame:
     """Records with the number of stack-trace lines that follow them in their file."""
-    records = traces.attach_stack_traces(tables.log_lines(spark, folder))
+    records = traces.attach_stack_traces(tables.log_lines_to_parse(spark, folder))
     # Hidden files go last: joined before, the lines could be dealt out by file, and a large file to one task.
     return scan.visible_lines(records, tables.log_files(spark, folder)).select(*records.columns)
 
@@ -323,19 +323,19 @@ def longest_matching_message_text(spark: SparkSession, folder: str) -> DataFrame
 def log_volume_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """Per visible file: lines, parsed lines, errors and matches."""
     files = tables.log_files(spark, folder)
-    return profiles.log_volume_by_file(tables.log_lines(spark, folder), scan.visible_files(files))
+    return profiles.log_volume_by_file(tables.log_lines_to_parse(spark, folder), scan.visible_files(files))
 
 
 def level_counts_by_host(spark: SparkSession, folder: str) -> DataFrame:
     """Level records per writing host and level."""
     files = tables.log_files(spark, folder)
-    return profiles.level_counts_by_host(tables.log_lines(spark, folder), scan.visible_files(files))
+    return profiles.level_counts_by_host(tables.log_lines_to_parse(spark, folder), scan.visible_files(files))
 
 
 def daily_level_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Level records per UTC arrival date of their file and level."""
     files = tables.log_files(spark, folder)
-    return profiles.daily_level_counts(tables.log_lines(spark, folder), scan.visible_files(files))
+    return profiles.daily_level_counts(tables.log_lines_to_parse(spark, folder), scan.visible_files(files))
 
 
 def error_share_by_interval(spark: SparkSession, folder: str) -> DataFrame:
@@ -368,7 +368,7 @@ def top_interval_error_lines(spark: SparkSession, folder: str) -> DataFrame:
 def pattern_distribution_by_host(spark: SparkSession, folder: str) -> DataFrame:
     """Matching messages per writing host, interval and level."""
     files = tables.log_files(spark, folder)
-    lines = scan.visible_lines(tables.log_lines(spark, folder), files)
+    lines = scan.visible_lines(tables.log_lines_to_parse(spark, folder), files)
     return profiles.pattern_distribution_by_host(lines, scan.visible_files(files))
 
 
@@ -386,19 +386,19 @@ def _visible_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def matched_string_trace(spark: SparkSession, folder: str) -> DataFrame:
     """Every string the default pattern finds, with its lines, hosts and errors."""
-    return investigations.matched_string_trace(tables.log_lines(spark, folder), _visible_files(spark, folder))
+    return investigations.matched_string_trace(tables.log_lines_to_parse(spark, folder), _visible_files(spark, folder))
 
 
 def message_templates(spark: SparkSession, folder: str) -> DataFrame:
     """Messages grouped by their text without numbers and ids, per level."""
     return investigations.message_templates(
-        tables.log_lines(spark, folder), _visible_files(spark, folder), tables.file_dates(spark, folder)
+        tables.log_lines_to_parse(spark, folder), _visible_files(spark, folder), tables.file_dates(spark, folder)
     )
 
 
 def matching_error_context(spark: SparkSession, folder: str) -> DataFrame:
     """The five lines before and after each matching ERROR in its file."""
-    lines = tables.log_lines(spark, folder)
+    lines = tables.log_lines_to_parse(spark, folder)
     marks = _write_and_read(spark, investigations.error_marks(lines), "matching_error_context")
     return investigations.matching_error_context(marks, lines, _visible_files(spark, folder))
 
@@ -406,7 +406,7 @@ def matching_error_context(spark: SparkSession, folder: str) -> DataFrame:
 def daily_interval_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Matching messages per day, five-minute interval and level, against the seven days before."""
     counts = investigations.daily_interval_counts(
-        tables.log_lines(spark, folder), _visible_files(spark, folder), tables.file_dates(spark, folder)
+        tables.log_lines_to_parse(spark, folder), _visible_files(spark, folder), tables.file_dates(spark, folder)
     )
     return investigations.against_earlier_days(_write_and_read(spark, counts, "daily_interval_baseline"))
 
@@ -420,7 +420,7 @@ def _dated_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def error_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each host's errors with no quiet minute between them, as one incident with real dates."""
-    found = incidents.error_summaries(tables.log_lines(spark, folder), _dated_files(spark, folder))
+    found = incidents.error_summaries(tables.log_lines_to_parse(spark, folder), _dated_files(spark, folder))
     return incidents.error_sessions(_write_and_read(spark, found, "error_sessions"))
 
 
@@ -440,17 +440,17 @@ def merged_log_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all hosts as one numbered timeline, also written as text files."""
     run = workspace.run_folder(spark, "merged_log_timeline")
     return timeline.write_timeline(
-        spark, tables.log_lines(spark, folder), _dated_files(spark, folder), f"{run}/table", f"{run}/text"
+        spark, tables.log_lines_to_parse(spark, folder), _dated_files(spark, folder), f"{run}/table", f"{run}/text"
     )
 
 
 def message_rate_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Kinds of messages that became more or less frequent, and since which day."""
-    daily = changes.daily_templates(tables.log_lines(spark, folder), _dated_files(spark, folder))
+    daily = changes.daily_templates(tables.log_lines_to_parse(spark, folder), _dated_files(spark, folder))
     return changes.message_rate_changes(_write_and_read(spark, daily, "message_rate_changes"))
 
 
 def duration_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Percentiles of reported durations per kind of message and hour, day or whole period."""
-    hourly = durations.hourly_durations(tables.log_lines(spark, folder), _dated_files(spark, folder))
+    hourly = durations.hourly_durations(tables.log_lines_to_parse(spark, folder), _dated_files(spark, folder))
     return durations.duration_percentiles(_write_and_read(spark, hourly, "duration_percentiles"))

@@ -45,7 +45,12 @@ def spread(df: DataFrame) -> DataFrame:
 
 def log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """One row per text line read from a log file: line_id, file_id, line_no, line."""
-    return spread(load(spark, folder, LOG_LINES))
+    return load(spark, folder, LOG_LINES)
+
+
+def log_lines_to_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """``log_lines`` for jobs that spend their time on parsing: a table of few splits is spread first."""
+    return spread(log_lines(spark, folder))
 
 
 def log_files(spark: SparkSession, folder: str) -> DataFrame:

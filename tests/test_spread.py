@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from logtally.sources import tables
 from logtally.sources.tables import spread
 
 
@@ -27,3 +28,9 @@ def test_parsing_filters_stay_after_the_spread(spark):
 def test_many_partitions_are_left_alone(spark):
     many = spark.range(1000).withColumn("line", F.lit("x")).repartition(spark.sparkContext.defaultParallelism + 1)
     assert spread(many) is many
+
+
+def test_only_jobs_that_parse_spread_the_line_table(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    assert tables.log_lines(spark, folder).rdd.getNumPartitions() == 1
+    assert tables.log_lines_to_parse(spark, folder).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
