@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from logtally.plans import params, reports, table_jobs
+from logtally.plans import bundle, params, reports, table_jobs
 from logtally.sources import scan, sinks, tables
 
 
@@ -33,6 +33,27 @@ def test_batch_equals_single_reports(spark, data_root, scratch):
         assert got[s.param_id, "longest_match_by_level"] == [f"{r[0]}\t{r[1]}" for r in sorted(longest)]
 
 
+def test_sets_of_one_pattern_search_for_it_once(spark):
+    times = ("00:00:02.500", "00:00:05.999", "00:00:06.000", "1999-01-01 00:00:06.000")
+    # The message that the level-only grammar finds here ends at the line separator.
+    texts = [*[f"{t} [t] ERROR l - zz9" for t in times], "00:00:01.000 INFO - x\u2028 [t] WARN l - zz9"]
+    lines = spark.createDataFrame([(t,) for t in texts], "line string")
+    sets = [params.ParamSet(i, "", "zz9", i) for i in (2, 3, 6)]
+    rows = bundle.batch_rows(lines, sets)
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("zz9") == 1
+    found = {(r.param_id, r.report, r.bucket, r.level): (r.match_count, r.max_length) for r in rows.collect()}
+    for s in sets:
+        alone = bundle.bundle_rows(lines, s.pattern, s.interval_seconds).collect()
+        assert {(s.param_id, *r[:3]): tuple(r[3:]) for r in alone} == {k: v for k, v in found.items() if k[0] == s.param_id}
+        for bucket in {2: (1, 2, 3), 3: (0, 1, 2), 6: (0, 1)}[s.interval_seconds]:
+            count = 2 if (s.interval_seconds, bucket) == (6, 0) else 1
+            assert found[s.param_id, bundle.DISTRIBUTION, bucket, "ERROR"] == (count, None)
+            assert found[s.param_id, bundle.ERRORS, bucket, None] == (count, None)
+        assert found[s.param_id, bundle.LEVELS, None, "INFO"] == (1, None)
+        assert found[s.param_id, bundle.LONGEST, None, "ERROR"] == (4, 3)
+    assert len(found) == 3 * 3 + 2 * (3 + 3 + 2)
+
+
 def test_rerun_leaves_one_copy_and_a_failure_none(spark, scratch):
     def written(texts, fail=False):
         rows = spark.createDataFrame([(1, t) for t in texts], "key int, text string")
