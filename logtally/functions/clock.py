@@ -25,9 +25,22 @@ MS_PER_MINUTE = 60_000
 MS_PER_SECOND = 1_000
 
 
+def clock_text(time_text: Column) -> Column:
+    """The clock that a time text starts with, or '' if it is unreadable."""
+    return F.regexp_extract(time_text, CLOCK, 1)
+
+
 def ms_of_day(time_text: Column) -> Column:
     """Milliseconds since midnight of a time text, or NULL if it is unreadable."""
-    clock = F.regexp_extract(time_text, CLOCK, 1)
+    return ms_of_clock(clock_text(time_text))
+
+
+def ms_of_clock(clock: Column) -> Column:
+    """Milliseconds since midnight of a ``clock_text``, or NULL if that is empty.
+
+    The text is used several times; jobs that read the clock of every line
+    take it as a column of its own first, so that the search runs once.
+    """
     hours = F.substring_index(clock, ":", 1)
     minutes = F.substring_index(F.substring_index(clock, ":", 2), ":", -1)
     seconds = F.substring_index(F.substring_index(clock, ".", 1), ":", -1)

@@ -67,7 +67,8 @@ def _readings(lines: DataFrame) -> DataFrame:
     )
     as_one = F.array(reading(F.substring_index(line, "- ", -1), line, F.col("lv"), timed, error))
     found = levels.where("lv <> ''").select(F.inline(F.when(g.has_line_terminator(line), apart).otherwise(as_one)))
-    return found.select("message", computed_once(clock.ms_of_day(F.col("time"))).alias("ms"), "lv", "tm", "er")
+    clocked = found.withColumn("clock", computed_once(clock.clock_text(F.col("time"))))
+    return clocked.select("message", computed_once(clock.ms_of_clock(F.col("clock"))).alias("ms"), "lv", "tm", "er")
 
 
 def _pattern_counts(lines: DataFrame, steps: dict[str, int]) -> DataFrame:

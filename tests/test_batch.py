@@ -31,6 +31,7 @@ def test_batch_equals_single_reports(spark, data_root, scratch):
         assert got[s.param_id, "level_counts"] == [f"{r[0]}\t{r[1]}" for r in sorted(reports.level_counts(lines).collect())]
         longest = reports.longest_match_by_level(lines, s.pattern).collect()
         assert got[s.param_id, "longest_match_by_level"] == [f"{r[0]}\t{r[1]}" for r in sorted(longest)]
+    lines.unpersist()
 
 
 def test_sets_of_one_pattern_search_for_it_once(spark):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import glob
 import random
+import re
 
 from logtally.plans import incidents, timeline
 
@@ -99,3 +100,6 @@ def test_timeline_carries_clocks_over_blocks_and_reads_in_order(spark, scratch):
     assert [t.split("\t")[0] for t in texts.splitlines()] == list("123456")
     short = timeline.with_last_clock(lines.where("file_id = 0").distinct(), block_lines=10)
     assert {r.line_id: r.ms_of_day for r in short.collect()} == {1: 0, 2: 5_000, 3: 5_000, 4: 5_000}
+    moved = re.findall(r"Exchange (\w+)\((.*)", timeline.in_order(lines, dated)._jdf.queryExecution().executedPlan().toString())
+    assert [kind for kind, _ in moved].count("rangepartitioning") == 1
+    assert not any(re.search(r"\bline#", keys) for _, keys in moved)
