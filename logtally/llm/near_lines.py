@@ -1,12 +1,15 @@
 """Removing lines that nearly repeat an earlier line, by an exact set-similarity join.
 
 A line is the set of its words, ordered from rare to common. Sets similar
-enough share a word in the first quarter of each. Where two lines meet at such a
+enough share a word in the first quarter of each, and ``need`` words if each of
+these prefixes is longer by ``need`` - 1. Where two lines meet at such a
 word, three filters drop them unless the sets can still be similar: by their
 lengths, by how many words follow its place in both, and by a bitmap of
-each set, since no more bits can differ than words do. Lines that pass are
-compared whole, first with the earliest line that has the word. Those that this
-settles need no further partners.
+each set, since no more bits can differ than words do. Lines that pass at
+enough words are compared whole, first with the one that shares most of them. Those that
+this settles need no further partners. Of very many partners at one word only the
+earliest are taken, and lines that these don't settle are looked up again. So the
+words of all lines are brought together once.
 """
 
 from __future__ import annotations
@@ -23,6 +26,12 @@ from logtally.llm import storage
 from logtally.llm.hashing import LOWER, SPACED, Slices, text_chunks, word_bounds
 
 PERCENT = join.PERCENT
+# Rows of words that a task compares at a time, or all of one word if those are more.
+_ROWS = 1 << 18
+# Partners that a line takes at one word before it is looked up again.
+_PARTNERS = 4
+# Shared words that lines of so many different words or more ask for; shorter ones ask for one.
+_NEEDED, _LONG = 3, 16
 _LINES = "first_id long, document long, number int, node long, size int, bits long, prefix array<int>"
 
 
@@ -56,6 +65,10 @@ def _key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def _need(sizes: np.ndarray) -> np.ndarray:
+    return np.where(sizes < _LONG, 1, _NEEDED)
+
+
 def _line_sets(counts: np.ndarray):
     """The lines with words of each text: their sets, and once per task and set its rarest words."""
 
@@ -77,7 +90,7 @@ def _line_sets(counts: np.ndarray):
                 bits = np.bitwise_xor.reduceat(np.uint64(1) << (words >> np.uint64(58)), cuts[:-1])
                 order = np.lexsort((words, counts[(words % np.uint64(len(counts))).astype(np.int64)], lines))
                 places = np.arange(len(words)) - cuts[lines]
-                early = (100 * places <= (100 - PERCENT) * sizes[lines]) & join.first_seen(nodes, seen)[lines]
+                early = (100 * (places - _need(sizes[lines]) + 1) <= (100 - PERCENT) * sizes[lines]) & join.first_seen(nodes, seen)[lines]
                 prefix = (words[order][early] & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32)
                 bounds = np.r_[0, np.cumsum(np.bincount(lines[early], minlength=len(worded)))].astype(np.int32)
                 text = np.searchsorted(offsets, starts, side="right") - 1
@@ -110,22 +123,76 @@ def _can_be_similar() -> Column:
     )
 
 
+def _partners(rows: pa.Table) -> pa.RecordBatch:
+    """Per row the earliest rows of its word that pass the filters: a, b, need, and whether more may follow."""
+    word, node, size, place, bits = (rows.column(c).to_numpy() for c in ("word", "node", "size", "place", "bits"))
+    size, at = size.astype(np.int64), np.arange(len(word))
+    needs = _need(size)
+    fresh = np.r_[True, word[1:] != word[:-1]]
+    one, other, taken = at, np.maximum.accumulate(np.where(fresh, at, 0)), np.zeros(len(at), dtype=np.int64)
+    found = [np.zeros((4, 0), dtype=np.int64)]
+    while True:
+        left = other < one
+        one, other, taken = one[left], other[left], taken[left]
+        if not len(one):
+            break
+        sizes = size[one] + size[other]
+        need = np.minimum(needs[one], needs[other])
+        # Up to need - 1 shared words can come before this one.
+        follow = np.minimum(size[one] - place[one], size[other] - place[other]) + need - 1
+        differ = np.bitwise_count((bits[one] ^ bits[other]).view(np.uint64)).astype(np.int64)
+        passes = (
+            (100 * np.minimum(size[one], size[other]) >= PERCENT * np.maximum(size[one], size[other]))
+            & ((100 + PERCENT) * follow >= PERCENT * sizes)
+            & ((100 + PERCENT) * differ <= (100 - PERCENT) * sizes)
+            & (node[other] < node[one])
+        )
+        taken = taken + passes
+        full = taken == _PARTNERS
+        more = full & (other + 1 < one)
+        found.append(np.stack([node[one], node[other], need, more])[:, passes])
+        one, other, taken = one[~full], other[~full] + 1, taken[~full]
+    a, b, need, more = np.concatenate(found, axis=1)
+    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(need), pa.array(more.astype(bool))], ["a", "b", "need", "more"])
+
+
+def _first_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``_partners`` of rows sorted by word and node, many words at a time."""
+    held, count, enough = [], 0, _ROWS
+    for batch in batches:
+        held.append(batch)
+        count += batch.num_rows
+        if count >= enough:
+            rows = pa.Table.from_batches(held).combine_chunks()
+            whole = int(np.searchsorted(rows.column("word").to_numpy(), rows.column("word")[-1].as_py()))
+            yield _partners(rows.slice(0, whole))
+            held, count = rows.slice(whole).to_batches(), count - whole
+            enough = max(_ROWS, 2 * count)
+    if count:
+        yield _partners(pa.Table.from_batches(held))
+
+
 def _repeating(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """The sets (node) that an earlier line's set is similar to; nodes are numbered in the order of first lines."""
     postings = nodes.select("node", "size", "bits", F.posexplode("prefix").alias("place", "word"))
-    length = F.floor(F.log("size") / float(np.log(100 / PERCENT)))
-    earliest = postings.groupBy("word", length.alias("length")).agg(F.min(F.struct("node", "size", "bits", "place")).alias("other"))
-    one = postings.withColumn("length", length).alias("one")
 
     def found(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.select(F.col("one.node").alias("a"), F.col("other.node").alias("b")).distinct()
+        pairs = pairs.select("a", "b").distinct()
         return join.similar_pairs(texts, nodes.select("node", "key"), pairs, line_words).select(F.col("a").alias("node")).distinct()
 
-    looks = one.join(earliest, ["word", "length"]).where("other.node < one.node").where(_can_be_similar())
-    settled = storage.saved(found(looks), "settled_lines")
-    left = storage.joined(postings, settled, "node", "left_anti").alias("one")
-    met = left.join(postings.alias("other"), "word").where("other.node < one.node").where(_can_be_similar())
-    return settled.union(found(met))
+    by_word = postings.repartition("word").sortWithinPartitions("word", "node")
+    first = storage.saved(by_word.mapInArrow(_first_partners, "a long, b long, need long, more boolean"), "first_partners")
+    pairs = first.groupBy("a", "b").agg(F.count("*").alias("shared"), F.max("need").alias("need")).where("shared >= need")
+    pairs = storage.saved(pairs.select(F.col("a").alias("node"), "b", "shared"), "promising_pairs")
+    best = pairs.groupBy(F.col("node").alias("a")).agg(F.max_by("b", F.struct("shared", "b")).alias("b"))
+    settled = storage.saved(found(best), "settled_lines")
+    unsettled = storage.saved(
+        storage.joined(first.where("more").select(F.col("a").alias("node")).distinct(), settled, "node", "left_anti"), "unsettled_lines"
+    )
+    left = storage.saved(storage.joined(postings, unsettled, "node", "left_semi"), "unsettled_words")
+    met = storage.joined(postings.alias("other"), left.alias("one"), "word").where("other.node < one.node").where(_can_be_similar())
+    others = storage.joined(pairs, settled, "node", "left_anti").select(F.col("node").alias("a"), "b")
+    return settled.union(found(others.union(met.select("one.node", "other.node"))))
 
 
 def without_near_lines(docs: DataFrame) -> DataFrame:

@@ -20,6 +20,36 @@ def test_matches_a_comparison_of_all_lines(spark):
                 words[rng.randrange(len(words))] = f"new{rng.randrange(10**6)}"
             lines.append(" ".join(words))
         texts.append("\n".join(lines))
+    docs = corpora.documents(spark, texts).withColumnRenamed("lang", "key")
+    rows = {r.doc_id: r.kept for r in near_lines.without_near_lines(docs).collect()}
+    assert rows == _expected(texts)
+    assert near_lines.without_near_lines(docs.limit(0)).collect() == []
+
+
+def test_finds_partners_among_many_lines_of_the_same_words(spark):
+    rng = random.Random(4)
+    texts = [" ".join(rng.sample([f"w{i}" for i in range(26)], rng.randrange(6, 22))) for _ in range(250)]
+    rows = {r.doc_id: r.kept for r in near_lines.without_near_lines(corpora.documents(spark, texts)).collect()}
+    assert rows == _expected(texts)
+
+
+def test_long_lines_with_one_rare_word_in_common_are_not_compared(spark, monkeypatch):
+    one, other = ([f"{side}{i}" for i in range(200)] for side in "ab")
+    texts = [" ".join(["rare", *one]), " ".join(["rare", *other]), *["\n".join(one + other)] * 3]
+    compared = []
+
+    def similar_pairs(texts, nodes, pairs, *rest, asked=near_lines.join.similar_pairs):
+        compared.extend(pairs.collect())
+        return asked(texts, nodes, pairs, *rest)
+
+    monkeypatch.setattr(near_lines.join, "similar_pairs", similar_pairs)
+    removed = {r.doc_id: r.n_removed for r in near_lines.without_near_lines(corpora.documents(spark, texts)).collect()}
+    assert removed == {0: 0, 1: 0, 2: 0, 3: 400, 4: 400}
+    assert compared == []
+
+
+def _expected(texts):
+    """What is left of each text by a comparison of every line with all earlier ones."""
     earlier, expected = [], {}
     for i, text in enumerate(texts):
         kept = []
@@ -30,7 +60,4 @@ def test_matches_a_comparison_of_all_lines(spark):
             if words:
                 earlier.append(words)
         expected[i] = None if text is None else "\n".join(kept)
-    docs = corpora.documents(spark, texts).withColumnRenamed("lang", "key")
-    rows = {r.doc_id: r.kept for r in near_lines.without_near_lines(docs).collect()}
-    assert rows == expected
-    assert near_lines.without_near_lines(docs.limit(0)).collect() == []
+    return expected
