@@ -111,10 +111,16 @@ def _line_sets(counts: np.ndarray):
     return run
 
 
+def _shared_need() -> Column:
+    """How many words the lines ``one`` and ``other`` must share in their prefixes."""
+    return F.when(F.least("one.size", "other.size") < _LONG, 1).otherwise(_NEEDED)
+
+
 def _can_be_similar() -> Column:
     """Whether the lines ``one`` and ``other``, which meet at a word, pass all three filters."""
     sizes = F.col("one.size") + F.col("other.size")
-    follow = F.least(F.col("one.size") - F.col("one.place"), F.col("other.size") - F.col("other.place"))
+    # Up to need - 1 shared words can come before this one.
+    follow = F.least(F.col("one.size") - F.col("one.place"), F.col("other.size") - F.col("other.place")) + _shared_need() - 1
     differ = F.bit_count(F.col("one.bits").bitwiseXOR(F.col("other.bits")))
     return (
         join.lengths_fit(F.col("one.size"), F.col("other.size"))
@@ -191,8 +197,14 @@ def _repeating(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     )
     left = storage.saved(storage.joined(postings, unsettled, "node", "left_semi"), "unsettled_words")
     met = storage.joined(postings.alias("other"), left.alias("one"), "word").where("other.node < one.node").where(_can_be_similar())
+    met = (
+        met.groupBy(F.col("one.node").alias("a"), F.col("other.node").alias("b"))
+        .agg(F.count("*").alias("shared"), F.max(_shared_need()).alias("need"))
+        .where("shared >= need")
+        .select("a", "b")
+    )
     others = storage.joined(pairs, settled, "node", "left_anti").select(F.col("node").alias("a"), "b")
-    return settled.union(found(others.union(met.select("one.node", "other.node"))))
+    return settled.union(found(others.union(met)))
 
 
 def without_near_lines(docs: DataFrame) -> DataFrame:
