@@ -7,9 +7,11 @@ word, three filters drop them unless the sets can still be similar: by their
 lengths, by how many words follow its place in both, and by a bitmap of
 each set, since no more bits can differ than words do. Lines that pass at
 enough words are compared whole, first with the one that shares most of them. Those that
-this settles need no further partners. Of very many partners at one word only the
-earliest are taken, and lines that these don't settle are looked up again. So the
-words of all lines are brought together once.
+this settles need no further partners.
+
+The words travel packed, many to a row. Of very many partners at one word only a
+few are taken. Lines that these don't settle are looked up again, for which only
+the words they ask for travel.
 """
 
 from __future__ import annotations
@@ -26,13 +28,22 @@ from logtally.llm import storage
 from logtally.llm.hashing import LOWER, SPACED, Slices, text_chunks, word_bounds
 
 PERCENT = join.PERCENT
-# Rows of words that a task compares at a time, or all of one word if those are more.
-_ROWS = 1 << 18
+# Words of the corpus for each part of the lookup; about a third of them are in prefixes.
+_PART_WORDS = 1 << 20
+# Pairs of lines compared at a time.
+_PAIRS = 1 << 18
 # Partners that a line takes at one word before it is looked up again.
 _PARTNERS = 4
+# Marks for the words that lines looked up again ask for; words that share one travel together.
+_MARKS = 1 << 22
+# Marks in one of Spark's bitmaps.
+_MARK_BLOCK = 1 << 15
+# More partners than a line can have.
+_ALL = 1 << 62
 # Shared words that lines of so many different words or more ask for; shorter ones ask for one.
 _NEEDED, _LONG = 3, 16
 _LINES = "first_id long, document long, number int, node long, size int, bits long, prefix array<int>"
+_ENTRY = np.dtype([("node", "i8"), ("bits", "u8"), ("word", "u4"), ("size", "i4"), ("place", "i4")])
 
 
 def line_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -41,7 +52,9 @@ def line_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     starts, ends, _ = word_bounds(data, offsets, SPACED)
     lines = np.searchsorted(offsets, starts, side="right") - 1
     words = Slices(data)(starts, ends)
-    order = np.lexsort((words, lines))
+    # One number to sort by, of the line and as much of the word as fits beside it.
+    free = np.uint64(64 - len(offsets).bit_length())
+    order = np.argsort((lines.astype(np.uint64) << free) | (words >> (np.uint64(64) - free)))
     lines, words = lines[order], words[order]
     fresh = np.ones(len(lines), dtype=bool)
     fresh[1:] = (lines[1:] != lines[:-1]) | (words[1:] != words[:-1])
@@ -69,7 +82,12 @@ def _need(sizes: np.ndarray) -> np.ndarray:
     return np.where(sizes < _LONG, 1, _NEEDED)
 
 
-def _line_sets(counts: np.ndarray):
+def _rarity(counts: np.ndarray) -> np.ndarray:
+    """Counts on a scale of 16 bits, the rarest first."""
+    return np.minimum(np.log2(counts + 1.0) * 2048, 65535).astype(np.uint16)
+
+
+def _line_sets(rarity: np.ndarray):
     """The lines with words of each text: their sets, and once per task and set its rarest words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,7 +106,12 @@ def _line_sets(counts: np.ndarray):
                 cuts = np.r_[0, np.cumsum(sizes)]
                 nodes = join.set_keys(words, sizes)
                 bits = np.bitwise_xor.reduceat(np.uint64(1) << (words >> np.uint64(58)), cuts[:-1])
-                order = np.lexsort((words, counts[(words % np.uint64(len(counts))).astype(np.int64)], lines))
+                common = rarity[(words % np.uint64(len(rarity))).astype(np.int64)].astype(np.uint64)
+                rank = (common << np.uint64(31)) | (words >> np.uint64(33))
+                if len(worded) <= 1 << 17:
+                    order = np.argsort((lines.astype(np.uint64) << np.uint64(47)) | rank)
+                else:
+                    order = np.lexsort((rank, lines))
                 places = np.arange(len(words)) - cuts[lines]
                 early = (100 * (places - _need(sizes[lines]) + 1) <= (100 - PERCENT) * sizes[lines]) & join.first_seen(nodes, seen)[lines]
                 prefix = (words[order][early] & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32)
@@ -111,100 +134,150 @@ def _line_sets(counts: np.ndarray):
     return run
 
 
-def _shared_need() -> Column:
-    """How many words the lines ``one`` and ``other`` must share in their prefixes."""
-    return F.when(F.least("one.size", "other.size") < _LONG, 1).otherwise(_NEEDED)
+def _entries(parts: int, asked: np.ndarray | None = None):
+    """The prefix words of lines, packed by part; only those marked in ``asked``, if given."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            node, size, bits, asks = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1, 2, 4))
+            words = batch.column(3).flatten().to_numpy().view(np.uint32)
+            counts = np.diff(batch.column(3).offsets.to_numpy())
+            line = np.repeat(np.arange(len(node)), counts)
+            place = np.arange(len(words)) - np.repeat(np.cumsum(counts) - counts, counts)
+            if asked is not None:
+                wanted = asked[words % np.uint32(_MARKS)]
+                line, place, words = line[wanted], place[wanted], words[wanted]
+            if not len(words):
+                continue
+            part = words % np.uint32(parts)
+            order = np.argsort(part.astype(np.min_scalar_type(parts)), kind="stable")
+            line, part = line[order], part[order]
+            rows = np.empty(len(order), dtype=_ENTRY)
+            rows["node"], rows["bits"], rows["word"] = node[line] - node[0], bits[line].view(np.uint64), words[order]
+            # Lines that don't ask for partners have a negative size.
+            rows["size"], rows["place"] = np.where(asks, size, -size)[line], place[order]
+            cuts = np.r_[0, np.flatnonzero(part[1:] != part[:-1]) + 1, len(part)]
+            # Byte by byte, as most bytes of most numbers are zero and compress well together.
+            packed = [rows[a:b].view(np.uint8).reshape(b - a, -1).T.tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(part[cuts[:-1]].astype(np.int32)), pa.array(np.full(len(packed), node[0])), pa.array(packed, pa.binary())],
+                ["part", "base", "entries"],
+            )
 
-def _can_be_similar() -> Column:
-    """Whether the lines ``one`` and ``other``, which meet at a word, pass all three filters."""
-    sizes = F.col("one.size") + F.col("other.size")
-    # Up to need - 1 shared words can come before this one.
-    follow = F.least(F.col("one.size") - F.col("one.place"), F.col("other.size") - F.col("other.place")) + _shared_need() - 1
-    differ = F.bit_count(F.col("one.bits").bitwiseXOR(F.col("other.bits")))
-    return (
-        join.lengths_fit(F.col("one.size"), F.col("other.size"))
-        & ((100 + PERCENT) * follow >= PERCENT * sizes)
-        & ((100 + PERCENT) * differ <= (100 - PERCENT) * sizes)
+    return run
+
+
+def _unpacked(bases: list[int], packed: list[bytes]) -> np.ndarray:
+    found = []
+    for base, data in zip(bases, packed, strict=True):
+        rows = np.frombuffer(data, dtype=np.uint8).reshape(_ENTRY.itemsize, -1).T.copy().view(_ENTRY).ravel()
+        rows["node"] += base
+        found.append(rows)
+    return np.concatenate(found)
+
+
+def _partners(rows: np.ndarray, most: int) -> Iterator[pa.RecordBatch]:
+    """Per entry up to ``most`` earlier lines with its word that pass the filters: a, b, need, and whether more may follow."""
+    asks, size = rows["size"] > 0, np.abs(rows["size"].astype(np.int64))
+    keys = (rows["word"].astype(np.int64) << 31) | size
+    order = np.lexsort((rows["node"], keys))
+    asks, size, keys = asks[order], size[order], keys[order]
+    node, bits, needs = rows["node"][order], rows["bits"][order], _need(size)
+    # Words from here on; up to need - 1 shared ones can come before.
+    follow = size - rows["place"][order]
+    longest = np.minimum((100 + PERCENT) * (follow + needs - 1) // PERCENT - size, 100 * size // PERCENT)
+    at = np.searchsorted(keys, keys - size - (-PERCENT * size // 100))
+    end = np.where(asks, np.searchsorted(keys, keys - size + longest, side="right"), at)
+    taken, step = np.zeros(len(rows), dtype=np.int64), 64
+    left = np.flatnonzero(at < end)
+    while len(left):
+        for begin in range(0, len(left), max(1, _PAIRS // step)):
+            mine = left[begin : begin + max(1, _PAIRS // step)]
+            width = np.minimum(step, end[mine] - at[mine])
+            one = np.repeat(mine, width)
+            other = np.arange(len(one)) + np.repeat(at[mine] - np.cumsum(width) + width, width)
+            at[mine] += width
+            earlier = node[other] < node[one]
+            one, other = one[earlier], other[earlier]
+            sizes, need = size[one] + size[other], np.minimum(needs[one], needs[other])
+            differ = np.bitwise_count(bits[one] ^ bits[other]).astype(np.int64)
+            passes = ((100 + PERCENT) * (np.minimum(follow[one], follow[other]) + need - 1) >= PERCENT * sizes) & (
+                (100 + PERCENT) * differ <= (100 - PERCENT) * sizes
+            )
+            one, other, need = one[passes], other[passes], need[passes]
+            if len(one):
+                rank = taken[one] + np.arange(len(one)) - np.searchsorted(one, one)
+                np.add.at(taken, one, 1)
+                more = (rank == most - 1) & ((taken[one] > most) | (at[one] < end[one]))
+                kept = rank < most
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x[kept]) for x in (node[one], node[other], need, more)], ["a", "b", "need", "more"]
+                )
+        left = left[(at[left] < end[left]) & (taken[left] < most)]
+        step = min(4 * step, _PAIRS)
+
+
+def _partners_by_part(most: int):
+    """``_partners`` of packed entries that come sorted by part."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, bases, packed = None, [], []
+        for batch in batches:
+            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if row[0] != part and packed:
+                    yield from _partners(_unpacked(bases, packed), most)
+                    bases, packed = [], []
+                part = row[0]
+                bases.append(row[1])
+                packed.append(row[2])
+        if packed:
+            yield from _partners(_unpacked(bases, packed), most)
+
+    return run
+
+
+def _promising(lines: DataFrame, parts: int, most: int, asked: np.ndarray | None = None) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b, shared) of lines that share enough words, b the earlier one, and the lines (node) that may have more."""
+    packed = lines.select("node", "size", "bits", "prefix", "asks").mapInArrow(_entries(parts, asked), "part int, base long, entries binary")
+    met = packed.repartition("part").sortWithinPartitions("part").mapInArrow(_partners_by_part(most), "a long, b long, need long, more boolean")
+    pairs = storage.saved(
+        met.groupBy("a", "b").agg(F.count("*").alias("shared"), F.max("need").alias("need"), F.max("more").alias("more")), "met_lines"
+    )
+    return pairs.where("shared >= need").select("a", "b", "shared"), pairs.where("more").select(F.col("a").alias("node")).distinct()
+
+
+def _marks(lines: DataFrame) -> np.ndarray:
+    """Which marks the prefix words of ``lines`` have; of one size however many lines there are."""
+    word = F.col("word").cast("long").bitwiseAND(F.lit(0xFFFFFFFF)) % _MARKS
+    rows = (
+        lines.select(F.explode("prefix").alias("word"))
+        .select(word.alias("mark"))
+        .groupBy(F.floor(F.col("mark") / _MARK_BLOCK).alias("block"))
+        .agg(F.bitmap_construct_agg(F.col("mark") % _MARK_BLOCK).alias("marks"))
+        .collect()
     )
+    marks = np.zeros((_MARKS // _MARK_BLOCK, _MARK_BLOCK), dtype=bool)
+    for row in rows:
+        marks[row.block] = np.unpackbits(np.frombuffer(row.marks, dtype=np.uint8), bitorder="little")
+    return marks.ravel()
 
 
-def _partners(rows: pa.Table) -> pa.RecordBatch:
-    """Per row the earliest rows of its word that pass the filters: a, b, need, and whether more may follow."""
-    word, node, size, place, bits = (rows.column(c).to_numpy() for c in ("word", "node", "size", "place", "bits"))
-    size, at = size.astype(np.int64), np.arange(len(word))
-    needs = _need(size)
-    fresh = np.r_[True, word[1:] != word[:-1]]
-    one, other, taken = at, np.maximum.accumulate(np.where(fresh, at, 0)), np.zeros(len(at), dtype=np.int64)
-    found = [np.zeros((4, 0), dtype=np.int64)]
-    while True:
-        left = other < one
-        one, other, taken = one[left], other[left], taken[left]
-        if not len(one):
-            break
-        sizes = size[one] + size[other]
-        need = np.minimum(needs[one], needs[other])
-        # Up to need - 1 shared words can come before this one.
-        follow = np.minimum(size[one] - place[one], size[other] - place[other]) + need - 1
-        differ = np.bitwise_count((bits[one] ^ bits[other]).view(np.uint64)).astype(np.int64)
-        passes = (
-            (100 * np.minimum(size[one], size[other]) >= PERCENT * np.maximum(size[one], size[other]))
-            & ((100 + PERCENT) * follow >= PERCENT * sizes)
-            & ((100 + PERCENT) * differ <= (100 - PERCENT) * sizes)
-            & (node[other] < node[one])
-        )
-        taken = taken + passes
-        full = taken == _PARTNERS
-        more = full & (other + 1 < one)
-        found.append(np.stack([node[one], node[other], need, more])[:, passes])
-        one, other, taken = one[~full], other[~full] + 1, taken[~full]
-    a, b, need, more = np.concatenate(found, axis=1)
-    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(need), pa.array(more.astype(bool))], ["a", "b", "need", "more"])
-
-
-def _first_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``_partners`` of rows sorted by word and node, many words at a time."""
-    held, count, enough = [], 0, _ROWS
-    for batch in batches:
-        held.append(batch)
-        count += batch.num_rows
-        if count >= enough:
-            rows = pa.Table.from_batches(held).combine_chunks()
-            whole = int(np.searchsorted(rows.column("word").to_numpy(), rows.column("word")[-1].as_py()))
-            yield _partners(rows.slice(0, whole))
-            held, count = rows.slice(whole).to_batches(), count - whole
-            enough = max(_ROWS, 2 * count)
-    if count:
-        yield _partners(pa.Table.from_batches(held))
-
-
-def _repeating(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+def _repeating(nodes: DataFrame, texts: DataFrame, parts: int) -> DataFrame:
     """The sets (node) that an earlier line's set is similar to; nodes are numbered in the order of first lines."""
-    postings = nodes.select("node", "size", "bits", F.posexplode("prefix").alias("place", "word"))
 
     def found(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.select("a", "b").distinct()
         return join.similar_pairs(texts, nodes.select("node", "key"), pairs, line_words).select(F.col("a").alias("node")).distinct()
 
-    by_word = postings.repartition("word").sortWithinPartitions("word", "node")
-    first = storage.saved(by_word.mapInArrow(_first_partners, "a long, b long, need long, more boolean"), "first_partners")
-    pairs = first.groupBy("a", "b").agg(F.count("*").alias("shared"), F.max("need").alias("need")).where("shared >= need")
-    pairs = storage.saved(pairs.select(F.col("a").alias("node"), "b", "shared"), "promising_pairs")
-    best = pairs.groupBy(F.col("node").alias("a")).agg(F.max_by("b", F.struct("shared", "b")).alias("b"))
+    pairs, more = _promising(nodes.withColumn("asks", F.lit(True)), parts, _PARTNERS)
+    best = pairs.groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b"))
     settled = storage.saved(found(best), "settled_lines")
-    unsettled = storage.saved(
-        storage.joined(first.where("more").select(F.col("a").alias("node")).distinct(), settled, "node", "left_anti"), "unsettled_lines"
-    )
-    left = storage.saved(storage.joined(postings, unsettled, "node", "left_semi"), "unsettled_words")
-    met = storage.joined(postings.alias("other"), left.alias("one"), "word").where("other.node < one.node").where(_can_be_similar())
-    met = (
-        met.groupBy(F.col("one.node").alias("a"), F.col("other.node").alias("b"))
-        .agg(F.count("*").alias("shared"), F.max(_shared_need()).alias("need"))
-        .where("shared >= need")
-        .select("a", "b")
-    )
-    others = storage.joined(pairs, settled, "node", "left_anti").select(F.col("node").alias("a"), "b")
-    return settled.union(found(others.union(met)))
+    others = storage.joined(pairs.withColumnRenamed("a", "node"), settled, "node", "left_anti").select(F.col("node").alias("a"), "b")
+    unsettled = storage.saved(storage.joined(more, settled, "node", "left_anti").withColumn("asks", F.lit(True)), "unsettled_lines")
+    if not unsettled.isEmpty():
+        asking = storage.joined(nodes, unsettled, "node", "left").withColumn("asks", F.coalesce("asks", F.lit(False)))
+        again, _ = _promising(asking, parts, _ALL, _marks(storage.joined(nodes, unsettled, "node")))
+        others = others.union(again.select("a", "b")).distinct()
+    return settled.union(found(others))
 
 
 def without_near_lines(docs: DataFrame) -> DataFrame:
@@ -219,7 +292,7 @@ def without_near_lines(docs: DataFrame) -> DataFrame:
     keyed = docs.select("doc_id", "text", _key().alias("document"))
     counts = join.token_counts(docs.select("text"), line_words)
     first_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
-    lines = storage.saved(keyed.select(first_id.alias("first_id"), "document", "text").mapInArrow(_line_sets(counts), _LINES), "line_sets")
+    lines = storage.saved(keyed.select(first_id.alias("first_id"), "document", "text").mapInArrow(_line_sets(_rarity(counts)), _LINES), "line_sets")
     place = F.struct("first_id", "document", "number")
     sets = lines.groupBy(F.col("node").alias("set")).agg(
         F.min(place).alias("first"), *[F.max(c).alias(c) for c in ("size", "bits", "prefix")]
@@ -232,7 +305,8 @@ def without_near_lines(docs: DataFrame) -> DataFrame:
     texts = keyed.select("document", F.posexplode(F.split("text", "\n", -1)).alias("number", "text")).select(
         F.xxhash64("document", "number").alias("key"), "text"
     )
-    repeating = storage.saved(_repeating(nodes, texts).withColumn("again", F.lit(True)), "repeating_lines")
+    parts = 1 + int(counts.sum(dtype=np.int64)) // _PART_WORDS
+    repeating = storage.saved(_repeating(nodes, texts, parts).withColumn("again", F.lit(True)), "repeating_lines")
     # The one place at which a line's set may stay, if any.
     fates = storage.joined(nodes.select("node", "set", "first"), repeating, "node", "left").select(
         F.col("set").alias("node"), F.when(F.col("again").isNull(), F.col("first")).alias("stays")

@@ -48,6 +48,24 @@ def test_long_lines_with_one_rare_word_in_common_are_not_compared(spark, monkeyp
     assert compared == []
 
 
+def test_lines_looked_up_again_bring_only_the_words_they_ask_for(spark, monkeypatch):
+    rng = random.Random(4)
+    texts = [" ".join(rng.sample([f"w{i}" for i in range(26)], rng.randrange(6, 22))) for _ in range(250)]
+    texts += [" ".join(f"other{i}x{j}" for j in range(40)) for i in range(50)]
+    brought = []
+
+    def entries(parts, asked=None, build=near_lines._entries):
+        brought.append(asked)
+        return build(parts, asked)
+
+    monkeypatch.setattr(near_lines, "_entries", entries)
+    rows = {r.doc_id: r.kept for r in near_lines.without_near_lines(corpora.documents(spark, texts)).collect()}
+    assert rows == _expected(texts)
+    first, again = brought
+    assert first is None
+    assert 0 < again.sum() <= 26
+
+
 def _expected(texts):
     """What is left of each text by a comparison of every line with all earlier ones."""
     earlier, expected = [], {}
