@@ -33,6 +33,8 @@ _PIECE = 1 << 20
 _PLACE_BITS = np.uint64((1 << 24) - 1)
 # Distinct surroundings of an anchor compared in one group; more are split by hash.
 _GROUP = 1000
+# Bits that tell which texts to send to a join.
+_MARKS = 1 << 26
 
 _RUNS = "key long, first long, last long, anchor long, around long"
 _WINDOWS = "anchor long, part int, key long, first long, copies long, starts binary, hashes binary"
@@ -196,6 +198,17 @@ def _text_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def _likely(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``keyed`` whose key may be in ``wanted``: all that are, and few others.
+
+    Keys set bits in a table of at most ``_MARKS`` bits, which is small enough to
+    broadcast at any size of the corpus.
+    """
+    word, bit = F.shiftright(F.pmod("key", F.lit(_MARKS)), 6), F.col("key").bitwiseAND(F.lit(63)).cast("int")
+    marks = wanted.select(word.alias("word"), bit.alias("bit")).groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+    return keyed.withColumn("word", word).join(F.broadcast(marks), "word").where(F.getbit("bits", bit) == 1).select(keyed.columns)
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Per text (its key: a hash of doc_id and text) the spans that repeated strings of ``length`` bytes cover."""
     keyed = docs.select(_text_key().alias("key"), "text")
@@ -234,7 +247,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         "doubtful_suffixes",
     )
     # Texts travel to these rows at any size of the corpus: plans don't change as it grows.
-    windows = keyed.join(doubtful, "key").select("key", "text", "wanted").mapInArrow(
+    windows = _likely(keyed, doubtful).join(doubtful, "key").select("key", "text", "wanted").mapInArrow(
         _windows_of(length), _WINDOWS
     )
     extremes = (

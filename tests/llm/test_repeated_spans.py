@@ -49,3 +49,11 @@ def test_repeated_rows_and_null_ids_are_documents_of_their_own(spark):
         [(len(text.encode()),) * 2] * 2 + [(0, 0), (len(text[:150].encode()), 0)]
     )
     assert repeated_spans.without_repeats(docs.limit(0)).collect() == []
+
+
+def test_few_texts_without_doubtful_strings_are_sent_on(spark):
+    keyed = spark.range(-5000, 5000).selectExpr("xxhash64(id) as key", "cast(id as string) as text")
+    wanted = keyed.where("text % 10 = 0").select("key")
+    found = {r.text for r in repeated_spans._likely(keyed, wanted).collect()}
+    assert {str(i) for i in range(-5000, 5000, 10)} <= found
+    assert len(found) <= 1010
