@@ -5,13 +5,15 @@ enough share a word in the first quarter of each, and ``need`` words if each of
 these prefixes is longer by ``need`` - 1. Where two lines meet at such a
 word, three filters drop them unless the sets can still be similar: by their
 lengths, by how many words follow its place in both, and by a bitmap of
-each set, since no more bits can differ than words do. Lines that pass at
-enough words are compared whole, first with the one that shares most of them. Those that
+each set, since no more bits can differ than words do. Longer sets have longer
+bitmaps, as a short one would say nothing about them. Lines that pass at
+enough words are compared whole, first with the one whose bitmap is closest. Those that
 this settles need no further partners.
 
 The words travel packed, many to a row. Of very many partners at one word only a
-few are taken. Lines that these don't settle are looked up again, for which only
-the words they ask for travel.
+few are taken, the closest first. Lines that have more of them are compared with
+their closest one however many words they met at. Those that this doesn't settle
+are looked up again, for which only the words they ask for travel.
 """
 
 from __future__ import annotations
@@ -31,9 +33,9 @@ PERCENT = join.PERCENT
 # Words of the corpus for each part of the lookup; about a third of them are in prefixes.
 _PART_WORDS = 1 << 20
 # Pairs of lines compared at a time.
-_PAIRS = 1 << 18
-# Partners that a line takes at one word before it is looked up again.
-_PARTNERS = 4
+_PAIRS = 1 << 17
+# Partners that a line takes at one word before it is looked up again, and among how many it looks for the closest.
+_PARTNERS, _LOOKED_AT = 4, 1 << 10
 # Marks for the words that lines looked up again ask for; words that share one travel together.
 _MARKS = 1 << 22
 # Marks in one of Spark's bitmaps.
@@ -41,17 +43,25 @@ _MARK_BLOCK = 1 << 15
 # More partners than a line can have.
 _ALL = 1 << 62
 # Shared words that lines of so many different words or more ask for; shorter ones ask for one.
-_NEEDED, _LONG = 3, 16
-_LINES = "first_id long, document long, number int, node long, size int, bits long, prefix array<int>"
-_ENTRY = np.dtype([("node", "i8"), ("bits", "u8"), ("word", "u4"), ("size", "i4"), ("place", "i4")])
+_NEEDED, _LONG = 2, 16
+# Sets of so many words have bitmaps of 128, 256 and 512 bits, smaller ones of 64.
+_WIDER = (64, 128, 256)
+_WIDEST = 1 << len(_WIDER)
+_LINES = "first_id long, document long, number int, node long, size int, bits array<long>, prefix array<int>"
+_ENTRY = np.dtype([("node", "i8"), ("word", "u4"), ("size", "i4"), ("place", "i4"), ("bits", "u8", _WIDEST)])
 
 
-def line_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct words, A-Z lower-cased, of lines lying one after another."""
+def all_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words, A-Z lower-cased, of texts lying one after another, with their places; repeated ones again."""
     data = LOWER[data]
     starts, ends, _ = word_bounds(data, offsets, SPACED)
+    return starts, Slices(data)(starts, ends)
+
+
+def line_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words, A-Z lower-cased, of lines lying one after another."""
+    starts, words = all_words(data, offsets)
     lines = np.searchsorted(offsets, starts, side="right") - 1
-    words = Slices(data)(starts, ends)
     # One number to sort by, of the line and as much of the word as fits beside it.
     free = np.uint64(64 - len(offsets).bit_length())
     order = np.argsort((lines.astype(np.uint64) << free) | (words >> (np.uint64(64) - free)))
@@ -82,6 +92,36 @@ def _need(sizes: np.ndarray) -> np.ndarray:
     return np.where(sizes < _LONG, 1, _NEEDED)
 
 
+def _widths(sizes: np.ndarray) -> np.ndarray:
+    """How many numbers of 64 bits the bitmaps of sets of these sizes have."""
+    return 1 << np.searchsorted(_WIDER, sizes, side="right")
+
+
+def _bitmaps(words: np.ndarray, lines: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """Of each line in turn the bits that an odd number of its words have."""
+    bits = np.zeros(widths.sum(), dtype=np.uint64)
+    block = (words >> np.uint64(50)).astype(np.int64) & (widths[lines] - 1)
+    np.bitwise_xor.at(bits, (np.cumsum(widths) - widths)[lines] + block, np.uint64(1) << (words >> np.uint64(58)))
+    return bits
+
+
+def _differing(bits: np.ndarray, widths: np.ndarray):
+    """Counts the bits that differ between sets, the longer bitmap folded to the length of the shorter one."""
+    folded = {_WIDEST: bits}
+    for width in range(len(_WIDER))[::-1]:
+        longer = folded[2 << width]
+        folded[1 << width] = longer[:, : 1 << width] ^ longer[:, 1 << width :]
+
+    def count(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        shorter, differ = np.minimum(widths[one], widths[other]), np.zeros(len(one), dtype=np.int64)
+        for width, maps in folded.items():
+            mine = np.flatnonzero(shorter == width)
+            differ[mine] = np.bitwise_count(maps[one[mine]] ^ maps[other[mine]]).sum(axis=1)
+        return differ
+
+    return count
+
+
 def _rarity(counts: np.ndarray) -> np.ndarray:
     """Counts on a scale of 16 bits, the rarest first."""
     return np.minimum(np.log2(counts + 1.0) * 2048, 65535).astype(np.uint16)
@@ -105,7 +145,7 @@ def _line_sets(rarity: np.ndarray):
                     continue
                 cuts = np.r_[0, np.cumsum(sizes)]
                 nodes = join.set_keys(words, sizes)
-                bits = np.bitwise_xor.reduceat(np.uint64(1) << (words >> np.uint64(58)), cuts[:-1])
+                widths = _widths(sizes)
                 common = rarity[(words % np.uint64(len(rarity))).astype(np.int64)].astype(np.uint64)
                 rank = (common << np.uint64(31)) | (words >> np.uint64(33))
                 if len(worded) <= 1 << 17:
@@ -125,7 +165,7 @@ def _line_sets(rarity: np.ndarray):
                         pa.array(numbers.astype(np.int32)),
                         pa.array(nodes.view(np.int64)),
                         pa.array(sizes.astype(np.int32)),
-                        pa.array(bits.view(np.int64)),
+                        pa.ListArray.from_arrays(np.r_[0, np.cumsum(widths)].astype(np.int32), _bitmaps(words, lines, widths).view(np.int64)),
                         pa.ListArray.from_arrays(bounds, pa.array(prefix)),
                     ],
                     ["first_id", "document", "number", "node", "size", "bits", "prefix"],
@@ -134,12 +174,17 @@ def _line_sets(rarity: np.ndarray):
     return run
 
 
+def _entry_bytes(width: int) -> int:
+    """Bytes of an entry whose bitmap has ``width`` numbers; the rest is zero."""
+    return _ENTRY.itemsize - 8 * (_WIDEST - width)
+
+
 def _entries(parts: int, asked: np.ndarray | None = None):
     """The prefix words of lines, packed by part; only those marked in ``asked``, if given."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            node, size, bits, asks = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1, 2, 4))
+            node, size, asks = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1, 4))
             words = batch.column(3).flatten().to_numpy().view(np.uint32)
             counts = np.diff(batch.column(3).offsets.to_numpy())
             line = np.repeat(np.arange(len(node)), counts)
@@ -149,50 +194,62 @@ def _entries(parts: int, asked: np.ndarray | None = None):
                 line, place, words = line[wanted], place[wanted], words[wanted]
             if not len(words):
                 continue
-            part = words % np.uint32(parts)
-            order = np.argsort(part.astype(np.min_scalar_type(parts)), kind="stable")
-            line, part = line[order], part[order]
+            widths = _widths(size)
+            bits = np.zeros((len(node), _WIDEST), dtype=np.uint64)
+            bits[np.arange(_WIDEST) < widths[:, None]] = batch.column(2).flatten().to_numpy().view(np.uint64)
+            # Those of one part and one length of bitmap go together.
+            group = (words % np.uint32(parts)).astype(np.int64) * (_WIDEST + 1) + widths[line]
+            order = np.argsort(group.astype(np.min_scalar_type(parts * (_WIDEST + 1))), kind="stable")
+            line, group = line[order], group[order]
             rows = np.empty(len(order), dtype=_ENTRY)
-            rows["node"], rows["bits"], rows["word"] = node[line] - node[0], bits[line].view(np.uint64), words[order]
+            rows["node"], rows["bits"], rows["word"] = node[line] - node[0], bits[line], words[order] // np.uint32(parts)
             # Lines that don't ask for partners have a negative size.
             rows["size"], rows["place"] = np.where(asks, size, -size)[line], place[order]
-            cuts = np.r_[0, np.flatnonzero(part[1:] != part[:-1]) + 1, len(part)]
+            cuts = np.r_[0, np.flatnonzero(group[1:] != group[:-1]) + 1, len(group)]
+            part, width = np.divmod(group[cuts[:-1]], _WIDEST + 1)
             # Byte by byte, as most bytes of most numbers are zero and compress well together.
-            packed = [rows[a:b].view(np.uint8).reshape(b - a, -1).T.tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+            packed = [
+                rows[a:b].view(np.uint8).reshape(b - a, -1).T[: _entry_bytes(w)].tobytes() for a, b, w in zip(cuts[:-1], cuts[1:], width, strict=True)
+            ]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(part[cuts[:-1]].astype(np.int32)), pa.array(np.full(len(packed), node[0])), pa.array(packed, pa.binary())],
-                ["part", "base", "entries"],
+                [pa.array(part.astype(np.int32)), pa.array(np.full(len(packed), node[0])), pa.array(width.astype(np.int32)), pa.array(packed, pa.binary())],
+                ["part", "base", "width", "entries"],
             )
 
     return run
 
 
-def _unpacked(bases: list[int], packed: list[bytes]) -> np.ndarray:
-    found = []
-    for base, data in zip(bases, packed, strict=True):
-        rows = np.frombuffer(data, dtype=np.uint8).reshape(_ENTRY.itemsize, -1).T.copy().view(_ENTRY).ravel()
-        rows["node"] += base
-        found.append(rows)
-    return np.concatenate(found)
+def _unpacked(packed: list[tuple[int, int, bytes]]) -> np.ndarray:
+    counts = [len(data) // _entry_bytes(width) for _, width, data in packed]
+    rows, start = np.zeros(sum(counts), dtype=_ENTRY), 0
+    for (base, width, data), count in zip(packed, counts, strict=True):
+        mine = rows[start : start + count]
+        mine.view(np.uint8).reshape(count, -1)[:, : _entry_bytes(width)] = np.frombuffer(data, dtype=np.uint8).reshape(-1, count).T
+        mine["node"] += base
+        start += count
+    return rows
 
 
 def _partners(rows: np.ndarray, most: int) -> Iterator[pa.RecordBatch]:
-    """Per entry up to ``most`` earlier lines with its word that pass the filters: a, b, need, and whether more may follow."""
+    """Per entry up to ``most`` earlier lines with its word that pass the filters: a, b, need, differ, and whether more may follow.
+
+    ``differ`` is the number of bits in which they differ; of the lines looked at together those with the fewest are taken.
+    """
     asks, size = rows["size"] > 0, np.abs(rows["size"].astype(np.int64))
     keys = (rows["word"].astype(np.int64) << 31) | size
-    order = np.lexsort((rows["node"], keys))
+    order = np.argsort(keys)
     asks, size, keys = asks[order], size[order], keys[order]
-    node, bits, needs = rows["node"][order], rows["bits"][order], _need(size)
+    node, needs, differing = rows["node"][order], _need(size), _differing(rows["bits"][order], _widths(size))
     # Words from here on; up to need - 1 shared ones can come before.
     follow = size - rows["place"][order]
     longest = np.minimum((100 + PERCENT) * (follow + needs - 1) // PERCENT - size, 100 * size // PERCENT)
     at = np.searchsorted(keys, keys - size - (-PERCENT * size // 100))
     end = np.where(asks, np.searchsorted(keys, keys - size + longest, side="right"), at)
-    taken, step = np.zeros(len(rows), dtype=np.int64), 64
+    taken, step = np.zeros(len(rows), dtype=np.int64), _LOOKED_AT
     left = np.flatnonzero(at < end)
     while len(left):
-        for begin in range(0, len(left), max(1, _PAIRS // step)):
-            mine = left[begin : begin + max(1, _PAIRS // step)]
+        before = np.cumsum(np.minimum(step, end[left] - at[left]))
+        for mine in np.split(left, np.unique(np.searchsorted(before, np.arange(_PAIRS, before[-1], _PAIRS)))):
             width = np.minimum(step, end[mine] - at[mine])
             one = np.repeat(mine, width)
             other = np.arange(len(one)) + np.repeat(at[mine] - np.cumsum(width) + width, width)
@@ -200,18 +257,19 @@ def _partners(rows: np.ndarray, most: int) -> Iterator[pa.RecordBatch]:
             earlier = node[other] < node[one]
             one, other = one[earlier], other[earlier]
             sizes, need = size[one] + size[other], np.minimum(needs[one], needs[other])
-            differ = np.bitwise_count(bits[one] ^ bits[other]).astype(np.int64)
-            passes = ((100 + PERCENT) * (np.minimum(follow[one], follow[other]) + need - 1) >= PERCENT * sizes) & (
-                (100 + PERCENT) * differ <= (100 - PERCENT) * sizes
-            )
-            one, other, need = one[passes], other[passes], need[passes]
+            passes = (100 + PERCENT) * (np.minimum(follow[one], follow[other]) + need - 1) >= PERCENT * sizes
+            one, other, sizes, need = one[passes], other[passes], sizes[passes], need[passes]
+            differ = differing(one, other)
+            passes = np.flatnonzero((100 + PERCENT) * differ <= (100 - PERCENT) * sizes)
+            passes = passes[np.lexsort((differ[passes], one[passes]))]
+            one, other, need, differ = one[passes], other[passes], need[passes], differ[passes]
             if len(one):
                 rank = taken[one] + np.arange(len(one)) - np.searchsorted(one, one)
                 np.add.at(taken, one, 1)
                 more = (rank == most - 1) & ((taken[one] > most) | (at[one] < end[one]))
                 kept = rank < most
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x[kept]) for x in (node[one], node[other], need, more)], ["a", "b", "need", "more"]
+                    [pa.array(x[kept]) for x in (node[one], node[other], need, differ, more)], ["a", "b", "need", "differ", "more"]
                 )
         left = left[(at[left] < end[left]) & (taken[left] < most)]
         step = min(4 * step, _PAIRS)
@@ -221,29 +279,33 @@ def _partners_by_part(most: int):
     """``_partners`` of packed entries that come sorted by part."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, bases, packed = None, [], []
+        part, packed = None, []
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if row[0] != part and packed:
-                    yield from _partners(_unpacked(bases, packed), most)
-                    bases, packed = [], []
+                    yield from _partners(_unpacked(packed), most)
+                    packed = []
                 part = row[0]
-                bases.append(row[1])
-                packed.append(row[2])
+                packed.append(row[1:])
         if packed:
-            yield from _partners(_unpacked(bases, packed), most)
+            yield from _partners(_unpacked(packed), most)
 
     return run
 
 
-def _promising(lines: DataFrame, parts: int, most: int, asked: np.ndarray | None = None) -> tuple[DataFrame, DataFrame]:
-    """Pairs (a, b, shared) of lines that share enough words, b the earlier one, and the lines (node) that may have more."""
-    packed = lines.select("node", "size", "bits", "prefix", "asks").mapInArrow(_entries(parts, asked), "part int, base long, entries binary")
-    met = packed.repartition("part").sortWithinPartitions("part").mapInArrow(_partners_by_part(most), "a long, b long, need long, more boolean")
-    pairs = storage.saved(
-        met.groupBy("a", "b").agg(F.count("*").alias("shared"), F.max("need").alias("need"), F.max("more").alias("more")), "met_lines"
+def _met(lines: DataFrame, parts: int, most: int, asked: np.ndarray | None = None) -> DataFrame:
+    """Pairs (a, b) of lines that share words, b the earlier one: enough (words for similar lines), shared, differ, and if a may have more partners."""
+    packed = lines.select("node", "size", "bits", "prefix", "asks").mapInArrow(_entries(parts, asked), "part int, base long, width int, entries binary")
+    met = packed.repartition("part").sortWithinPartitions("part").mapInArrow(
+        _partners_by_part(most), "a long, b long, need long, differ long, more boolean"
+    )
+    shared = F.count("*")
+    return storage.saved(
+        met.groupBy("a", "b").agg(
+            (shared >= F.max("need")).alias("enough"), shared.alias("shared"), F.max("differ").alias("differ"), F.max("more").alias("more")
+        ),
+        "met_lines",
     )
-    return pairs.where("shared >= need").select("a", "b", "shared"), pairs.where("more").select(F.col("a").alias("node")).distinct()
 
 
 def _marks(lines: DataFrame) -> np.ndarray:
@@ -268,15 +330,21 @@ def _repeating(nodes: DataFrame, texts: DataFrame, parts: int) -> DataFrame:
     def found(pairs: DataFrame) -> DataFrame:
         return join.similar_pairs(texts, nodes.select("node", "key"), pairs, line_words).select(F.col("a").alias("node")).distinct()
 
-    pairs, more = _promising(nodes.withColumn("asks", F.lit(True)), parts, _PARTNERS)
-    best = pairs.groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b"))
+    met = _met(nodes.withColumn("asks", F.lit(True)), parts, _PARTNERS)
+    # Where not all partners were taken, those taken at one word may differ from those taken at the next.
+    closeness = F.struct("differ", -F.col("shared"), "b")
+    closest = met.groupBy("a").agg(
+        F.max("more").alias("more"), F.min_by("b", closeness).alias("any"), F.min_by("b", F.when(F.col("enough"), closeness)).alias("enough")
+    )
+    best = closest.select("a", F.when(F.col("more"), F.col("any")).otherwise(F.col("enough")).alias("b")).where("b is not null")
     settled = storage.saved(found(best), "settled_lines")
-    others = storage.joined(pairs.withColumnRenamed("a", "node"), settled, "node", "left_anti").select(F.col("node").alias("a"), "b")
-    unsettled = storage.saved(storage.joined(more, settled, "node", "left_anti").withColumn("asks", F.lit(True)), "unsettled_lines")
+    left = storage.joined(met.withColumnRenamed("a", "node"), settled, "node", "left_anti")
+    others = left.where("enough").select(F.col("node").alias("a"), "b")
+    unsettled = storage.saved(left.where("more").select("node").distinct().withColumn("asks", F.lit(True)), "unsettled_lines")
     if not unsettled.isEmpty():
         asking = storage.joined(nodes, unsettled, "node", "left").withColumn("asks", F.coalesce("asks", F.lit(False)))
-        again, _ = _promising(asking, parts, _ALL, _marks(storage.joined(nodes, unsettled, "node")))
-        others = others.union(again.select("a", "b")).distinct()
+        again = _met(asking, parts, _ALL, _marks(storage.joined(nodes, unsettled, "node")))
+        others = others.union(again.where("enough").select("a", "b")).distinct()
     return settled.union(found(others))
 
 
@@ -290,16 +358,16 @@ def without_near_lines(docs: DataFrame) -> DataFrame:
     first, in the order of a hash. Repeated rows get equal results.
     """
     keyed = docs.select("doc_id", "text", _key().alias("document"))
-    counts = join.token_counts(docs.select("text"), line_words)
+    counts = join.token_counts(docs.select("text"), all_words)
     first_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
     lines = storage.saved(keyed.select(first_id.alias("first_id"), "document", "text").mapInArrow(_line_sets(_rarity(counts)), _LINES), "line_sets")
     place = F.struct("first_id", "document", "number")
     sets = lines.groupBy(F.col("node").alias("set")).agg(
-        F.min(place).alias("first"), *[F.max(c).alias(c) for c in ("size", "bits", "prefix")]
+        F.min(place).alias("first"), F.count("*").alias("copies"), *[F.max(c).alias(c) for c in ("size", "bits", "prefix")]
     )
     key = F.xxhash64("first.document", "first.number")
     nodes = storage.saved(
-        sets.orderBy("first").select(F.monotonically_increasing_id().alias("node"), "set", "first", key.alias("key"), "size", "bits", "prefix"),
+        sets.orderBy("first").select(F.monotonically_increasing_id().alias("node"), "set", "first", "copies", key.alias("key"), "size", "bits", "prefix"),
         "distinct_line_sets",
     )
     texts = keyed.select("document", F.posexplode(F.split("text", "\n", -1)).alias("number", "text")).select(
@@ -307,13 +375,12 @@ def without_near_lines(docs: DataFrame) -> DataFrame:
     )
     parts = 1 + int(counts.sum(dtype=np.int64)) // _PART_WORDS
     repeating = storage.saved(_repeating(nodes, texts, parts).withColumn("again", F.lit(True)), "repeating_lines")
-    # The one place at which a line's set may stay, if any.
-    fates = storage.joined(nodes.select("node", "set", "first"), repeating, "node", "left").select(
-        F.col("set").alias("node"), F.when(F.col("again").isNull(), F.col("first")).alias("stays")
-    )
+    # The one place at which a line's set may stay, if any. Sets with one place that repeat nothing stay anyway.
+    fates = storage.joined(nodes.select("node", "set", "first", "copies"), repeating, "node", "left").where("again or copies > 1")
+    stays = F.when(F.col("again").isNull(), F.col("first")).alias("stays")
+    fates = storage.saved(fates.select(F.col("set").alias("node"), stays), "line_fates")
     gone = storage.saved(
-        lines.select("node", "document", "number", place.alias("at"))
-        .join(fates, "node")
+        storage.joined(lines.select("node", "document", "number", place.alias("at")), fates, "node")
         .where(~F.col("at").eqNullSafe(F.col("stays")))
         .groupBy("document")
         .agg(F.collect_set("number").alias("numbers")),

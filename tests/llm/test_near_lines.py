@@ -66,6 +66,23 @@ def test_lines_looked_up_again_bring_only_the_words_they_ask_for(spark, monkeypa
     assert 0 < again.sum() <= 26
 
 
+def test_long_lines_are_told_apart_before_their_words_are_counted(spark, monkeypatch):
+    rng = random.Random(7)
+    texts = [" ".join(["rare", *rng.sample([f"w{i}" for i in range(2000)], 110)]) for _ in range(60)]
+    met = []
+
+    def saved(df, name, save=near_lines.storage.saved):
+        table = save(df, name)
+        if name == "met_lines":
+            met.append(table.count())
+        return table
+
+    monkeypatch.setattr(near_lines.storage, "saved", saved)
+    removed = {r.doc_id: r.n_removed for r in near_lines.without_near_lines(corpora.documents(spark, texts)).collect()}
+    assert removed == dict.fromkeys(range(60), 0)
+    assert met == [0]
+
+
 def _expected(texts):
     """What is left of each text by a comparison of every line with all earlier ones."""
     earlier, expected = [], {}
